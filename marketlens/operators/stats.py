@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import normal_sf
-from marketlens.operators.ranking import DEFAULT_BUCKETS, _by_list, rank_sum_inputs
+from marketlens.operators.ranking import DEFAULT_BUCKETS, _by_list, cumulative_counts, rank_sum_inputs
 
 
 def mann_whitney_u(
@@ -112,3 +112,84 @@ def required_sample_size(baseline: float, effect: float, alpha: float = 0.05, po
     h = abs(effect) / (pbar * (1 - pbar)) ** 0.5
     n = 2 * ((nd.inv_cdf(1 - alpha / 2) + nd.inv_cdf(power)) / h) ** 2
     return int(n)
+
+
+def two_sample_rank_test(
+    df: DataFrame,
+    value: str,
+    group: str,
+    x,
+    y,
+    alpha: float = 0.05,
+    by: str | Sequence[str] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Sizes, means, interpolated medians and the one-sided rank-sum test (x greater) in one pass.
+
+    All statistics come from one table of per-value counts of both samples
+    and one distributed running count over it, so the input is read once.
+    Output per group: ``n_x, n_y, mean_x, mean_y, median_x, median_y, u, z,
+    p_value, reject`` (test columns NULL when a sample is empty or all
+    values tie).
+    """
+    keys = _by_list(by)
+    g = F.col(group)
+    v = F.col("__v")
+    counts = (
+        df.where(g.isin(x, y))
+        .select(*keys, g.alias("__g"), F.col(value).cast("double").alias("__v"))
+        .where(v.isNotNull() & ~F.isnan(v))
+        .groupBy(*keys, "__v")
+        .agg(
+            F.count_if(F.col("__g") == F.lit(x)).alias("cx"),
+            F.count_if(F.col("__g") == F.lit(y)).alias("cy"),
+        )
+        .withColumn("cnt", F.col("cx") + F.col("cy"))
+    )
+    cum = cumulative_counts(counts, "__v", ["cx", "cy", "cnt"], keys, buckets)
+
+    def median_parts(c: str) -> list[Column]:
+        pos = (F.col(f"{c}_total") - 1) / 2
+        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
+        below, here = F.col(f"{c}_below"), F.col(c)
+        return [
+            F.max(F.when((lo > below) & (lo <= below + here), v)).alias(f"__{c}_lo"),
+            F.max(F.when((hi > below) & (hi <= below + here), v)).alias(f"__{c}_hi"),
+        ]
+
+    t = F.col("cnt").cast("double")
+    midrank = F.col("cnt_below").cast("double") + (t + 1) / 2
+    agg = cum.groupBy(*keys).agg(
+        F.sum("cx").cast("double").alias("n1"),
+        F.sum("cy").cast("double").alias("n2"),
+        (F.sum(v * F.col("cx")) / F.sum("cx")).alias("mean_x"),
+        (F.sum(v * F.col("cy")) / F.sum("cy")).alias("mean_y"),
+        F.sum(F.col("cx").cast("double") * midrank).alias("rank_sum_x"),
+        F.sum(t * t * t - t).alias("tie_term"),
+        *median_parts("cx"),
+        *median_parts("cy"),
+    )
+    n1, n2 = F.col("n1"), F.col("n2")
+    n = n1 + n2
+    u1 = F.col("rank_sum_x") - n1 * (n1 + 1) / 2
+    var = n1 * n2 / 12 * ((n + 1) - F.col("tie_term") / (n * (n - 1)))
+    valid = (n1 > 0) & (n2 > 0) & (var > 0)
+    z = (u1 - n1 * n2 / 2 - 0.5) / F.sqrt(F.when(valid, var))
+
+    def median(c: str, n_col: Column) -> Column:
+        pos = (n_col - 1) / 2
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"__{c}_lo"), F.col(f"__{c}_hi")
+        return lo + frac * (hi - lo)
+
+    out = agg.select(
+        *keys,
+        F.coalesce(n1, F.lit(0.0)).cast("bigint").alias("n_x"),
+        F.coalesce(n2, F.lit(0.0)).cast("bigint").alias("n_y"),
+        "mean_x", "mean_y",
+        median("cx", n1).alias("median_x"),
+        median("cy", n2).alias("median_y"),
+        F.when(valid, u1).alias("u"),
+        z.alias("z"),
+    )
+    return out.withColumn("p_value", normal_sf(F.col("z"))).withColumn("reject", F.col("p_value") < F.lit(alpha))

@@ -29,9 +29,8 @@ from marketlens.operators.aggregates import box_summary, compare_means, compare_
 from marketlens.operators.duplicates import distinct_values, keep_first
 from marketlens.operators.outliers import trim_by_group_quantile
 from marketlens.operators.profiling import narrow_numeric_types, row_attrition, table_profile
-from marketlens.operators.ranking import exact_quantiles
 from marketlens.operators.relational import drop_incomplete_rows, join_on_date
-from marketlens.operators.stats import mann_whitney_u
+from marketlens.operators.stats import two_sample_rank_test
 from marketlens.operators.windows import days_since_previous
 from marketlens.session import scratch_path
 from marketlens.sources.tables import scan_table
@@ -201,22 +200,11 @@ def operator_market_share(clean: DataFrame) -> DataFrame:
 
 def _device_test(samples: DataFrame, value: str) -> DataFrame:
     """Sizes, means, medians and the one-sided rank-sum test that mobile values exceed desktop ones."""
-    dev = F.col("device_type_canonical")
-    moments = samples.agg(
-        F.count_if(dev == "mobile").alias("n_mobile"),
-        F.count_if(dev == "desktop").alias("n_desktop"),
-        F.avg(F.when(dev == "mobile", F.col(value))).alias("mean_mobile"),
-        F.avg(F.when(dev == "desktop", F.col(value))).alias("mean_desktop"),
-    )
-    med = exact_quantiles(samples.where(dev.isin("mobile", "desktop")), value, [0.5], names=["m"],
-                          by=["device_type_canonical"]).agg(
-        F.max(F.when(dev == "mobile", F.col("m"))).alias("median_mobile"),
-        F.max(F.when(dev == "desktop", F.col("m"))).alias("median_desktop"),
-    )
-    test = mann_whitney_u(samples, value, "device_type_canonical", "mobile", "desktop", "greater")
-    # Three global one-row aggregates side by side.
-    return moments.crossJoin(med).crossJoin(test.select("u", "z", "p_value", "reject")).select(
-        "n_mobile", "n_desktop", "mean_mobile", "mean_desktop", "median_mobile", "median_desktop",
+    t = two_sample_rank_test(samples, value, "device_type_canonical", "mobile", "desktop")
+    return t.select(
+        F.col("n_x").alias("n_mobile"), F.col("n_y").alias("n_desktop"),
+        F.col("mean_x").alias("mean_mobile"), F.col("mean_y").alias("mean_desktop"),
+        F.col("median_x").alias("median_mobile"), F.col("median_y").alias("median_desktop"),
         "u", "z", "p_value", "reject",
     )
 
