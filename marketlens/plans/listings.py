@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import add_days, label_ranges, round_half_up, safe_ratio
+from marketlens.operators.aggregates import describe, histogram
 from marketlens.operators.outliers import trim_by_discrete_percentiles
+from marketlens.operators.profiling import null_patterns, null_profile
 from marketlens.operators.windows import rank_groups, share_within_group
 from marketlens.sources.tables import scan_table
 
@@ -282,3 +284,104 @@ SELECT city, listed::BIGINT AS listed, removed::BIGINT AS removed,
        round(CAST(d AS DECIMAL(38,10)), 2)::DOUBLE AS mean_days
 FROM g ORDER BY listed DESC, city ASC LIMIT 15
 """
+
+
+# Flat features that may be missing, in report order.
+FLAT_OPTIONAL_FEATURES = ("ceiling_height", "floors_total", "living_area", "kitchen_area", "balcony")
+
+
+def flats_null_profile(flats: DataFrame) -> DataFrame:
+    """Missing count and share of every flats column (only real NULLs count)."""
+    return null_profile(flats)
+
+
+def flats_null_patterns(flats: DataFrame) -> DataFrame:
+    """Flats per combination of missing optional features, showing which go missing together."""
+    return null_patterns(flats, FLAT_OPTIONAL_FEATURES)
+
+
+def adverts_describe(adverts: DataFrame) -> DataFrame:
+    """Count, mean, deviation, min, interpolated quartiles and max of price and days on market."""
+    return describe(adverts, ["last_price", "days_exposition"])
+
+
+def days_on_market_histogram(flats: DataFrame, adverts: DataFrame, localities: DataFrame, bins: int = 10) -> DataFrame:
+    """Adverts in ``bins`` equal-width bins of days on market over each settlement type's own range."""
+    j = adverts.select("id", "days_exposition").join(flats.select("id", "city_id"), "id", "inner").join(
+        localities.select("city_id", "settlement_type"), "city_id", "inner")
+    return histogram(j, "days_exposition", bins, ["settlement_type"])
+
+
+def run_flats_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL profile of the flats under ``root``."""
+    return flats_null_profile(scan_table(spark, root, "flats"))
+
+
+def run_flats_null_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """NULL patterns of the flats under ``root``."""
+    return flats_null_patterns(scan_table(spark, root, "flats"))
+
+
+def run_adverts_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of advert price and days on market under ``root``."""
+    return adverts_describe(scan_table(spark, root, "adverts"))
+
+
+def run_days_on_market_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Days-on-market histogram per settlement type under ``root``."""
+    return days_on_market_histogram(*_tables(spark, root))
+
+
+FLATS_NULL_PROFILE_SQL = """
+SELECT column_name, nulls::BIGINT AS nulls, nulls / (SELECT count(*) FROM flats) AS null_share FROM (
+  SELECT unnest(['id', 'city_id', 'total_area', 'rooms', 'ceiling_height', 'floors_total', 'living_area',
+                 'floor', 'kitchen_area', 'balcony']) AS column_name,
+         unnest([count(*) - count(id), count(*) - count(city_id), count(*) - count(total_area),
+                 count(*) - count(rooms), count(*) - count(ceiling_height), count(*) - count(floors_total),
+                 count(*) - count(living_area), count(*) - count(floor), count(*) - count(kitchen_area),
+                 count(*) - count(balcony)]) AS nulls
+  FROM flats)
+"""
+
+FLATS_NULL_PATTERNS_SQL = """
+SELECT pattern, count(*)::BIGINT AS rows, count(*) / (SELECT count(*) FROM flats) AS share FROM (
+  SELECT concat_ws(',', CASE WHEN ceiling_height IS NULL THEN 'ceiling_height' END,
+                        CASE WHEN floors_total IS NULL THEN 'floors_total' END,
+                        CASE WHEN living_area IS NULL THEN 'living_area' END,
+                        CASE WHEN kitchen_area IS NULL THEN 'kitchen_area' END,
+                        CASE WHEN balcony IS NULL THEN 'balcony' END) AS pattern
+  FROM flats)
+GROUP BY pattern
+"""
+
+ADVERTS_DESCRIBE_SQL = """
+SELECT 'last_price' AS column_name, count(last_price)::BIGINT AS count, avg(last_price) AS mean,
+       stddev_samp(last_price) AS std, min(last_price)::DOUBLE AS min, quantile_cont(last_price, 0.25) AS q1,
+       quantile_cont(last_price, 0.5) AS median, quantile_cont(last_price, 0.75) AS q3,
+       max(last_price)::DOUBLE AS max
+FROM adverts
+UNION ALL
+SELECT 'days_exposition', count(days_exposition)::BIGINT, avg(days_exposition), stddev_samp(days_exposition),
+       min(days_exposition)::DOUBLE, quantile_cont(days_exposition, 0.25), quantile_cont(days_exposition, 0.5),
+       quantile_cont(days_exposition, 0.75), max(days_exposition)::DOUBLE
+FROM adverts
+"""
+
+DAYS_ON_MARKET_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT l.settlement_type, a.days_exposition AS x
+  FROM adverts a JOIN flats f USING (id) JOIN localities l USING (city_id) WHERE a.days_exposition IS NOT NULL),
+r AS (SELECT settlement_type, min(x) AS lo, max(x) AS hi FROM v GROUP BY settlement_type),
+e AS (
+  SELECT settlement_type, b AS bin,
+         CASE WHEN b = 1 THEN lo ELSE lo + (b - 1) * ((hi - lo) / 10e0) END AS lo,
+         CASE WHEN b = 10 THEN hi ELSE lo + b * ((hi - lo) / 10e0) END AS hi
+  FROM r CROSS JOIN range(1, 11) t(b)),
+t AS (
+  SELECT v.settlement_type,
+         1 + (SELECT count(*) FROM range(1, 10) k(k) WHERE r.lo + k.k * ((r.hi - r.lo) / 10e0) <= v.x) AS bin
+  FROM v JOIN r USING (settlement_type))
+SELECT e.settlement_type, e.bin::INTEGER AS bin, e.lo, e.hi, count(t.bin)::BIGINT AS rows
+FROM e LEFT JOIN t ON t.settlement_type = e.settlement_type AND t.bin = e.bin
+GROUP BY e.settlement_type, e.bin, e.lo, e.hi
+"""
