@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,14 +37,6 @@ def _with_part(schema: StructType) -> StructType:
     return StructType([f for f in schema.fields if f.name != PART] + [StructField(PART, StringType(), True)])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -53,6 +45,16 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
         return None
 
 
+def staged_batches(spark: SparkSession, work: str) -> set[str]:
+    """Ids of batches whose staging copy finished (its ``_SUCCESS`` marker exists); one listing job."""
+    try:
+        markers = (spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
+                   .option("recursiveFileLookup", "true").load(f"{work}/staging").select("path").collect())
+    except AnalysisException:
+        return set()
+    return {r["path"].rstrip("/").split("/")[-2] for r in markers}
+
+
 def committed_batches(spark: SparkSession, work: str) -> set[str]:
     """Ids of the batches already merged (read from the work folder's log)."""
     log = _read_or_none(spark, f"{work}/log")
@@ -62,57 +64,99 @@ def committed_batches(spark: SparkSession, work: str) -> set[str]:
 
 
 def stage_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str, key: Sequence[str],
-                first_part: str, work: str) -> str:
+                first_part: str | Column, work: str) -> str:
     """Write the new content of every partition the batch touches; returns the staging folder.
 
-    ``first_part`` is the column whose value becomes the partition of a key
-    seen for the first time.  The batch must hold one row per key.
+    ``first_part`` (a column name or expression over the batch) gives the
+    partition of a key seen for the first time; choose it so that a
+    partition holds many keys (a day, a month).  The batch must hold one row
+    per key.
     """
     key = list(key)
     staging = f"{work}/staging/{batch_id}"
     current = _read_or_none(spark, target, _with_part(batch.schema))
     cols = list(batch.columns)
+    new_part = (F.col(first_part) if isinstance(first_part, str) else first_part).cast("string")
     if current is None:
-        content = batch.withColumn(PART, F.col(first_part).cast("string"))
+        content = batch.withColumn(PART, new_part)
     else:
         existing = current.select(*key, F.col(PART).alias("__old_part"))
         placed = batch.join(existing, key, "left").withColumn(
-            PART, F.coalesce(F.col("__old_part"), F.col(first_part).cast("string"))).drop("__old_part")
-        # One value per touched partition: bounded by the number of partitions.
-        touched = [r[PART] for r in placed.select(PART).distinct().collect()]
-        kept = current.where(F.col(PART).isin(touched)).join(batch.select(*key), key, "left_anti")
+            PART, F.coalesce(F.col("__old_part"), new_part)).drop("__old_part")
+        # Joining on the partition column lets dynamic partition pruning read
+        # only the partitions the batch touches.
+        touched = placed.select(PART).distinct()
+        kept = current.join(touched, PART, "left_semi").join(batch.select(*key), key, "left_anti")
         content = kept.select(*cols, PART).unionByName(placed.select(*cols, PART))
-    content.write.mode("overwrite").partitionBy(PART).parquet(staging)
+    # One task per partition value: each partition is written as one file set.
+    content.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(staging)
     return staging
 
 
-def publish_batch(spark: SparkSession, target: str, staging: str, batch_id: str, work: str,
+def publish_batch(spark: SparkSession, target: str, staging: str, batch_id: str | Sequence[str], work: str,
                   schema: StructType) -> None:
-    """Overwrite the touched partitions of the target from a finished staging copy, then log the batch."""
-    staged = spark.read.schema(_with_part(schema)).parquet(staging)
+    """Overwrite the touched partitions of the target from a finished staging copy, then log the batch(es)."""
+    staged = spark.read.schema(_with_part(schema)).parquet(staging).repartition(PART)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(target))
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{work}/log")
+    ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
+    # One append logs every id of the step at once.
+    spark.createDataFrame([(i,) for i in ids], "batch_id string").coalesce(1).write.mode("append").parquet(
+        f"{work}/log")
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str, key: Sequence[str],
-                first_part: str, work: str) -> bool:
+                first_part: str | Column, work: str) -> bool:
     """Merge one batch on ``key`` (insert new keys, replace existing ones); False if it was already merged."""
-    if batch_id in committed_batches(spark, work):
-        return False
-    staging = f"{work}/staging/{batch_id}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
-        stage_batch(spark, target, batch, batch_id, key, first_part, work)
-    publish_batch(spark, target, staging, batch_id, work, batch.schema)
-    return True
+    return merge_batches(spark, target, [(batch_id, batch)], key, first_part, work) == 1
+
+
+def _latest_per_key(batches: Sequence[tuple[str, DataFrame]], key: Sequence[str]) -> DataFrame:
+    """Union of consecutive batches keeping, per key, the row of the latest batch."""
+    tagged = None
+    for seq, (_, b) in enumerate(batches):
+        t = b.withColumn("__seq", F.lit(seq))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    cols = [c for c in batches[0][1].columns if c not in key]
+    latest = tagged.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("__seq")).alias("__r"))
+    return latest.select(*key, *[F.col(f"__r.{c}").alias(c) for c in cols]).select(*batches[0][1].columns)
 
 
 def merge_batches(spark: SparkSession, target: str, batches: Iterable[tuple[str, DataFrame]], key: Sequence[str],
-                  first_part: str, work: str) -> int:
-    """Merge batches in order; returns how many were applied (logged batches are skipped)."""
+                  first_part: str | Column, work: str, group: int = 1) -> int:
+    """Merge batches in delivery order; returns how many were applied (logged batches are skipped).
+
+    With ``group > 1``, up to that many consecutive deliveries are merged in
+    one step (the latest delivery wins for a key), which gives the same table
+    with fewer jobs; their ids are logged together.
+    """
+    done = committed_batches(spark, work)
+    staged = staged_batches(spark, work)
     applied = 0
+    pending: list[tuple[str, DataFrame]] = []
+
+    def flush() -> None:
+        nonlocal applied
+        if not pending:
+            return
+        ids = [i for i, _ in pending]
+        step_id = ids[0] if len(ids) == 1 else f"{ids[0]}--{ids[-1]}--{len(ids)}"
+        batch = pending[0][1] if len(pending) == 1 else _latest_per_key(pending, key)
+        staging = f"{work}/staging/{step_id}"
+        if step_id not in staged:
+            stage_batch(spark, target, batch, step_id, key, first_part, work)
+        publish_batch(spark, target, staging, ids, work, batch.schema)
+        done.update(ids)
+        applied += len(ids)
+        pending.clear()
+
     for batch_id, batch in batches:
-        applied += int(merge_batch(spark, target, batch, batch_id, key, first_part, work))
+        if batch_id in done or any(batch_id == i for i, _ in pending):
+            continue
+        pending.append((batch_id, batch))
+        if len(pending) >= group:
+            flush()
+    flush()
     return applied
 
 

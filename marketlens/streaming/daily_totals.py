@@ -72,8 +72,9 @@ def partial_totals_stream(
     target, work = f"{out}/partials", f"{out}/merge"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        # Partials are filed by month: a micro-batch touches few partitions.
         merge_batch(batch.sparkSession, target, batch.select(*keys, "rows", "amount"), f"epoch-{epoch_id}",
-                    keys, "day", work)
+                    keys, F.date_format("day", "yyyy-MM"), work)
 
     return (partial.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
