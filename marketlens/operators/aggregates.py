@@ -106,7 +106,8 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -
         F.array(*[F.col("__min") + F.lit(k) * width for k in range(1, bins)]).alias("__inner"),
     )
     tagged = _null_safe_join(vals, edges, by)
-    tagged = tagged.withColumn("__bin", F.lit(1) + F.size(F.filter("__inner", lambda e: e <= F.col("__v"))))
+    above = F.size(F.filter("__inner", lambda e: e <= F.col("__v")))
+    tagged = tagged.withColumn("__bin", F.when(F.col("__max") == F.col("__min"), F.lit(1)).otherwise(F.lit(1) + above))
     counts = tagged.groupBy(*by, "__bin").agg(F.count(F.lit(1)).alias("rows"))
     grid = edges.select(
         *by,
