@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import cut, strip_token
-from marketlens.operators.aggregates import describe, iqr_fences, percentile_of_value
+from marketlens.operators.aggregates import describe
 from marketlens.operators.duplicates import keep_first
 from marketlens.operators.outliers import trim_by_quantile
 from marketlens.operators.ranking import exact_quantiles
@@ -147,32 +147,49 @@ def token_price_acquisitions(companies: DataFrame, acquisitions: DataFrame) -> D
 
 
 def token_price_funding_outliers(deals: DataFrame, cap: float = 5000.0) -> DataFrame:
-    """On token-price deals below ``cap`` million: IQR fences and their percentiles, summary statistics and p99."""
-    d = deals.where(F.col("funding_total") < cap)
-    fences = iqr_fences(d, "funding_total")
-    stats = describe(d, ["funding_total"]).drop("column_name")
-    p99 = exact_quantiles(d, "funding_total", [0.99], names=["p99"])
-    with_fences = d.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
-    pct = percentile_of_value(with_fences, "funding_total",
-                              {"lower_fence_pct": F.col("lower_fence"), "upper_fence_pct": F.col("upper_fence")})
-    # Every input here is a one-row global aggregate.
-    return fences.select("lower_fence", "upper_fence").crossJoin(pct).crossJoin(stats).crossJoin(p99)
+    """On token-price deals below ``cap`` million: IQR fences and their percentiles, summary statistics and p99.
+
+    One exact ranking pass gives the quartiles and the 99th percentile; a
+    fence's percentile is the percent of values strictly below it.
+    """
+    d = deals.where(F.col("funding_total") < cap).select("funding_total")
+    q = exact_quantiles(d, "funding_total", [0.25, 0.5, 0.75, 0.99], names=["q1", "median", "q3", "p99"])
+    iqr = F.col("q3") - F.col("q1")
+    q = q.withColumns({"lower_fence": F.col("q1") - 1.5 * iqr, "upper_fence": F.col("q3") + 1.5 * iqr})
+    x = F.col("funding_total")
+    # The quantile row is one global aggregate, so broadcasting it is safe.
+    stats = d.crossJoin(F.broadcast(q.select("lower_fence", "upper_fence"))).agg(
+        F.count(F.lit(1)).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"),
+        (F.lit(100.0) * F.count_if(x < F.col("lower_fence")) / F.count(F.lit(1))).alias("lower_fence_pct"),
+        (F.lit(100.0) * F.count_if(x < F.col("upper_fence")) / F.count(F.lit(1))).alias("upper_fence_pct"),
+    )
+    return q.crossJoin(stats).select(
+        "lower_fence", "upper_fence", "lower_fence_pct", "upper_fence_pct", "count", "mean", "std", "min", "q1",
+        "median", "q3", "max", "p99")
 
 
 def category_price_leaders(companies: DataFrame, acquisitions: DataFrame, k: int = 10, min_deals: int = 10) -> DataFrame:
-    """Top ``k`` categories by median deal price and by price deviation (millions), prices strictly inside p1..p99."""
+    """Top ``k`` categories by median deal price and by price deviation (millions), prices strictly inside p1..p99.
+
+    The per-category statistics are computed once; both rankings run on
+    that table, which has one row per category.
+    """
     deals = funded_companies(companies).join(
         acquisitions.select(F.col("acquired_company_id").alias("company_id"), "price_amount"), "company_id", "inner"
-    ).withColumn("price", F.col("price_amount") / MILLION)
+    ).select("category_code", (F.col("price_amount") / MILLION).alias("price"))
     trimmed = trim_by_quantile(deals, "price", 0.01, 0.99, inclusive=False)
     med = exact_quantiles(trimmed, "price", [0.5], names=["median"], by=["category_code"])
     g = trimmed.groupBy("category_code").agg(F.stddev_samp("price").alias("std"), F.count(F.lit(1)).alias("deals"))
     stats = g.join(med, "category_code", "left").where(
         (F.col("deals") > min_deals) & F.col("category_code").isNotNull())
-    by_median = stats.orderBy(F.col("median").desc(), "category_code").limit(k).withColumn("ranking", F.lit("median"))
-    by_std = stats.orderBy(F.col("std").desc_nulls_last(), "category_code").limit(k).withColumn(
-        "ranking", F.lit("std"))
-    return union_all([by_median, by_std]).select("ranking", "category_code", "median", "std", "deals")
+    by_median = F.row_number().over(Window.orderBy(F.col("median").desc_nulls_last(), "category_code"))
+    by_std = F.row_number().over(Window.orderBy(F.col("std").desc_nulls_last(), "category_code"))
+    ranked = stats.withColumns({"__m": by_median, "__s": by_std})
+    picks = F.array(
+        F.when(F.col("__m") <= k, F.lit("median")), F.when(F.col("__s") <= k, F.lit("std")))
+    out = ranked.select("*", F.explode(F.filter(picks, lambda r: r.isNotNull())).alias("ranking"))
+    return out.select("ranking", "category_code", "median", "std", "deals")
 
 
 def rounds_by_status(companies: DataFrame) -> DataFrame:
