@@ -54,10 +54,16 @@ def filter_groups(df: DataFrame, by: Sequence[str], metrics: Mapping[str, Column
 
 def value_counts(df: DataFrame, col: str, by: Sequence[str] = (), count_name: str = "rows",
                  share_name: str = "share") -> DataFrame:
-    """Count and share of each non-NULL value, within each group of ``by``."""
+    """Count and share of each non-NULL value, within each group of ``by``.
+
+    Group totals are a separate aggregate (one row per group) joined back,
+    so no task ever holds all the distinct values of a group.
+    """
+    by = list(by)
     counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy(*by)) if by else F.sum(count_name).over(Window.partitionBy())
-    return counts.withColumn(share_name, F.col(count_name) / total)
+    totals = counts.groupBy(*by).agg(F.sum(count_name).alias("__total"))
+    joined = _null_safe_join(counts, totals, by)
+    return joined.withColumn(share_name, F.col(count_name) / F.col("__total")).drop("__total")
 
 
 def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: str = "column_name",
@@ -183,12 +189,14 @@ def compare_mix(df: DataFrame, period: str, a: str, b: str, dims: Sequence[str],
         F.count_if(F.col("__p") == a).alias("__a"),
         F.count_if(F.col("__p") == b).alias("__b"),
     )
-    w = Window.partitionBy("dimension")
-    return counts.select(
+    # One row per dimension: bounded by the number of dimensions, so broadcast.
+    totals = counts.groupBy("dimension").agg(F.sum("__a").alias("__ta"), F.sum("__b").alias("__tb"))
+    joined = counts.join(F.broadcast(totals), "dimension")
+    return joined.select(
         "dimension",
         "value",
-        F.coalesce(F.try_divide(F.col("__a"), F.sum("__a").over(w)), F.lit(0.0)).alias(a_name),
-        F.coalesce(F.try_divide(F.col("__b"), F.sum("__b").over(w)), F.lit(0.0)).alias(b_name),
+        F.coalesce(F.try_divide(F.col("__a"), F.col("__ta")), F.lit(0.0)).alias(a_name),
+        F.coalesce(F.try_divide(F.col("__b"), F.col("__tb")), F.lit(0.0)).alias(b_name),
     )
 
 

@@ -20,7 +20,6 @@ it in its group; quantiles and rank-sum statistics follow from that.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -222,14 +221,14 @@ def rank_sum_inputs(
     )
 
 
-def discrete_percentile_small_domain(df: DataFrame, value: str, p: float, by=None) -> DataFrame:
-    """``percentile_disc`` through Spark's built-in aggregate, for columns with few distinct values."""
+def builtin_discrete_percentile(df: DataFrame, value: str, p: float, by=None) -> DataFrame:
+    """``percentile_disc`` through Spark's built-in aggregate.
+
+    Faster on small inputs, but the aggregate keeps every distinct value of
+    a group in one buffer and merges a global one in a single task; use it
+    only for columns with few distinct values (counts, flags).
+    """
     keys = _by_list(by)
     return df.groupBy(*keys).agg(
         F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{value}`)").alias("p")
     )
-
-
-def ceil_rank(p: float, n: int) -> int:
-    """Rank ``ceil(p*n)`` (at least 1) used by discrete percentiles; for tests and docs."""
-    return max(1, math.ceil(p * n))
