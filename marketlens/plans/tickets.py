@@ -70,7 +70,9 @@ def cleaning_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> l
     complete = drop_incomplete_rows(enriched, ignore=["days_since_prev"])
     listed = complete.where(F.col("currency_code").isin(*CURRENCIES))
     trimmed = trim_by_group_quantile(listed, "revenue", ["currency_code"], upper=0.99)
-    keys = [c for c in trimmed.columns if c != "order_id"]
+    # Event and rate columns follow from event_id and the order date (both
+    # keys of their tables), so equal order columns mean equal rows.
+    keys = [c for c in ORDER_COLUMNS if c != "order_id"]
     dedup = keep_first(trimmed, keys, ["order_id"])
     return [("raw", raw), ("complete", complete), ("trimmed", trimmed), ("deduplicated", dedup)]
 
