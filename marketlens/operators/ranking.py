@@ -232,3 +232,28 @@ def builtin_discrete_percentile(df: DataFrame, value: str, p: float, by=None) ->
     return df.groupBy(*keys).agg(
         F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{value}`)").alias("p")
     )
+
+
+def approx_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str] | None = None,
+    by: str | Sequence[str] | None = None,
+    accuracy: int = 10_000,
+    count_name: str | None = None,
+) -> DataFrame:
+    """Approximate quantiles per group from Spark's bounded quantile sketch.
+
+    Each estimate is an observed value whose rank is within about
+    ``n / accuracy`` of the exact one.  One aggregation with bounded memory
+    per group; use it for monitoring, never for cut-offs that decide which
+    rows survive.
+    """
+    keys = _by_list(by)
+    names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
+    v = F.col(value)
+    g = df.where(v.isNotNull() & ~F.isnan(v.cast("double"))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.percentile_approx(v.cast("double"), list(probs), accuracy).alias("__q"))
+    extra = [F.col("__n").alias(count_name)] if count_name else []
+    return g.select(*keys, *extra, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import round_half_up, safe_ratio
-from marketlens.operators.ranking import exact_quantiles
+from marketlens.operators.ranking import approx_quantiles, exact_quantiles
 from marketlens.session import scratch_path
 from marketlens.sources.tables import scan_table
 
@@ -220,14 +220,11 @@ def validate_purchases(purchases: DataFrame, players: DataFrame, items: DataFram
 def purchase_amount_quantiles_approx(purchases: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of amount per item, and the exact count.
 
-    Uses Spark's bounded-memory quantile sketch (relative rank error about
-    ``1/accuracy``), so a very popular item costs no more memory than a rare one.
+    Uses Spark's bounded-memory quantile sketch (rank error about
+    ``n/accuracy``), so a very popular item costs no more memory than a rare one.
     """
-    g = purchases.where(F.col("amount").isNotNull()).groupBy("item_code").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("__q"),
-    )
-    return g.select("item_code", "purchases", *[F.col("__q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+    return approx_quantiles(purchases, "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], by="item_code",
+                            accuracy=accuracy, count_name="purchases")
 
 
 # Unicode white space as Python's str.strip() sees it.
