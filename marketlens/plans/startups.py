@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import cut, strip_token
 from marketlens.operators.aggregates import describe
-from marketlens.operators.duplicates import keep_first
+from marketlens.operators.duplicates import keep_first, key_overlap
 from marketlens.operators.outliers import trim_by_quantile
 from marketlens.operators.ranking import exact_quantiles
 from marketlens.operators.relational import cast_columns, normalize_column_names, split_entities, union_all
@@ -196,3 +196,16 @@ def rounds_by_status(companies: DataFrame) -> DataFrame:
     """Mean number of funding rounds per company status."""
     return companies.where(F.col("status").isNotNull()).groupBy("status").agg(
         F.avg("funding_rounds").alias("mean_funding_rounds"), F.count(F.lit(1)).alias("companies"))
+
+
+def username_overlap(companies: DataFrame, people: DataFrame, funds: DataFrame) -> DataFrame:
+    """Distinct network usernames of companies, people and funds, and how many each pair shares.
+
+    Judges whether the tables could be joined on the username: one row per
+    pair of tables with both key counts and their intersection.
+    """
+    return key_overlap({
+        "companies": companies.select("network_username"),
+        "people": people.select("network_username"),
+        "funds": funds.select("network_username"),
+    })
