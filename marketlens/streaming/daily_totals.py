@@ -121,3 +121,23 @@ def ticket_orders_daily_totals(spark: SparkSession, out: str) -> DataFrame:
     t = daily_totals(spark, out, ["currency_code"])
     return t.select(F.col("day").alias("created_dt_msk"), "currency_code", F.col("rows").alias("orders"),
                     F.col("entities").alias("users"), F.col("amount").alias("revenue"))
+
+
+def write_daily_totals(spark: SparkSession, totals: DataFrame, out: str) -> DataFrame:
+    """Write the daily totals table to ``out/daily`` (replacing the previous one) and return it."""
+    totals.write.mode("overwrite").parquet(f"{out}/daily")
+    return spark.read.parquet(f"{out}/daily")
+
+
+def run_purchases_daily_stream(spark: SparkSession, source: str, schema: StructType, out: str,
+                               checkpoint: str) -> DataFrame:
+    """Process the purchase files not yet seen, then write and return the daily totals table."""
+    start_purchases_daily_stream(spark, source, schema, out, checkpoint).awaitTermination()
+    return write_daily_totals(spark, purchases_daily_totals(spark, out), out)
+
+
+def run_ticket_orders_daily_stream(spark: SparkSession, source: str, schema: StructType, out: str,
+                                   checkpoint: str) -> DataFrame:
+    """Process the order files not yet seen, then write and return the daily totals table."""
+    start_ticket_orders_daily_stream(spark, source, schema, out, checkpoint).awaitTermination()
+    return write_daily_totals(spark, ticket_orders_daily_totals(spark, out), out)
