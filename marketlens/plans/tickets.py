@@ -29,7 +29,7 @@ from marketlens.operators.aggregates import box_summary, compare_means, compare_
 from marketlens.operators.duplicates import distinct_values, keep_first
 from marketlens.operators.outliers import trim_by_group_quantile
 from marketlens.operators.profiling import narrow_numeric_types, row_attrition, table_profile
-from marketlens.operators.relational import drop_incomplete_rows, join_on_date
+from marketlens.operators.relational import drop_incomplete_rows
 from marketlens.operators.stats import two_sample_rank_test
 from marketlens.operators.windows import days_since_previous
 from marketlens.session import scratch_path
@@ -64,10 +64,14 @@ def cleaning_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> l
       ``order_id`` stays.
     """
     raw = orders.select(*ORDER_COLUMNS)
-    ev = events.select("event_id", *EVENT_COLUMNS)
-    day_rates = rates.select("rate_date", "nominal", "curs", "cdx")
-    enriched = join_on_date(raw.join(ev, "event_id", "left"), day_rates, "created_dt_msk", "rate_date")
-    complete = drop_incomplete_rows(enriched, ignore=["days_since_prev"])
+    # A left join followed by dropping rows with a NULL equals inner joins with
+    # complete events and rates; written this way the NULL filters reach the
+    # scans and the joins can be inner (broadcast or shuffle, as measured).
+    ev = drop_incomplete_rows(events.select("event_id", *EVENT_COLUMNS))
+    day_rates = drop_incomplete_rows(rates.select("rate_date", "nominal", "curs", "cdx"))
+    orders_complete = drop_incomplete_rows(raw, ignore=["days_since_prev"])
+    complete = orders_complete.join(ev, "event_id", "inner").join(
+        F.broadcast(day_rates), F.col("created_dt_msk") == F.col("rate_date"), "inner")
     listed = complete.where(F.col("currency_code").isin(*CURRENCIES))
     trimmed = trim_by_group_quantile(listed, "revenue", ["currency_code"], upper=0.99)
     # Event and rate columns follow from event_id and the order date (both
