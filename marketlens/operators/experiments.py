@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.scalars import elapsed_days, normal_sf, round_half_even, safe_ratio
-from marketlens.operators.stats import required_sample_size, two_proportion_z
+from marketlens.functions.scalars import elapsed_days, round_half_even, safe_ratio
+from marketlens.operators.stats import required_sample_size, required_sample_size_column, two_proportion_z
 
 
 def arm_balance(participants: DataFrame, test: str = "ab_test", arm: str = "arm", user: str = "user_id") -> DataFrame:
@@ -102,8 +102,8 @@ def conversion_by_arm(participants: DataFrame, events: DataFrame, test_name: str
 
 
 def conversion_ztest(conversion: DataFrame, control: str = "A", treatment: str = "B", alpha: float = 0.05,
-                     arm: str = "arm") -> DataFrame:
-    """Pooled one-sided z-test on a per-arm conversion table (``visitors``, ``buyers``)."""
+                     arm: str = "arm", alternative: str = "larger") -> DataFrame:
+    """Pooled z-test on a per-arm conversion table (``visitors``, ``buyers``); one-sided by default."""
     a, b = F.col(arm) == control, F.col(arm) == treatment
     agg = conversion.agg(
         F.coalesce(F.sum(F.when(a, F.col("visitors"))), F.lit(0)).cast("bigint").alias("n_a"),
@@ -111,9 +111,8 @@ def conversion_ztest(conversion: DataFrame, control: str = "A", treatment: str =
         F.coalesce(F.sum(F.when(b, F.col("visitors"))), F.lit(0)).cast("bigint").alias("n_b"),
         F.coalesce(F.sum(F.when(b, F.col("buyers"))), F.lit(0)).cast("bigint").alias("x_b"),
     )
-    z, _ = two_proportion_z(F.col("x_a"), F.col("n_a"), F.col("x_b"), F.col("n_b"))
-    return agg.withColumn("z", z).withColumn("p_value", normal_sf(F.col("z"))).withColumn(
-        "reject", F.col("p_value") < F.lit(alpha))
+    z, p = two_proportion_z(F.col("x_a"), F.col("n_a"), F.col("x_b"), F.col("n_b"), alternative)
+    return agg.withColumn("z", z).withColumn("p_value", p).withColumn("reject", F.col("p_value") < F.lit(alpha))
 
 
 def sample_adequacy(participants: DataFrame, baseline: float, effect: float, alpha: float = 0.05,
@@ -125,6 +124,20 @@ def sample_adequacy(participants: DataFrame, baseline: float, effect: float, alp
                     (F.col("observed") >= F.lit(required)).alias("adequate"))
 
 
+def sample_adequacy_by_design(participants: DataFrame, designs: DataFrame, alpha: float = 0.05, power: float = 0.8,
+                              test: str = "ab_test", arm: str = "arm", user: str = "user_id") -> DataFrame:
+    """Observed distinct users per test and arm against each test's own design.
+
+    ``designs`` holds one row per test with ``baseline`` and ``effect``
+    columns; tests without a design are left out.
+    """
+    g = participants.groupBy(test, arm).agg(F.count_distinct(user).alias("observed"))
+    j = g.join(designs.select(test, "baseline", "effect"), test, "inner")
+    required = required_sample_size_column(F.col("baseline"), F.col("effect"), alpha, power)
+    return j.select(test, arm, "observed", required.alias("required"),
+                    (F.col("observed") >= required).alias("adequate"))
+
+
 def funnel_by_arm(participants: DataFrame, events: DataFrame, steps: Sequence[str], test: str = "ab_test",
                   arm: str = "arm", user: str = "user_id", name: str = "event_name") -> DataFrame:
     """Per test, arm and step: distinct participants with at least one event of that step, and their share.

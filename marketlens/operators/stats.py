@@ -66,22 +66,33 @@ def mann_whitney_u(
     return out.withColumn("reject", F.col("p_value") < F.lit(alpha))
 
 
-def two_proportion_z(x_a: Column, n_a: Column, x_b: Column, n_b: Column) -> tuple[Column, Column]:
-    """Pooled two-proportion z statistic for B above A and its one-sided p-value.
+def two_proportion_z(x_a: Column, n_a: Column, x_b: Column, n_b: Column,
+                     alternative: str = "larger") -> tuple[Column, Column]:
+    """Pooled two-proportion z statistic (B against A) and its p-value.
 
     ``p = (xA+xB)/(nA+nB)``; ``z = (xB/nB - xA/nA) / sqrt(p(1-p)(1/nA + 1/nB))``.
-    Both are NULL when an arm is empty or the pooled rate is 0 or 1.
+    ``alternative`` is ``larger`` (B converts better), ``smaller`` or
+    ``two-sided``.  Both are NULL when an arm is empty or the pooled rate is
+    0 or 1.
     """
     xa, na, xb, nb = (c.cast("double") for c in (x_a, n_a, x_b, n_b))
     pooled = (xa + xb) / (na + nb)
     ok = (na > 0) & (nb > 0) & (pooled > 0) & (pooled < 1)
     z = F.when(ok, (xb / nb - xa / na) / F.sqrt(pooled * (1 - pooled) * (1 / na + 1 / nb)))
-    return z, normal_sf(z)
+    if alternative == "larger":
+        p = normal_sf(z)
+    elif alternative == "smaller":
+        p = normal_sf(-z)
+    elif alternative == "two-sided":
+        p = F.least(F.lit(1.0), 2 * normal_sf(F.abs(z)))
+    else:
+        raise ValueError(f"unknown alternative {alternative!r}")
+    return z, p
 
 
 def two_proportion_ztest(summary: DataFrame, arm: str, users: str, converted: str, treatment, control,
-                         alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
-    """One-sided pooled z-test that the treatment arm converts better than control.
+                         alternative: str = "larger", alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """Pooled z-test of treatment against control conversion, per group.
 
     ``summary`` holds one row per (group, arm) with user and converter
     counts.  Output per group: ``n_a, x_a, n_b, x_b, z, p_value, reject``
@@ -94,10 +105,8 @@ def two_proportion_ztest(summary: DataFrame, arm: str, users: str, converted: st
         F.coalesce(F.sum(F.when(b, F.col(users))), F.lit(0)).cast("bigint").alias("n_b"),
         F.coalesce(F.sum(F.when(b, F.col(converted))), F.lit(0)).cast("bigint").alias("x_b"),
     )
-    z, p = two_proportion_z(F.col("x_a"), F.col("n_a"), F.col("x_b"), F.col("n_b"))
-    return agg.withColumn("z", z).withColumn("p_value", normal_sf(F.col("z"))).withColumn(
-        "reject", F.col("p_value") < F.lit(alpha)
-    )
+    z, p = two_proportion_z(F.col("x_a"), F.col("n_a"), F.col("x_b"), F.col("n_b"), alternative)
+    return agg.withColumn("z", z).withColumn("p_value", p).withColumn("reject", F.col("p_value") < F.lit(alpha))
 
 
 def required_sample_size(baseline: float, effect: float, alpha: float = 0.05, power: float = 0.8) -> int:
@@ -193,3 +202,12 @@ def two_sample_rank_test(
         z.alias("z"),
     )
     return out.withColumn("p_value", normal_sf(F.col("z"))).withColumn("reject", F.col("p_value") < F.lit(alpha))
+
+
+def required_sample_size_column(baseline: Column, effect: Column, alpha: float = 0.05, power: float = 0.8) -> Column:
+    """:func:`required_sample_size` as a column expression over per-row designs (truncated to a whole number)."""
+    nd = NormalDist()
+    z_sum = nd.inv_cdf(1 - alpha / 2) + nd.inv_cdf(power)
+    pbar = baseline + effect / 2
+    h = F.abs(effect) / F.sqrt(pbar * (1 - pbar))
+    return F.floor(F.lit(2.0) * F.pow(F.lit(z_sum) / h, 2)).cast("bigint")

@@ -165,3 +165,21 @@ def test_normal_tail_far_out(spark):
     got = [r[0] for r in df.select(S.normal_sf("z")).collect()]
     assert math.isclose(got[0], 0.5 * math.erfc(20.5 / math.sqrt(2)), rel_tol=1e-10)
     assert got[1] is None and got[2] == 0.5
+
+
+def test_ztest_alternatives_and_design_table(spark):
+    from marketlens.operators.experiments import sample_adequacy_by_design
+
+    df = spark.createDataFrame([(1766, 5383, 1931, 5467)], "xa long, na long, xb long, nb long")
+    out = {}
+    for alt in ("larger", "smaller", "two-sided"):
+        _, p = two_proportion_z(F.col("xa"), F.col("na"), F.col("xb"), F.col("nb"), alt)
+        out[alt] = df.select(p).first()[0]
+    assert round(out["larger"], 6) == 0.002868
+    assert math.isclose(out["smaller"], 1 - out["larger"], rel_tol=1e-12)
+    assert math.isclose(out["two-sided"], 2 * out["larger"], rel_tol=1e-12)
+    parts = spark.createDataFrame([("u1", "A", "t1"), ("u2", "B", "t1"), ("u3", "A", "t2")],
+                                  "user_id string, arm string, ab_test string")
+    designs = spark.createDataFrame([("t1", 0.30, 0.03)], "ab_test string, baseline double, effect double")
+    got = rows_of(sample_adequacy_by_design(parts, designs))
+    assert got == [("t1", "A", 1, 3763, False), ("t1", "B", 1, 3763, False)]
