@@ -109,7 +109,9 @@ def add_days(d: Column | str, days: Column | str) -> Column:
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from start to end, floored (one hour before is -1)."""
-    micros = F.unix_micros(col_of(end).cast("timestamp")) - F.unix_micros(col_of(start).cast("timestamp"))
+    # Differences of zone-less times are wall-clock differences, whatever the
+    # session time zone (no daylight-saving hour appears or disappears).
+    micros = F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
 
 

@@ -183,3 +183,15 @@ def test_ztest_alternatives_and_design_table(spark):
     designs = spark.createDataFrame([("t1", 0.30, 0.03)], "ab_test string, baseline double, effect double")
     got = rows_of(sample_adequacy_by_design(parts, designs))
     assert got == [("t1", "A", 1, 3763, False), ("t1", "B", 1, 3763, False)]
+
+
+def test_elapsed_days_ignore_daylight_saving(spark):
+    # A 24-hour wall-clock span across a daylight-saving change in the session zone.
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 1), dt.datetime(2025, 3, 10, 1))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(S.elapsed_days("a", "b")).first()[0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
