@@ -117,3 +117,14 @@ def test_purchase_stream_late_rows_and_restart(spark):
         (dt.date(2024, 3, 7), 1, 1, 7.0),
         (dt.date(2024, 3, 20), 2, 2, 6.0),
     ]
+
+
+def test_read_csv_infers_types_after_missing_tokens(spark):
+    from marketlens.sources.csv import read_csv
+
+    folder = _scratch()
+    with open(f"{folder}/a.csv", "w") as fh:
+        fh.write('id,amount,label,mixed\n1,2.5,x,7\n2,NA,"y, z",null\n3,,NA,q\n')
+    df = read_csv(spark, folder, infer=True)
+    assert dict(df.dtypes) == {"id": "bigint", "amount": "double", "label": "string", "mixed": "string"}
+    assert rows_of(df) == [(1, 2.5, "x", "7"), (2, None, "y, z", None), (3, None, None, "q")]
