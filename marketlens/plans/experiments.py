@@ -43,15 +43,22 @@ def _conversion_pct(buyers: str, visitors: str):
 
 
 def ab_test_readout(participants: DataFrame, events: DataFrame, test_name: str = MAIN_TEST,
-                    horizon_days: int = 7) -> DataFrame:
-    """Cleaned readout of one test in one row.
-
-    Conversion per arm within the horizon (1 digit, halves to even), lift in
-    points, the pooled one-sided z-test on the unrounded counts, the required
-    users per arm and whether both arms reach it.
+                    horizon_days: int = 7, cleaned: bool = True) -> DataFrame:
+    """Readout of one test in one row.
+
+    Conversion per arm (1 digit, halves to even), lift in points, the pooled
+    one-sided z-test on the unrounded counts, the required users per arm and
+    whether both arms reach it.  With ``cleaned`` (the default) exact
+    repeats are removed, cross-test treatment users are excluded and only
+    events within the horizon after registration count; without it every
+    participant of the test and every event count.
     """
-    members = exclude_cross_test_users(participants, test_name, TREATMENT).select("arm", "user_id").distinct()
-    kept = events_within_horizon(events.distinct(), horizon_days)
+    if cleaned:
+        members = exclude_cross_test_users(participants, test_name, TREATMENT).select("arm", "user_id").distinct()
+        kept = events_within_horizon(events.distinct(), horizon_days)
+    else:
+        members = participants.where(F.col("ab_test") == test_name).select("arm", "user_id").distinct()
+        kept = events
     flags = user_event_flags(kept, ["purchase"])
     g = members.join(flags, "user_id", "inner").groupBy("arm").agg(
         F.count(F.lit(1)).alias("visitors"), F.sum("__has_0").alias("buyers")

@@ -195,3 +195,21 @@ def test_elapsed_days_ignore_daylight_saving(spark):
         assert df.select(S.elapsed_days("a", "b")).first()[0] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_uncleaned_readout_matches_raw_conversion(spark, data_root):
+    import os
+
+    from marketlens.operators.experiments import conversion_by_arm, conversion_ztest
+    from marketlens.plans.experiments import ab_test_readout
+    from marketlens.sources.tables import scan_table
+
+    root = os.path.join(data_root, "sf0.01")
+    p, e = scan_table(spark, root, "ab_participants"), scan_table(spark, root, "ab_events")
+    raw = ab_test_readout(p, e, cleaned=False).first()
+    conv = {r["arm"]: r for r in conversion_by_arm(p, e, "new_checkout_test").collect()}
+    z = conversion_ztest(conversion_by_arm(p, e, "new_checkout_test")).first()
+    assert (raw["visitors_a"], raw["buyers_a"]) == (conv["A"]["visitors"], conv["A"]["buyers"])
+    assert (raw["visitors_b"], raw["buyers_b"], raw["conv_b"]) == (conv["B"]["visitors"], conv["B"]["buyers"],
+                                                                  conv["B"]["conversion_pct"])
+    assert raw["z"] == z["z"] and raw["p_value"] == z["p_value"]
