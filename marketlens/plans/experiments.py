@@ -178,7 +178,7 @@ def run_ab_participant_duplicate_rows(spark: SparkSession, root: str) -> DataFra
     return duplicate_rows(p, ["user_id", "ab_test"]).select("user_id", "ab_test", "arm", "device", "occurrences")
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# The same reports stated in SQL (DuckDB dialect) over tables registered under their own names; the tests compare them.
 AB_ARM_BALANCE_SQL = """
 WITH t AS (SELECT ab_test, count(DISTINCT user_id) AS n FROM ab_participants GROUP BY ab_test)
 SELECT p.ab_test, p.arm, count(DISTINCT p.user_id)::BIGINT AS users, 100.0 * count(DISTINCT p.user_id) / t.n AS pct

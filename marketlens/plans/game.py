@@ -308,7 +308,7 @@ def _r(x: str, d: int) -> str:
     return f"round(CAST({x} AS DECIMAL(38,10)), {d})::DOUBLE"
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# The same reports stated in SQL (DuckDB dialect) over tables registered under their own names; the tests compare them.
 PAYER_SHARE_SQL = f"""
 SELECT count(DISTINCT id)::BIGINT AS users, sum(payer)::BIGINT AS payers, {_r('avg(payer)', 3)} AS payer_share
 FROM players

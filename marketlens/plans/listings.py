@@ -190,7 +190,7 @@ def run_listing_top_towns(spark: SparkSession, root: str) -> DataFrame:
     return listing_top_towns(*_tables(spark, root))
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over tables
+# The same reports stated in SQL (DuckDB dialect), an independent check used by the tests, over tables
 # registered under their own names.  Doubles are rounded through a decimal
 # so that halves go away from zero on the written value.
 _INLIERS_CTE = """

@@ -397,7 +397,7 @@ def run_event_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     return event_key_coverage(scan_table(spark, root, "ticket_orders"), scan_table(spark, root, "ticket_events"))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# The same reports stated in SQL (DuckDB dialect) over tables registered under their own names; the tests compare them.
 CLEAN_TICKET_ORDERS_SQL = """
 WITH j AS (
   SELECT o.*, e.event_name, e.event_type_description, e.event_type_main, e.organizers, e.region_name,
