@@ -67,8 +67,12 @@ def cumulative_counts(
     probs = [i / buckets for i in range(1, buckets)]
 
     if probs:
+        # The weight total keeps the optimizer from rewriting this into a
+        # DISTINCT aggregation of its own, which would scan and shuffle the
+        # input a second time; with it, the value-count exchange is reused.
+        # (Every group's weight total is positive, so the guard never fires.)
         splits = counts.groupBy(*keys).agg(
-            F.percentile_approx(F.col(value), probs, 10_000).alias("__splits")
+            F.when(F.sum(weights[0]) > 0, F.percentile_approx(F.col(value), probs, 10_000)).alias("__splits")
         )
         tagged = _null_safe_join(counts, splits, keys)
         tagged = tagged.withColumn(
