@@ -90,6 +90,27 @@ def trim_by_quantile(
     return df.crossJoin(F.broadcast(q)).where(F.coalesce(cond, F.lit(False))).select(*df.columns)
 
 
+def group_quantile_cutoffs(df: DataFrame, col: str, by: str | Sequence[str], upper: float = 0.99) -> DataFrame:
+    """One row per group: the exact interpolated ``upper`` quantile of ``col`` as ``__cut``.
+
+    A small table (one row per group) that a job can write once and apply
+    to several frames with :func:`apply_group_cutoffs`.
+    """
+    return exact_quantiles(df, col, [upper], names=["__cut"], by=_by_list(by), method="linear")
+
+
+def apply_group_cutoffs(df: DataFrame, cuts: DataFrame, col: str, by: str | Sequence[str],
+                        inclusive: bool = True) -> DataFrame:
+    """Keep rows at or below (or, not ``inclusive``, below) their group's ``__cut``.
+
+    Groups are matched NULL-safely; rows with a NULL value or with no cut-off are dropped.
+    """
+    joined = _null_safe_join(df, cuts, _by_list(by))
+    x = F.col(col)
+    cond = (x <= F.col("__cut")) if inclusive else (x < F.col("__cut"))
+    return joined.where(F.coalesce(cond, F.lit(False))).select(*df.columns)
+
+
 def trim_by_group_quantile(df: DataFrame, col: str, by: str | Sequence[str], upper: float = 0.99,
                            inclusive: bool = True) -> DataFrame:
     """Keep rows at or below the interpolated ``upper`` quantile of their own group.
@@ -97,9 +118,4 @@ def trim_by_group_quantile(df: DataFrame, col: str, by: str | Sequence[str], upp
     Groups are matched NULL-safely; rows with a NULL value are dropped.  The
     per-group cut-off table has one row per group.
     """
-    keys = _by_list(by)
-    q = exact_quantiles(df, col, [upper], names=["__cut"], by=keys, method="linear")
-    joined = _null_safe_join(df, q, keys)
-    x = F.col(col)
-    cond = (x <= F.col("__cut")) if inclusive else (x < F.col("__cut"))
-    return joined.where(F.coalesce(cond, F.lit(False))).select(*df.columns)
+    return apply_group_cutoffs(df, group_quantile_cutoffs(df, col, by, upper), col, by, inclusive)

@@ -16,6 +16,12 @@ handful of ordinary shuffles:
 
 The result is, for every distinct value, the number of rows strictly below
 it in its group; quantiles and rank-sum statistics follow from that.
+
+When a cheap check (one pass of ``approx_count_distinct``) shows that no
+group holds more than ``SINGLE_TASK_LIMIT`` distinct values, the running
+totals come from one window per group instead: a group is then small
+enough for one task, and the bucketing stages would cost more than they
+save.  The answers are the same either way.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Distinct values per group up to which one task ranks the whole group.
+SINGLE_TASK_LIMIT = 250_000
 
 
 def _by_list(by: str | Sequence[str] | None) -> list[str]:
@@ -47,12 +55,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def fits_one_task(df: DataFrame, value: str, by: str | Sequence[str] | None = None,
+                  limit: int = SINGLE_TASK_LIMIT) -> bool:
+    """Whether every group of ``df`` holds at most about ``limit`` distinct non-NULL values.
+
+    One aggregation pass with a fixed-size sketch per group (relative error
+    about 5 %); a ``limit`` of 0 or less always answers False.
+    """
+    if limit <= 0:
+        return False
+    keys = _by_list(by)
+    v = F.col(value)
+    row = (
+        df.where(v.isNotNull() & ~F.isnan(v.cast("double")))
+        .groupBy(*keys).agg(F.approx_count_distinct(v).alias("__d"))
+        .agg(F.max("__d").alias("__m"))
+        .first()
+    )
+    return row is None or row["__m"] is None or row["__m"] <= limit
+
+
 def cumulative_counts(
     counts: DataFrame,
     value: str,
     weights: str | Sequence[str],
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_task: bool = False,
 ) -> DataFrame:
     """Add, per group, running totals of weight columns over ascending ``value``.
 
@@ -60,10 +89,19 @@ def cumulative_counts(
     example the output of ``groupBy(*by, value).count()``); NULL values are
     not allowed.  For each weight column ``w`` two columns are added:
     ``w_below`` (sum of ``w`` over strictly smaller values of the group) and
-    ``w_total`` (sum over the whole group).
+    ``w_total`` (sum over the whole group).  ``single_task`` ranks each group
+    with one window; pass it only when :func:`fits_one_task` holds.
     """
     keys = _by_list(by)
     weights = [weights] if isinstance(weights, str) else list(weights)
+    if single_task:
+        group_w = Window.partitionBy(*keys)
+        below_w = group_w.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            *counts.columns,
+            *[F.coalesce(F.sum(w).over(below_w), F.lit(0)).alias(f"{w}_below") for w in weights],
+            *[F.sum(w).over(group_w).alias(f"{w}_total") for w in weights],
+        )
     probs = [i / buckets for i in range(1, buckets)]
 
     if probs:
@@ -148,6 +186,7 @@ def exact_quantiles(
     method: str = "linear",
     buckets: int = DEFAULT_BUCKETS,
     count_name: str | None = None,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, computed without one-task buffers.
 
@@ -157,12 +196,14 @@ def exact_quantiles(
     (SQL ``percentile_disc``).  NULL and NaN values are skipped; a group
     with no values is absent.  Output: the group columns, one double column
     per probability (named by ``names``) and, if ``count_name`` is given,
-    the number of values.
+    the number of values.  Groups with at most ``single_task_limit``
+    distinct values are ranked in one task each (0 never does).
     """
     keys = _by_list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts_for_ranking(df, value, keys)
-    cum = cumulative_counts(counts, "__v", "cnt", keys, buckets)
+    cum = cumulative_counts(counts, "__v", "cnt", keys, buckets,
+                            single_task=fits_one_task(df, value, keys, single_task_limit))
 
     n = F.col("cnt_total")
     targets = _rank_targets(n, probs, method)
@@ -194,15 +235,18 @@ def rank_sum_inputs(
     y,
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Per group: n1, n2, the rank sum of sample x and the tie term sum(t^3 - t).
 
     Samples are the rows whose ``group`` equals ``x`` or ``y``; NULL values
     are dropped.  Tied values share their mean rank.  All sums are doubles,
-    since t^3 overflows a long for about two million ties.
+    since t^3 overflows a long for about two million ties.  Groups with at
+    most ``single_task_limit`` distinct values are ranked in one task each.
     """
     keys = _by_list(by)
     g = F.col(group)
+    single = fits_one_task(df.where(g.isin(x, y)), value, keys, single_task_limit)
     counts = (
         df.where(g.isin(x, y))
         .select(*keys, g.alias("__g"), F.col(value).alias("__v"))
@@ -214,7 +258,7 @@ def rank_sum_inputs(
         )
         .withColumn("cnt", F.col("cx") + F.col("cy"))
     )
-    cum = cumulative_counts(counts, "__v", "cnt", keys, buckets)
+    cum = cumulative_counts(counts, "__v", "cnt", keys, buckets, single_task=single)
     t = F.col("cnt").cast("double")
     midrank = F.col("cnt_below").cast("double") + (t + 1) / 2
     return cum.groupBy(*keys).agg(

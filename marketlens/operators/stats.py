@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import normal_sf
-from marketlens.operators.ranking import DEFAULT_BUCKETS, _by_list, cumulative_counts, rank_sum_inputs
+from marketlens.operators.ranking import (
+    DEFAULT_BUCKETS,
+    SINGLE_TASK_LIMIT,
+    _by_list,
+    cumulative_counts,
+    fits_one_task,
+    rank_sum_inputs,
+)
 
 
 def mann_whitney_u(
@@ -27,6 +34,7 @@ def mann_whitney_u(
     alpha: float = 0.05,
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Rank-sum (Mann-Whitney U) test of sample ``x`` against sample ``y``, normal approximation.
 
@@ -38,7 +46,7 @@ def mann_whitney_u(
     sample is empty or the variance is 0.
     """
     keys = _by_list(by)
-    r = rank_sum_inputs(df, value, group, x, y, keys, buckets)
+    r = rank_sum_inputs(df, value, group, x, y, keys, buckets, single_task_limit)
     n1, n2 = F.col("n1"), F.col("n2")
     n = n1 + n2
     u1 = F.col("rank_sum_x") - n1 * (n1 + 1) / 2
@@ -132,6 +140,7 @@ def two_sample_rank_test(
     alpha: float = 0.05,
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Sizes, means, interpolated medians and the one-sided rank-sum test (x greater) in one pass.
 
@@ -139,14 +148,16 @@ def two_sample_rank_test(
     and one distributed running count over it, so the input is read once.
     Output per group: ``n_x, n_y, mean_x, mean_y, median_x, median_y, u, z,
     p_value, reject`` (test columns NULL when a sample is empty or all
-    values tie).
+    values tie).  Groups with at most ``single_task_limit`` distinct values
+    are ranked in one task each.
     """
     keys = _by_list(by)
     g = F.col(group)
     v = F.col("__v")
+    both = df.where(g.isin(x, y)).select(*keys, g.alias("__g"), F.col(value).cast("double").alias("__v"))
+    single = fits_one_task(both, "__v", keys, single_task_limit)
     counts = (
-        df.where(g.isin(x, y))
-        .select(*keys, g.alias("__g"), F.col(value).cast("double").alias("__v"))
+        both
         .where(v.isNotNull() & ~F.isnan(v))
         .groupBy(*keys, "__v")
         .agg(
@@ -155,7 +166,7 @@ def two_sample_rank_test(
         )
         .withColumn("cnt", F.col("cx") + F.col("cy"))
     )
-    cum = cumulative_counts(counts, "__v", ["cx", "cy", "cnt"], keys, buckets)
+    cum = cumulative_counts(counts, "__v", ["cx", "cy", "cnt"], keys, buckets, single_task=single)
 
     def median_parts(c: str) -> list[Column]:
         pos = (F.col(f"{c}_total") - 1) / 2

@@ -27,7 +27,7 @@ from marketlens.functions.scalars import (
 )
 from marketlens.operators.aggregates import box_summary, compare_means, compare_mix
 from marketlens.operators.duplicates import distinct_values, keep_first
-from marketlens.operators.outliers import trim_by_group_quantile
+from marketlens.operators.outliers import apply_group_cutoffs, group_quantile_cutoffs
 from marketlens.operators.profiling import narrow_numeric_types, row_attrition, table_profile
 from marketlens.operators.relational import drop_incomplete_rows
 from marketlens.operators.stats import two_sample_rank_test
@@ -51,33 +51,57 @@ NUMERIC_COLUMNS = ("order_id", "event_id", "age_limit", "revenue", "tickets_coun
 MIX_DIMENSIONS = ("event_type_main", "device_type_canonical", "age_limit")
 
 
-def cleaning_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The order table after each cleaning step, in order: raw, complete, trimmed, deduplicated.
+def complete_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders with their event and the rate of their own day; rows with a NULL (but in ``days_since_prev``) go.
 
-    * complete: each order takes its event and the rate of its own day
-      (same day only), then rows with a NULL anywhere but
-      ``days_since_prev`` go, so orders with no event or no rate are dropped
-      whatever their currency;
-    * trimmed: per currency (rub, kzt; others dropped), revenue at or below
-      that currency's interpolated 99th percentile of the remaining rows;
-    * deduplicated: of rows equal in everything but ``order_id``, the lowest
-      ``order_id`` stays.
+    A left join followed by dropping rows with a NULL equals inner joins with
+    complete events and rates; written this way the NULL filters reach the
+    scans and the joins can be inner (broadcast or shuffle, as measured).
+    Orders with no event or no rate are dropped whatever their currency.
     """
     raw = orders.select(*ORDER_COLUMNS)
-    # A left join followed by dropping rows with a NULL equals inner joins with
-    # complete events and rates; written this way the NULL filters reach the
-    # scans and the joins can be inner (broadcast or shuffle, as measured).
     ev = drop_incomplete_rows(events.select("event_id", *EVENT_COLUMNS))
     day_rates = drop_incomplete_rows(rates.select("rate_date", "nominal", "curs", "cdx"))
     orders_complete = drop_incomplete_rows(raw, ignore=["days_since_prev"])
-    complete = orders_complete.join(ev, "event_id", "inner").join(
+    return orders_complete.join(ev, "event_id", "inner").join(
         F.broadcast(day_rates), F.col("created_dt_msk") == F.col("rate_date"), "inner")
+
+
+def revenue_cutoffs(complete: DataFrame) -> DataFrame:
+    """Per listed currency, the interpolated 99th percentile of revenue (``__cut``); one row per currency."""
+    listed = complete.where(F.col("currency_code").isin(*CURRENCIES))
+    return group_quantile_cutoffs(listed, "revenue", ["currency_code"], upper=0.99)
+
+
+def trim_revenue(complete: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Listed-currency orders with revenue at or below their currency's cut-off."""
     listed = complete.where(F.col("currency_code").isin(*CURRENCIES))
-    trimmed = trim_by_group_quantile(listed, "revenue", ["currency_code"], upper=0.99)
-    # Event and rate columns follow from event_id and the order date (both
-    # keys of their tables), so equal order columns mean equal rows.
+    return apply_group_cutoffs(listed, cuts, "revenue", ["currency_code"])
+
+
+def deduplicate_orders(trimmed: DataFrame) -> DataFrame:
+    """Of rows equal in everything but ``order_id``, keep the one with the lowest ``order_id``.
+
+    Event and rate columns follow from event_id and the order date (both
+    keys of their tables), so equal order columns mean equal rows.
+    """
     keys = [c for c in ORDER_COLUMNS if c != "order_id"]
-    dedup = keep_first(trimmed, keys, ["order_id"])
+    return keep_first(trimmed, keys, ["order_id"])
+
+
+def cleaning_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The order table after each cleaning step, in order: raw, complete, trimmed, deduplicated.
+
+    * complete: see :func:`complete_orders`;
+    * trimmed: per currency (rub, kzt; others dropped), revenue at or below
+      that currency's interpolated 99th percentile of the remaining rows;
+    * deduplicated: of rows equal in everything but ``order_id``, the lowest
+      ``order_id`` stays.
+    """
+    raw = orders.select(*ORDER_COLUMNS)
+    complete = complete_orders(orders, events, rates)
+    trimmed = trim_revenue(complete, revenue_cutoffs(complete))
+    dedup = deduplicate_orders(trimmed)
     return [("raw", raw), ("complete", complete), ("trimmed", trimmed), ("deduplicated", dedup)]
 
 
@@ -102,17 +126,25 @@ def clean_ticket_orders(orders: DataFrame, events: DataFrame, rates: DataFrame)
 def write_clean_ticket_orders(orders: DataFrame, events: DataFrame, rates: DataFrame, out: str) -> DataFrame:
     """Write the cleaned table to ``out/orders`` and the stage row counts to ``out/attrition``.
 
-    The cleaned table is written once; the counts of the earlier stages are
-    one extra aggregation job.  Overwriting makes a restarted job leave one
-    copy of each table.  Returns the cleaned table read back.
+    The joined orders (``out/complete``) and the per-currency revenue
+    cut-offs (``out/revenue_cuts``) are written first and read back, so the
+    joins and the exact percentile run once: the trim, the de-duplication
+    and the stage counts all start from the written tables, and a lost
+    executor costs a re-read, not a re-run of the joins.  Overwriting makes
+    a restarted job leave one copy of each table.  Returns the cleaned
+    table read back.
     """
-    stages = cleaning_stages(orders, events, rates)
-    clean = enrich_clean_orders(stages[-1][1])
-    clean.write.mode("overwrite").parquet(f"{out}/orders")
     spark = orders.sparkSession
+    raw = orders.select(*ORDER_COLUMNS)
+    complete_orders(orders, events, rates).write.mode("overwrite").parquet(f"{out}/complete")
+    complete = spark.read.parquet(f"{out}/complete")
+    revenue_cutoffs(complete).write.mode("overwrite").parquet(f"{out}/revenue_cuts")
+    cuts = spark.read.parquet(f"{out}/revenue_cuts")
+    trimmed = trim_revenue(complete, cuts)
+    enrich_clean_orders(deduplicate_orders(trimmed)).write.mode("overwrite").parquet(f"{out}/orders")
     written = spark.read.parquet(f"{out}/orders")
-    counted = stages[:-1] + [("deduplicated", written)]
-    row_attrition(counted).write.mode("overwrite").parquet(f"{out}/attrition")
+    stages = [("raw", raw), ("complete", complete), ("trimmed", trimmed), ("deduplicated", written)]
+    row_attrition(stages).write.mode("overwrite").parquet(f"{out}/attrition")
     return written
 
 

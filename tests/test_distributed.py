@@ -11,7 +11,7 @@ import pandas as pd
 
 from conftest import rows_of
 from marketlens.operators.duplicates import keep_first
-from marketlens.operators.ranking import exact_quantiles
+from marketlens.operators.ranking import SINGLE_TASK_LIMIT, exact_quantiles
 from marketlens.operators.stats import two_sample_rank_test
 from marketlens.operators.windows import days_since_previous
 
@@ -31,9 +31,10 @@ def test_exact_quantiles_match_numpy_with_hot_group(spark):
     rows = _skewed_values()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.99, 1.0]
-    for method in ("linear", "disc"):
+    # A limit of 0 takes the bucketed path; the default ranks each small group in one task.
+    for method, limit in [(m, lim) for m in ("linear", "disc") for lim in (0, SINGLE_TASK_LIMIT)]:
         got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by="g", method=method, count_name="n",
-                                                  buckets=5).collect()}
+                                                  buckets=5, single_task_limit=limit).collect()}
         for g in {r[0] for r in rows}:
             vals = np.sort([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
             assert got[g]["n"] == len(vals)
@@ -48,7 +49,7 @@ def test_exact_quantiles_match_numpy_with_hot_group(spark):
 def test_quantiles_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame(_skewed_values(seed=3), "g string, v double")
     a = rows_of(exact_quantiles(df, "v", [0.5, 0.99], by="g"))
-    b = rows_of(exact_quantiles(df.repartition(13), "v", [0.5, 0.99], by="g", buckets=2))
+    b = rows_of(exact_quantiles(df.repartition(13), "v", [0.5, 0.99], by="g", buckets=2, single_task_limit=0))
     assert a == b
 
 
@@ -56,7 +57,8 @@ def test_two_sample_rank_test_against_pandas(spark):
     rnd = random.Random(11)
     rows = [("m", float(rnd.randint(0, 12))) for _ in range(700)] + [("d", float(rnd.randint(0, 10))) for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, v double")
-    r = two_sample_rank_test(df, "v", "g", "m", "d", buckets=4).first()
+    r = two_sample_rank_test(df, "v", "g", "m", "d", buckets=4, single_task_limit=0).first()
+    assert r == two_sample_rank_test(df, "v", "g", "m", "d").first()
     x = np.array([v for g, v in rows if g == "m"])
     y = np.array([v for g, v in rows if g == "d"])
     ranks = pd.Series(np.concatenate([x, y])).rank().to_numpy()
