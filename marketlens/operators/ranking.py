@@ -32,8 +32,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
-# Distinct values per group up to which one task ranks the whole group.
+# Distinct values per group up to which one task ranks the whole group; the
+# session setting below overrides it (0 skips the check and always buckets).
 SINGLE_TASK_LIMIT = 250_000
+SINGLE_TASK_LIMIT_CONF = "marketlens.ranking.singleTaskLimit"
 
 
 def _by_list(by: str | Sequence[str] | None) -> list[str]:
@@ -56,12 +58,18 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def fits_one_task(df: DataFrame, value: str, by: str | Sequence[str] | None = None,
-                  limit: int = SINGLE_TASK_LIMIT) -> bool:
+                  limit: int | None = None) -> bool:
     """Whether every group of ``df`` holds at most about ``limit`` distinct non-NULL values.
 
     One aggregation pass with a fixed-size sketch per group (relative error
-    about 5 %); a ``limit`` of 0 or less always answers False.
+    about 5 %).  ``limit`` defaults to the session setting
+    ``marketlens.ranking.singleTaskLimit``, else ``SINGLE_TASK_LIMIT``; a
+    limit of 0 or less answers False without reading anything, which is the
+    setting to use where groups are known to be large, since the check
+    computes a lazy input once more.
     """
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(SINGLE_TASK_LIMIT_CONF, str(SINGLE_TASK_LIMIT)))
     if limit <= 0:
         return False
     keys = _by_list(by)
@@ -186,7 +194,7 @@ def exact_quantiles(
     method: str = "linear",
     buckets: int = DEFAULT_BUCKETS,
     count_name: str | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    single_task_limit: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, computed without one-task buffers.
 
@@ -197,7 +205,7 @@ def exact_quantiles(
     with no values is absent.  Output: the group columns, one double column
     per probability (named by ``names``) and, if ``count_name`` is given,
     the number of values.  Groups with at most ``single_task_limit``
-    distinct values are ranked in one task each (0 never does).
+    distinct values are ranked in one task each (see :func:`fits_one_task`).
     """
     keys = _by_list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -235,7 +243,7 @@ def rank_sum_inputs(
     y,
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    single_task_limit: int | None = None,
 ) -> DataFrame:
     """Per group: n1, n2, the rank sum of sample x and the tie term sum(t^3 - t).
 

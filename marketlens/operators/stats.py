@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.scalars import normal_sf
 from marketlens.operators.ranking import (
     DEFAULT_BUCKETS,
-    SINGLE_TASK_LIMIT,
     _by_list,
     cumulative_counts,
     fits_one_task,
@@ -34,7 +33,7 @@ def mann_whitney_u(
     alpha: float = 0.05,
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    single_task_limit: int | None = None,
 ) -> DataFrame:
     """Rank-sum (Mann-Whitney U) test of sample ``x`` against sample ``y``, normal approximation.
 
@@ -140,7 +139,7 @@ def two_sample_rank_test(
     alpha: float = 0.05,
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    single_task_limit: int | None = None,
 ) -> DataFrame:
     """Sizes, means, interpolated medians and the one-sided rank-sum test (x greater) in one pass.
 

@@ -11,7 +11,7 @@ import pandas as pd
 
 from conftest import rows_of
 from marketlens.operators.duplicates import keep_first
-from marketlens.operators.ranking import SINGLE_TASK_LIMIT, exact_quantiles
+from marketlens.operators.ranking import SINGLE_TASK_LIMIT, SINGLE_TASK_LIMIT_CONF, exact_quantiles, fits_one_task
 from marketlens.operators.stats import two_sample_rank_test
 from marketlens.operators.windows import days_since_previous
 
@@ -101,3 +101,15 @@ def test_keep_first_matches_lowest_order(spark):
     exp = sorted(pd.DataFrame(rows, columns=["id", "a", "b"]).sort_values("id")
                  .drop_duplicates(["a", "b"]).itertuples(index=False, name=None), key=lambda t: t[0])
     assert sorted(got, key=lambda t: t[0]) == [tuple(x) for x in exp]
+
+
+def test_single_task_check_follows_the_session_setting(spark):
+    df = spark.createDataFrame(_skewed_values(n=600, seed=9), "g string, v double")
+    assert fits_one_task(df, "v", "g") and not fits_one_task(df, "v", "g", limit=5)
+    small_path = rows_of(exact_quantiles(df, "v", [0.25, 0.5, 0.75], by="g"))
+    spark.conf.set(SINGLE_TASK_LIMIT_CONF, "0")
+    try:
+        assert not fits_one_task(df, "v", "g")
+        assert rows_of(exact_quantiles(df, "v", [0.25, 0.5, 0.75], by="g", buckets=3)) == small_path
+    finally:
+        spark.conf.unset(SINGLE_TASK_LIMIT_CONF)
