@@ -90,13 +90,15 @@ def trim_by_quantile(
     return df.crossJoin(F.broadcast(q)).where(F.coalesce(cond, F.lit(False))).select(*df.columns)
 
 
-def group_quantile_cutoffs(df: DataFrame, col: str, by: str | Sequence[str], upper: float = 0.99) -> DataFrame:
+def group_quantile_cutoffs(df: DataFrame, col: str, by: str | Sequence[str], upper: float = 0.99,
+                           domain: DataFrame | None = None) -> DataFrame:
     """One row per group: the exact interpolated ``upper`` quantile of ``col`` as ``__cut``.
 
     A small table (one row per group) that a job can write once and apply
-    to several frames with :func:`apply_group_cutoffs`.
+    to several frames with :func:`apply_group_cutoffs`.  ``domain`` is
+    passed to :func:`exact_quantiles`.
     """
-    return exact_quantiles(df, col, [upper], names=["__cut"], by=_by_list(by), method="linear")
+    return exact_quantiles(df, col, [upper], names=["__cut"], by=_by_list(by), method="linear", domain=domain)
 
 
 def apply_group_cutoffs(df: DataFrame, cuts: DataFrame, col: str, by: str | Sequence[str],

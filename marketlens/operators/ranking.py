@@ -195,6 +195,7 @@ def exact_quantiles(
     buckets: int = DEFAULT_BUCKETS,
     count_name: str | None = None,
     single_task_limit: int | None = None,
+    domain: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, computed without one-task buffers.
 
@@ -206,12 +207,17 @@ def exact_quantiles(
     per probability (named by ``names``) and, if ``count_name`` is given,
     the number of values.  Groups with at most ``single_task_limit``
     distinct values are ranked in one task each (see :func:`fits_one_task`).
+    ``domain``, if given, is a cheaper frame with the same ``value`` and
+    group columns whose groups hold at least the input's distinct values
+    (for example the scanned table the input is filtered or joined from);
+    the check reads it instead of computing the input once more.
     """
     keys = _by_list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts_for_ranking(df, value, keys)
     cum = cumulative_counts(counts, "__v", "cnt", keys, buckets,
-                            single_task=fits_one_task(df, value, keys, single_task_limit))
+                            single_task=fits_one_task(df if domain is None else domain, value, keys,
+                                                      single_task_limit))
 
     n = F.col("cnt_total")
     targets = _rank_targets(n, probs, method)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.scalars import normal_sf
 from marketlens.operators.ranking import (
     DEFAULT_BUCKETS,
+    SINGLE_TASK_LIMIT,
+    SINGLE_TASK_LIMIT_CONF,
     _by_list,
     cumulative_counts,
     fits_one_task,
@@ -140,6 +142,8 @@ def two_sample_rank_test(
     by: str | Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
     single_task_limit: int | None = None,
+    domain: DataFrame | None = None,
+    distinct_bound: int | None = None,
 ) -> DataFrame:
     """Sizes, means, interpolated medians and the one-sided rank-sum test (x greater) in one pass.
 
@@ -148,13 +152,23 @@ def two_sample_rank_test(
     Output per group: ``n_x, n_y, mean_x, mean_y, median_x, median_y, u, z,
     p_value, reject`` (test columns NULL when a sample is empty or all
     values tie).  Groups with at most ``single_task_limit`` distinct values
-    are ranked in one task each.
+    are ranked in one task each; ``domain``, if given, is a cheaper frame
+    with ``value`` (and the group columns) holding at least the values of
+    both samples, which the distinct-count check reads instead.
+    ``distinct_bound``, a proven upper bound on the number of distinct
+    values, replaces the check altogether.
     """
     keys = _by_list(by)
     g = F.col(group)
     v = F.col("__v")
     both = df.where(g.isin(x, y)).select(*keys, g.alias("__g"), F.col(value).cast("double").alias("__v"))
-    single = fits_one_task(both, "__v", keys, single_task_limit)
+    if distinct_bound is not None:
+        limit = single_task_limit if single_task_limit is not None else int(
+            df.sparkSession.conf.get(SINGLE_TASK_LIMIT_CONF, str(SINGLE_TASK_LIMIT)))
+        single = distinct_bound <= limit
+    else:
+        single = fits_one_task(both if domain is None else domain, "__v" if domain is None else value, keys,
+                               single_task_limit)
     counts = (
         both
         .where(v.isNotNull() & ~F.isnan(v))

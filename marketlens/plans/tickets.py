@@ -14,6 +14,8 @@ funnels the dominant currency or a repeated row into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,16 @@ def complete_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> D
         F.broadcast(day_rates), F.col("created_dt_msk") == F.col("rate_date"), "inner")
 
 
-def revenue_cutoffs(complete: DataFrame) -> DataFrame:
-    """Per listed currency, the interpolated 99th percentile of revenue (``__cut``); one row per currency."""
+def revenue_cutoffs(complete: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Per listed currency, the interpolated 99th percentile of revenue (``__cut``); one row per currency.
+
+    ``raw``, the orders ``complete`` was joined from, lets the size check
+    before ranking read two scanned columns instead of the joins: joining
+    and filtering only remove revenue values, never add them.
+    """
     listed = complete.where(F.col("currency_code").isin(*CURRENCIES))
-    return group_quantile_cutoffs(listed, "revenue", ["currency_code"], upper=0.99)
+    domain = None if raw is None else raw.select("currency_code", "revenue")
+    return group_quantile_cutoffs(listed, "revenue", ["currency_code"], upper=0.99, domain=domain)
 
 
 def trim_revenue(complete: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ def cleaning_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> l
     """
     raw = orders.select(*ORDER_COLUMNS)
     complete = complete_orders(orders, events, rates)
-    trimmed = trim_revenue(complete, revenue_cutoffs(complete))
+    trimmed = trim_revenue(complete, revenue_cutoffs(complete, raw))
     dedup = deduplicate_orders(trimmed)
     return [("raw", raw), ("complete", complete), ("trimmed", trimmed), ("deduplicated", dedup)]
 
@@ -236,9 +244,13 @@ def operator_market_share(clean: DataFrame) -> DataFrame:
     )
 
 
-def _device_test(samples: DataFrame, value: str) -> DataFrame:
+def _device_test(samples: DataFrame, value: str, domain: DataFrame | None = None) -> DataFrame:
     """Sizes, means, medians and the one-sided rank-sum test that mobile values exceed desktop ones."""
-    t = two_sample_rank_test(samples, value, "device_type_canonical", "mobile", "desktop")
+    t = two_sample_rank_test(samples, value, "device_type_canonical", "mobile", "desktop", domain=domain)
+    return _device_columns(t)
+
+
+def _device_columns(t: DataFrame) -> DataFrame:
     return t.select(
         F.col("n_x").alias("n_mobile"), F.col("n_y").alias("n_desktop"),
         F.col("mean_x").alias("mean_mobile"), F.col("mean_y").alias("mean_desktop"),
@@ -247,21 +259,32 @@ def _device_test(samples: DataFrame, value: str) -> DataFrame:
     )
 
 
-def device_order_frequency_test(clean: DataFrame) -> DataFrame:
+def device_order_frequency_test(clean: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Do mobile users place more autumn orders per user than desktop users?
 
-    Sample values are orders per (device, user); a user may be in both samples.
+    Sample values are orders per (device, user); a user may be in both
+    samples.  Given ``raw``, the orders ``clean`` came from, the number of
+    distinct sample values is bounded without reading the samples: m
+    distinct positive counts sum to at least m(m+1)/2, and all counts sum to
+    at most the raw row count N, so m <= sqrt(2N).
     """
     per_user = _autumn(clean).groupBy("device_type_canonical", "user_id").agg(
         F.count(F.lit(1)).cast("double").alias("orders")
     )
-    return _device_test(per_user, "orders")
+    bound = None if raw is None else math.isqrt(2 * raw.count())
+    t = two_sample_rank_test(per_user, "orders", "device_type_canonical", "mobile", "desktop", distinct_bound=bound)
+    return _device_columns(t)
+
 
+def device_order_gap_test(clean: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Are days between orders longer for mobile orders than desktop orders in autumn? One value per order.
 
-def device_order_gap_test(clean: DataFrame) -> DataFrame:
-    """Are days between orders longer for mobile orders than desktop orders in autumn? One value per order."""
+    ``raw``, the orders ``clean`` came from, lets the size check before
+    ranking read one scanned column instead of recomputing the cleaning.
+    """
     gaps = _autumn(clean).where(F.col("days_since_prev").isNotNull()).select("device_type_canonical", "days_since_prev")
-    return _device_test(gaps, "days_since_prev")
+    domain = None if raw is None else raw.select("days_since_prev")
+    return _device_test(gaps, "days_since_prev", domain)
 
 
 def ticket_revenue_box_summary(orders: DataFrame) -> DataFrame:
@@ -386,12 +409,12 @@ def run_operator_market_share(spark: SparkSession, root: str) -> DataFrame:
 
 def run_device_order_frequency_test(spark: SparkSession, root: str) -> DataFrame:
     """Mobile against desktop orders per user, from the tables under ``root``."""
-    return device_order_frequency_test(_clean(spark, root))
+    return device_order_frequency_test(_clean(spark, root), scan_table(spark, root, "ticket_orders"))
 
 
 def run_device_order_gap_test(spark: SparkSession, root: str) -> DataFrame:
     """Mobile against desktop days between orders, from the tables under ``root``."""
-    return device_order_gap_test(_clean(spark, root))
+    return device_order_gap_test(_clean(spark, root), scan_table(spark, root, "ticket_orders"))
 
 
 def run_ticket_revenue_box_summary(spark: SparkSession, root: str) -> DataFrame:

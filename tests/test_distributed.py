@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from conftest import rows_of
 from marketlens.operators.duplicates import keep_first
@@ -113,3 +114,17 @@ def test_single_task_check_follows_the_session_setting(spark):
         assert rows_of(exact_quantiles(df, "v", [0.25, 0.5, 0.75], by="g", buckets=3)) == small_path
     finally:
         spark.conf.unset(SINGLE_TASK_LIMIT_CONF)
+
+
+def test_domain_frame_only_steers_the_size_check(spark):
+    df = spark.createDataFrame(_skewed_values(n=600, seed=4), "g string, v double")
+    # A frame with many more distinct values per group than the input.
+    wide = spark.range(3000).select(F.lit("hot").alias("g"), F.col("id").cast("double").alias("v"))
+    assert not fits_one_task(wide, "v", "g", limit=1000) and fits_one_task(df, "v", "g", limit=1000)
+    a = rows_of(exact_quantiles(df, "v", [0.1, 0.5, 0.9], by="g", single_task_limit=1000))
+    b = rows_of(exact_quantiles(df, "v", [0.1, 0.5, 0.9], by="g", single_task_limit=1000, buckets=4, domain=wide))
+    assert a == b
+    samples = df.where(F.col("g").isin("hot", "a"))
+    r = two_sample_rank_test(samples, "v", "g", "hot", "a", single_task_limit=1000)
+    assert r.first() == two_sample_rank_test(samples, "v", "g", "hot", "a", single_task_limit=1000,
+                                             domain=wide).first()
