@@ -70,14 +70,17 @@ def trim_by_quantile(
     lower: float | None = None,
     upper: float | None = None,
     inclusive: bool = True,
+    domain: DataFrame | None = None,
 ) -> DataFrame:
     """Keep rows between interpolated quantiles of ``col`` (NULLs are dropped).
 
     With ``inclusive`` the bounds themselves are kept (``x <= p99``); without
-    it they are excluded (``p1 < x < p99``).
+    it they are excluded (``p1 < x < p99``).  ``domain`` is passed to
+    :func:`exact_quantiles`.
     """
     probs = [p for p in (lower, upper) if p is not None]
-    q = exact_quantiles(df, col, probs, names=[f"__b{i}" for i in range(len(probs))], method="linear")
+    q = exact_quantiles(df, col, probs, names=[f"__b{i}" for i in range(len(probs))], method="linear",
+                        domain=domain)
     x = F.col(col)
     cond = x.isNotNull()
     i = 0

@@ -83,6 +83,13 @@ def fits_one_task(df: DataFrame, value: str, by: str | Sequence[str] | None = No
     return row is None or row["__m"] is None or row["__m"] <= limit
 
 
+def _fits(df: DataFrame, domain: DataFrame | None, value: str, keys: list[str], limit: int | None) -> bool:
+    """:func:`fits_one_task` on ``domain`` if given (grouped only if it has the group columns), else on ``df``."""
+    if domain is None:
+        return fits_one_task(df, value, keys, limit)
+    return fits_one_task(domain, value, keys if all(k in domain.columns for k in keys) else [], limit)
+
+
 def cumulative_counts(
     counts: DataFrame,
     value: str,
@@ -207,17 +214,17 @@ def exact_quantiles(
     per probability (named by ``names``) and, if ``count_name`` is given,
     the number of values.  Groups with at most ``single_task_limit``
     distinct values are ranked in one task each (see :func:`fits_one_task`).
-    ``domain``, if given, is a cheaper frame with the same ``value`` and
-    group columns whose groups hold at least the input's distinct values
-    (for example the scanned table the input is filtered or joined from);
-    the check reads it instead of computing the input once more.
+    ``domain``, if given, is a cheaper frame with the same ``value`` column
+    whose groups hold at least the input's distinct values (for example the
+    scanned table the input is filtered or joined from); the check reads it
+    instead of computing the input once more.  A domain without the group
+    columns bounds every group by its whole distinct count.
     """
     keys = _by_list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts_for_ranking(df, value, keys)
     cum = cumulative_counts(counts, "__v", "cnt", keys, buckets,
-                            single_task=fits_one_task(df if domain is None else domain, value, keys,
-                                                      single_task_limit))
+                            single_task=_fits(df, domain, value, keys, single_task_limit))
 
     n = F.col("cnt_total")
     targets = _rank_targets(n, probs, method)

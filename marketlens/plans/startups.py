@@ -173,13 +173,17 @@ def category_price_leaders(companies: DataFrame, acquisitions: DataFrame, k: int
     """Top ``k`` categories by median deal price and by price deviation (millions), prices strictly inside p1..p99.
 
     The per-category statistics are computed once; both rankings run on
-    that table, which has one row per category.
+    that table, which has one row per category.  Deal prices come from the
+    acquisitions, so the size checks before ranking read the scanned price
+    column instead of the join.
     """
+    price = (F.col("price_amount") / MILLION).alias("price")
     deals = funded_companies(companies).join(
         acquisitions.select(F.col("acquired_company_id").alias("company_id"), "price_amount"), "company_id", "inner"
-    ).select("category_code", (F.col("price_amount") / MILLION).alias("price"))
-    trimmed = trim_by_quantile(deals, "price", 0.01, 0.99, inclusive=False)
-    med = exact_quantiles(trimmed, "price", [0.5], names=["median"], by=["category_code"])
+    ).select("category_code", price)
+    prices = acquisitions.select(price)
+    trimmed = trim_by_quantile(deals, "price", 0.01, 0.99, inclusive=False, domain=prices)
+    med = exact_quantiles(trimmed, "price", [0.5], names=["median"], by=["category_code"], domain=prices)
     g = trimmed.groupBy("category_code").agg(F.stddev_samp("price").alias("std"), F.count(F.lit(1)).alias("deals"))
     stats = g.join(med, "category_code", "left").where(
         (F.col("deals") > min_deals) & F.col("category_code").isNotNull())

@@ -128,3 +128,11 @@ def test_domain_frame_only_steers_the_size_check(spark):
     r = two_sample_rank_test(samples, "v", "g", "hot", "a", single_task_limit=1000)
     assert r.first() == two_sample_rank_test(samples, "v", "g", "hot", "a", single_task_limit=1000,
                                              domain=wide).first()
+
+
+def test_domain_without_group_columns_bounds_every_group(spark):
+    df = spark.createDataFrame(_skewed_values(n=600, seed=6), "g string, v double")
+    wide = spark.range(3000).select(F.col("id").cast("double").alias("v"))
+    a = rows_of(exact_quantiles(df, "v", [0.5, 0.99], by="g", single_task_limit=1000))
+    b = rows_of(exact_quantiles(df, "v", [0.5, 0.99], by="g", single_task_limit=1000, buckets=3, domain=wide))
+    assert a == b
