@@ -165,7 +165,8 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5)
     return stats
 
 
-def percentile_of_value(df: DataFrame, col: str, values: Mapping[str, float | Column], by: Sequence[str] = ()) -> DataFrame:
+def percentile_of_value(df: DataFrame, col: str, values: Mapping[str, float | Column],
+                        by: Sequence[str] = ()) -> DataFrame:
     """Percent of non-NULL values strictly below each given value (100 if none reaches it)."""
     x = F.col(col)
     return df.where(x.isNotNull()).groupBy(*by).agg(

@@ -147,7 +147,8 @@ def narrow_numeric_types(df: DataFrame, cols: Sequence[str] | None = None) -> Da
             .when(F.col(f"__lossy{i}") == 0, F.lit("float"))
             .otherwise(F.lit("double"))
         )
-        rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(src).alias("source_type"), narrow.alias("narrow_type")))
+        rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(src).alias("source_type"),
+                             narrow.alias("narrow_type")))
     return agg.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 

@@ -199,7 +199,8 @@ def check_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame)
     return j.select(*purchases.columns, reason.alias("reason"))
 
 
-def validate_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+def validate_purchases(purchases: DataFrame, players: DataFrame, items: DataFrame,
+                       out: str) -> tuple[DataFrame, DataFrame]:
     """Write checked purchases once, split into ``valid`` and ``quarantine`` tables under ``out``.
 
     Returns ``(valid, quarantine)`` read back from the written files; the

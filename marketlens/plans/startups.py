@@ -116,7 +116,8 @@ def education_gap_by_company_size(people: DataFrame, education: DataFrame) -> Da
         "band", cut("headcount", HEADCOUNT_EDGES, HEADCOUNT_BANDS))
     g = sized.groupBy("band").agg(
         F.count(F.lit(1)).alias("staff"), F.count_if(F.col("institution").isNull()).alias("no_education"))
-    bands = sized.sparkSession.createDataFrame([(b, i) for i, b in enumerate(HEADCOUNT_BANDS)], "band string, band_order int")
+    bands = sized.sparkSession.createDataFrame([(b, i) for i, b in enumerate(HEADCOUNT_BANDS)],
+                                               "band string, band_order int")
     out = bands.join(g, "band", "left")
     return out.select(
         "band", "band_order", F.coalesce("staff", F.lit(0)).cast("bigint").alias("staff"),
@@ -169,7 +170,8 @@ def token_price_funding_outliers(deals: DataFrame, cap: float = 5000.0) -> DataF
         "median", "q3", "max", "p99")
 
 
-def category_price_leaders(companies: DataFrame, acquisitions: DataFrame, k: int = 10, min_deals: int = 10) -> DataFrame:
+def category_price_leaders(companies: DataFrame, acquisitions: DataFrame, k: int = 10,
+                           min_deals: int = 10) -> DataFrame:
     """Top ``k`` categories by median deal price and by price deviation (millions), prices strictly inside p1..p99.
 
     The per-category statistics are computed once; both rankings run on

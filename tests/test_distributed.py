@@ -56,7 +56,8 @@ def test_quantiles_do_not_depend_on_partitioning(spark):
 
 def test_two_sample_rank_test_against_pandas(spark):
     rnd = random.Random(11)
-    rows = [("m", float(rnd.randint(0, 12))) for _ in range(700)] + [("d", float(rnd.randint(0, 10))) for _ in range(300)]
+    rows = [("m", float(rnd.randint(0, 12))) for _ in range(700)]
+    rows += [("d", float(rnd.randint(0, 10))) for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, v double")
     r = two_sample_rank_test(df, "v", "g", "m", "d", buckets=4, single_task_limit=0).first()
     assert r == two_sample_rank_test(df, "v", "g", "m", "d").first()

@@ -62,7 +62,8 @@ def test_semi_anti_and_scalars(spark):
 
 
 def test_nulls_casts_and_headers(spark):
-    df = spark.createDataFrame([("12.0", "t", None), ("x", None, 1.5), (None, "f", 2.0)], "a string, b string, c double")
+    df = spark.createDataFrame([("12.0", "t", None), ("x", None, 1.5), (None, "f", 2.0)],
+                               "a string, b string, c double")
     cast = cast_columns(df, {"a": "int", "b": "boolean"})
     assert rows_of(cast) == [(12, True, None), (None, False, 2.0), (None, None, 1.5)]
     assert rows_of(drop_incomplete_rows(df, ignore=["c"])) == [("12.0", "t", None)]
