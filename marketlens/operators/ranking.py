@@ -66,11 +66,12 @@ def fits_one_task(df: DataFrame, value: str, by: str | Sequence[str] | None = No
     ``marketlens.ranking.singleTaskLimit``, else ``SINGLE_TASK_LIMIT``; a
     limit of 0 or less answers False without reading anything, which is the
     setting to use where groups are known to be large, since the check
-    computes a lazy input once more.
+    computes a lazy input once more.  A streaming frame cannot be read
+    ahead, so it answers False too.
     """
     if limit is None:
         limit = int(df.sparkSession.conf.get(SINGLE_TASK_LIMIT_CONF, str(SINGLE_TASK_LIMIT)))
-    if limit <= 0:
+    if limit <= 0 or df.isStreaming:
         return False
     keys = _by_list(by)
     v = F.col(value)
