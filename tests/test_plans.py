@@ -40,3 +40,14 @@ def test_purchase_scans_read_only_used_columns(spark, data_root):
 def test_currency_filter_reaches_the_scan(spark, data_root):
     plan = _plan(tickets.run_daily_activity(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [In(currency_code, [kzt,rub])" in plan
+
+
+def test_bucketed_quantiles_scan_their_input_once(spark, data_root):
+    from marketlens.operators.ranking import exact_quantiles
+    from marketlens.sources.tables import scan_table
+
+    orders = scan_table(spark, os.path.join(data_root, "sf0.001"), "ticket_orders")
+    q = exact_quantiles(orders, "revenue", [0.5, 0.99], by="currency_code", single_task_limit=0)
+    q.collect()
+    final = _plan(q).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
