@@ -50,7 +50,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     agg = df.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls__{i}") for i, c in enumerate(cols)],
-    ).select("*", *[(F.col(f"nulls__{i}") / F.col("__rows")).alias(f"null_share__{i}") for i in range(len(cols))])
+    ).select("*", *[F.try_divide(F.col(f"nulls__{i}"), F.col("__rows")).alias(f"null_share__{i}") for i in range(len(cols))])
     return _unpivot_one_row(agg, cols, ["nulls", "null_share"])
 
 

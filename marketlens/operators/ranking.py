@@ -8,20 +8,18 @@ handful of ordinary shuffles:
 
 1. Count rows per distinct value (map-side combined, so a hot value costs
    one row, not a third of the table).
-2. Cut each group's distinct values into ordered buckets at split points
-   from one ``percentile_approx`` pass.  The split points only balance the
-   work; they never change the answer.
-3. Total each bucket, turn the totals into offsets with a window over the
-   (small) bucket table, and take a running sum inside each bucket.
+2. Cut each group's values into ordered slices by magnitude: values of one
+   sign within about 0.02 % of each other share a slice.  The slice follows
+   from the value alone, so nothing has to be sampled or looked up first.
+3. Total each slice, turn the totals into offsets with a window over the
+   slice totals, and take a running sum inside each slice.
+
+Between two powers of ten lie about 9,400 slices.  So a group's slice totals
+stay small at any number of rows, and its values spread over as many tasks as
+the cluster has, in proportion to how many distinct ones there are.
 
 The result is, for every distinct value, the number of rows strictly below
 it in its group; quantiles and rank-sum statistics follow from that.
-
-When a cheap check (one pass of ``approx_count_distinct``) shows that no
-group holds more than ``SINGLE_TASK_LIMIT`` distinct values, the running
-totals come from one window per group instead: a group is then small
-enough for one task, and the bucketing stages would cost more than they
-save.  The answers are the same either way.
 """
 
 from __future__ import annotations
@@ -31,11 +29,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-# Distinct values per group up to which one task ranks the whole group; the
-# session setting below overrides it (0 skips the check and always buckets).
-SINGLE_TASK_LIMIT = 250_000
-SINGLE_TASK_LIMIT_CONF = "marketlens.ranking.singleTaskLimit"
+# Slices for each factor of e in magnitude, and the offset that keeps every
+# magnitude of a double (e^-745 to e^710) on its own side of zero.
+SLICES_PER_E = 4096
+SLICE_OFFSET = 1000 * SLICES_PER_E
 
 
 def _by_list(by: str | Sequence[str] | None) -> list[str]:
@@ -57,38 +54,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def fits_one_task(df: DataFrame, value: str, by: str | Sequence[str] | None = None,
-                  limit: int | None = None) -> bool:
-    """Whether every group of ``df`` holds at most about ``limit`` distinct non-NULL values.
-
-    One aggregation pass with a fixed-size sketch per group (relative error
-    about 5 %).  ``limit`` defaults to the session setting
-    ``marketlens.ranking.singleTaskLimit``, else ``SINGLE_TASK_LIMIT``; a
-    limit of 0 or less answers False without reading anything, which is the
-    setting to use where groups are known to be large, since the check
-    computes a lazy input once more.  A streaming frame cannot be read
-    ahead, so it answers False too.
-    """
-    if limit is None:
-        limit = int(df.sparkSession.conf.get(SINGLE_TASK_LIMIT_CONF, str(SINGLE_TASK_LIMIT)))
-    if limit <= 0 or df.isStreaming:
-        return False
-    keys = _by_list(by)
-    v = F.col(value)
-    row = (
-        df.where(v.isNotNull() & ~F.isnan(v.cast("double")))
-        .groupBy(*keys).agg(F.approx_count_distinct(v).alias("__d"))
-        .agg(F.max("__d").alias("__m"))
-        .first()
-    )
-    return row is None or row["__m"] is None or row["__m"] <= limit
-
-
-def _fits(df: DataFrame, domain: DataFrame | None, value: str, keys: list[str], limit: int | None) -> bool:
-    """:func:`fits_one_task` on ``domain`` if given (grouped only if it has the group columns), else on ``df``."""
-    if domain is None:
-        return fits_one_task(df, value, keys, limit)
-    return fits_one_task(domain, value, keys if all(k in domain.columns for k in keys) else [], limit)
+def _slice_of(value: str) -> Column:
+    """A number that never falls as the value rises: the ordered slice of a value."""
+    v = F.col(value).cast("double")
+    magnitude = F.floor(F.least(F.ln(F.abs(v)), F.lit(900.0)) * SLICES_PER_E) + SLICE_OFFSET
+    return F.when(v > 0, magnitude).when(v < 0, -magnitude - 1).otherwise(F.lit(0)).cast("bigint")
 
 
 def cumulative_counts(
@@ -96,8 +66,6 @@ def cumulative_counts(
     value: str,
     weights: str | Sequence[str],
     by: str | Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    single_task: bool = False,
 ) -> DataFrame:
     """Add, per group, running totals of weight columns over ascending ``value``.
 
@@ -105,62 +73,27 @@ def cumulative_counts(
     example the output of ``groupBy(*by, value).count()``); NULL values are
     not allowed.  For each weight column ``w`` two columns are added:
     ``w_below`` (sum of ``w`` over strictly smaller values of the group) and
-    ``w_total`` (sum over the whole group).  ``single_task`` ranks each group
-    with one window; pass it only when :func:`fits_one_task` holds.
+    ``w_total`` (sum over the whole group).
     """
     keys = _by_list(by)
     weights = [weights] if isinstance(weights, str) else list(weights)
-    if single_task:
-        group_w = Window.partitionBy(*keys)
-        below_w = group_w.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            *counts.columns,
-            *[F.coalesce(F.sum(w).over(below_w), F.lit(0)).alias(f"{w}_below") for w in weights],
-            *[F.sum(w).over(group_w).alias(f"{w}_total") for w in weights],
-        )
-    probs = [i / buckets for i in range(1, buckets)]
-
-    if probs:
-        # The weight total keeps the optimizer from rewriting this into a
-        # DISTINCT aggregation of its own, which would scan and shuffle the
-        # input a second time; with it, the value-count exchange is reused.
-        # (Every group's weight total is positive, so the guard never fires.)
-        splits = counts.groupBy(*keys).agg(
-            F.when(F.sum(weights[0]) > 0, F.percentile_approx(F.col(value), probs, 10_000)).alias("__splits")
-        )
-        tagged = _null_safe_join(counts, splits, keys)
-        tagged = tagged.withColumn(
-            "__bucket", F.size(F.filter("__splits", lambda s: s < F.col(value)))
-        ).drop("__splits")
-    else:
-        tagged = counts.withColumn("__bucket", F.lit(0))
-
-    # Bucket totals: at most `buckets` rows per group.
-    totals = tagged.groupBy(*keys, "__bucket").agg(
-        *[F.sum(w).alias(f"__bt_{w}") for w in weights]
-    )
+    tagged = counts.withColumn("__slice", _slice_of(value))
+    totals = tagged.groupBy(*keys, "__slice").agg(*[F.sum(w).alias(f"__st_{w}") for w in weights])
     group_w = Window.partitionBy(*keys)
-    upto_w = group_w.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_w = group_w.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
-        "__bucket",
-        *[(F.sum(f"__bt_{w}").over(upto_w) - F.col(f"__bt_{w}")).alias(f"__off_{w}") for w in weights],
-        *[F.sum(f"__bt_{w}").over(group_w).alias(f"{w}_total") for w in weights],
-    )
-    with_off = _null_safe_join(tagged, offsets, keys + ["__bucket"])
-
-    inner_w = (
-        Window.partitionBy(*keys, "__bucket")
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        "__slice",
+        *[F.coalesce(F.sum(f"__st_{w}").over(before_w), F.lit(0)).alias(f"__off_{w}") for w in weights],
+        *[F.sum(f"__st_{w}").over(group_w).alias(f"{w}_total") for w in weights],
     )
-    out = with_off.select(
+    with_off = _null_safe_join(tagged, offsets, keys + ["__slice"])
+    inner_w = Window.partitionBy(*keys, "__slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return with_off.select(
         *counts.columns,
-        *[(F.col(f"__off_{w}") + F.coalesce(F.sum(w).over(inner_w), F.lit(0))).alias(f"{w}_below")
-          for w in weights],
+        *[(F.col(f"__off_{w}") + F.coalesce(F.sum(w).over(inner_w), F.lit(0))).alias(f"{w}_below") for w in weights],
         *[F.col(f"{w}_total") for w in weights],
     )
-    return out
 
 
 def value_counts_for_ranking(df: DataFrame, value: str, by: str | Sequence[str] | None = None) -> DataFrame:
@@ -200,10 +133,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     by: str | Sequence[str] | None = None,
     method: str = "linear",
-    buckets: int = DEFAULT_BUCKETS,
     count_name: str | None = None,
-    single_task_limit: int | None = None,
-    domain: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, computed without one-task buffers.
 
@@ -213,19 +143,12 @@ def exact_quantiles(
     (SQL ``percentile_disc``).  NULL and NaN values are skipped; a group
     with no values is absent.  Output: the group columns, one double column
     per probability (named by ``names``) and, if ``count_name`` is given,
-    the number of values.  Groups with at most ``single_task_limit``
-    distinct values are ranked in one task each (see :func:`fits_one_task`).
-    ``domain``, if given, is a cheaper frame with the same ``value`` column
-    whose groups hold at least the input's distinct values (for example the
-    scanned table the input is filtered or joined from); the check reads it
-    instead of computing the input once more.  A domain without the group
-    columns bounds every group by its whole distinct count.
+    the number of values.
     """
     keys = _by_list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts_for_ranking(df, value, keys)
-    cum = cumulative_counts(counts, "__v", "cnt", keys, buckets,
-                            single_task=_fits(df, domain, value, keys, single_task_limit))
+    cum = cumulative_counts(counts, "__v", "cnt", keys)
 
     n = F.col("cnt_total")
     targets = _rank_targets(n, probs, method)
@@ -256,19 +179,15 @@ def rank_sum_inputs(
     x,
     y,
     by: str | Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    single_task_limit: int | None = None,
 ) -> DataFrame:
     """Per group: n1, n2, the rank sum of sample x and the tie term sum(t^3 - t).
 
     Samples are the rows whose ``group`` equals ``x`` or ``y``; NULL values
     are dropped.  Tied values share their mean rank.  All sums are doubles,
-    since t^3 overflows a long for about two million ties.  Groups with at
-    most ``single_task_limit`` distinct values are ranked in one task each.
+    since t^3 overflows a long for about two million ties.
     """
     keys = _by_list(by)
     g = F.col(group)
-    single = fits_one_task(df.where(g.isin(x, y)), value, keys, single_task_limit)
     counts = (
         df.where(g.isin(x, y))
         .select(*keys, g.alias("__g"), F.col(value).alias("__v"))
@@ -280,7 +199,7 @@ def rank_sum_inputs(
         )
         .withColumn("cnt", F.col("cx") + F.col("cy"))
     )
-    cum = cumulative_counts(counts, "__v", "cnt", keys, buckets, single_task=single)
+    cum = cumulative_counts(counts, "__v", "cnt", keys)
     t = F.col("cnt").cast("double")
     midrank = F.col("cnt_below").cast("double") + (t + 1) / 2
     return cum.groupBy(*keys).agg(

@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import normal_sf
-from marketlens.operators.ranking import (
-    DEFAULT_BUCKETS,
-    SINGLE_TASK_LIMIT,
-    SINGLE_TASK_LIMIT_CONF,
-    _by_list,
-    cumulative_counts,
-    fits_one_task,
-    rank_sum_inputs,
-)
+from marketlens.operators.ranking import _by_list, cumulative_counts, rank_sum_inputs
+
+
+def _rank_sum_variance(n1: Column, n2: Column, tie_term: Column) -> Column:
+    """Variance of U with the tie correction; NULL for fewer than two values."""
+    n = n1 + n2
+    return n1 * n2 / 12 * ((n + 1) - F.try_divide(tie_term, n * (n - 1)))
 
 
 def mann_whitney_u(
@@ -34,8 +32,6 @@ def mann_whitney_u(
     alternative: str = "greater",
     alpha: float = 0.05,
     by: str | Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    single_task_limit: int | None = None,
 ) -> DataFrame:
     """Rank-sum (Mann-Whitney U) test of sample ``x`` against sample ``y``, normal approximation.
 
@@ -47,11 +43,10 @@ def mann_whitney_u(
     sample is empty or the variance is 0.
     """
     keys = _by_list(by)
-    r = rank_sum_inputs(df, value, group, x, y, keys, buckets, single_task_limit)
-    n1, n2 = F.col("n1"), F.col("n2")
-    n = n1 + n2
+    r = rank_sum_inputs(df, value, group, x, y, keys)
+    n1, n2 = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("n1", "n2"))
     u1 = F.col("rank_sum_x") - n1 * (n1 + 1) / 2
-    var = n1 * n2 / 12 * ((n + 1) - F.col("tie_term") / (n * (n - 1)))
+    var = _rank_sum_variance(n1, n2, F.col("tie_term"))
     valid = (n1 > 0) & (n2 > 0) & (var > 0)
     sigma = F.sqrt(F.when(valid, var))
     mu = n1 * n2 / 2
@@ -85,7 +80,7 @@ def two_proportion_z(x_a: Column, n_a: Column, x_b: Column, n_b: Column,
     0 or 1.
     """
     xa, na, xb, nb = (c.cast("double") for c in (x_a, n_a, x_b, n_b))
-    pooled = (xa + xb) / (na + nb)
+    pooled = F.try_divide(xa + xb, na + nb)
     ok = (na > 0) & (nb > 0) & (pooled > 0) & (pooled < 1)
     z = F.when(ok, (xb / nb - xa / na) / F.sqrt(pooled * (1 - pooled) * (1 / na + 1 / nb)))
     if alternative == "larger":
@@ -140,10 +135,6 @@ def two_sample_rank_test(
     y,
     alpha: float = 0.05,
     by: str | Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    single_task_limit: int | None = None,
-    domain: DataFrame | None = None,
-    distinct_bound: int | None = None,
 ) -> DataFrame:
     """Sizes, means, interpolated medians and the one-sided rank-sum test (x greater) in one pass.
 
@@ -151,24 +142,12 @@ def two_sample_rank_test(
     and one distributed running count over it, so the input is read once.
     Output per group: ``n_x, n_y, mean_x, mean_y, median_x, median_y, u, z,
     p_value, reject`` (test columns NULL when a sample is empty or all
-    values tie).  Groups with at most ``single_task_limit`` distinct values
-    are ranked in one task each; ``domain``, if given, is a cheaper frame
-    with ``value`` (and the group columns) holding at least the values of
-    both samples, which the distinct-count check reads instead.
-    ``distinct_bound``, a proven upper bound on the number of distinct
-    values, replaces the check altogether.
+    values tie).
     """
     keys = _by_list(by)
     g = F.col(group)
     v = F.col("__v")
     both = df.where(g.isin(x, y)).select(*keys, g.alias("__g"), F.col(value).cast("double").alias("__v"))
-    if distinct_bound is not None:
-        limit = single_task_limit if single_task_limit is not None else int(
-            df.sparkSession.conf.get(SINGLE_TASK_LIMIT_CONF, str(SINGLE_TASK_LIMIT)))
-        single = distinct_bound <= limit
-    else:
-        single = fits_one_task(both if domain is None else domain, "__v" if domain is None else value, keys,
-                               single_task_limit)
     counts = (
         both
         .where(v.isNotNull() & ~F.isnan(v))
@@ -179,7 +158,7 @@ def two_sample_rank_test(
         )
         .withColumn("cnt", F.col("cx") + F.col("cy"))
     )
-    cum = cumulative_counts(counts, "__v", ["cx", "cy", "cnt"], keys, buckets, single_task=single)
+    cum = cumulative_counts(counts, "__v", ["cx", "cy", "cnt"], keys)
 
     def median_parts(c: str) -> list[Column]:
         pos = (F.col(f"{c}_total") - 1) / 2
@@ -195,17 +174,16 @@ def two_sample_rank_test(
     agg = cum.groupBy(*keys).agg(
         F.sum("cx").cast("double").alias("n1"),
         F.sum("cy").cast("double").alias("n2"),
-        (F.sum(v * F.col("cx")) / F.sum("cx")).alias("mean_x"),
-        (F.sum(v * F.col("cy")) / F.sum("cy")).alias("mean_y"),
+        F.try_divide(F.sum(v * F.col("cx")), F.sum("cx")).alias("mean_x"),
+        F.try_divide(F.sum(v * F.col("cy")), F.sum("cy")).alias("mean_y"),
         F.sum(F.col("cx").cast("double") * midrank).alias("rank_sum_x"),
         F.sum(t * t * t - t).alias("tie_term"),
         *median_parts("cx"),
         *median_parts("cy"),
     )
-    n1, n2 = F.col("n1"), F.col("n2")
-    n = n1 + n2
+    n1, n2 = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("n1", "n2"))
     u1 = F.col("rank_sum_x") - n1 * (n1 + 1) / 2
-    var = n1 * n2 / 12 * ((n + 1) - F.col("tie_term") / (n * (n - 1)))
+    var = _rank_sum_variance(n1, n2, F.col("tie_term"))
     valid = (n1 > 0) & (n2 > 0) & (var > 0)
     z = (u1 - n1 * n2 / 2 - 0.5) / F.sqrt(F.when(valid, var))
 
@@ -217,8 +195,8 @@ def two_sample_rank_test(
 
     out = agg.select(
         *keys,
-        F.coalesce(n1, F.lit(0.0)).cast("bigint").alias("n_x"),
-        F.coalesce(n2, F.lit(0.0)).cast("bigint").alias("n_y"),
+        n1.cast("bigint").alias("n_x"),
+        n2.cast("bigint").alias("n_y"),
         "mean_x", "mean_y",
         median("cx", n1).alias("median_x"),
         median("cy", n2).alias("median_y"),

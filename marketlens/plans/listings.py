@@ -68,7 +68,7 @@ def listing_activity_segments(flats: DataFrame, adverts: DataFrame, localities:
     t = t.select(
         F.when(F.col("city") == capital, "capital").otherwise("other").alias("region"),
         label_ranges("days_exposition", MARKET_PERIODS, null_label="unknown", default="longer").alias("period"),
-        round_half_up(F.col("last_price") / F.col("total_area"), 2).alias("price_sqm"),
+        round_half_up(safe_ratio("last_price", "total_area"), 2).alias("price_sqm"),
         "floors_total", "rooms", "balcony", "total_area", "ceiling_height",
     )
     n = F.count(F.lit(1))
@@ -114,7 +114,7 @@ def listing_seasonality(flats: DataFrame, adverts: DataFrame, localities: DataFr
     t = t.select(
         F.month("first_day_exposition").alias("pub_month"),
         F.month(add_days("first_day_exposition", "days_exposition")).alias("rem_month"),
-        (F.col("last_price") / F.col("total_area")).alias("price_sqm"),
+        (safe_ratio("last_price", "total_area")).alias("price_sqm"),
         "total_area",
     )
     pubs = t.groupBy(F.col("pub_month").alias("month")).agg(
@@ -150,7 +150,7 @@ def listing_top_towns(flats: DataFrame, adverts: DataFrame, localities: DataFram
     agg = t.groupBy("city").agg(
         F.count(F.lit(1)).alias("listed"),
         F.count("days_exposition").alias("removed"),
-        F.avg(round_half_up(F.col("last_price") / F.col("total_area"), 2)).alias("mean_price_sqm"),
+        F.avg(round_half_up(safe_ratio("last_price", "total_area"), 2)).alias("mean_price_sqm"),
         F.avg("floors_total").alias("mean_floors"),
         F.avg("rooms").alias("mean_rooms"),
         F.avg("total_area").alias("mean_area"),

@@ -18,7 +18,9 @@ from marketlens.operators.duplicates import keep_first, key_overlap
 from marketlens.operators.outliers import trim_by_quantile
 from marketlens.operators.ranking import exact_quantiles
 from marketlens.operators.relational import cast_columns, normalize_column_names, split_entities, union_all
+from marketlens.session import scratch_path
 from marketlens.sources.csv import read_csv
+from marketlens.sources.tables import scan_table
 
 COMPANY_COLUMNS = (
     "company_id", "name", "category_code", "status", "founded_at", "closed_at", "domain", "network_username",
@@ -78,11 +80,11 @@ def strip_degree_ids(degrees: DataFrame) -> DataFrame:
     return degrees.withColumn("person_id", strip_token("object_id", "p:").try_cast("bigint"))
 
 
-def funding_by_year(company_rounds: DataFrame, min_rounds: int = 50) -> DataFrame:
-    """Per funding year: interpolated median amount raised and rows with a round count; years above ``min_rounds``."""
-    rows = company_rounds.where(F.col("funded_at").isNotNull()).withColumn("funded_year", F.year("funded_at"))
-    counts = rows.groupBy("funded_year").agg(F.count("funding_rounds").alias("rounds"))
-    med = exact_quantiles(rows, "raised_amount", [0.5], names=["median_raised_amount"], by=["funded_year"])
+def funding_by_year(rounds: DataFrame, min_rounds: int = 50) -> DataFrame:
+    """Per funding year: interpolated median amount raised and number of rounds; years above ``min_rounds``."""
+    dated = rounds.where(F.col("funded_at").isNotNull()).withColumn("funded_year", F.year("funded_at"))
+    counts = dated.groupBy("funded_year").agg(F.count(F.lit(1)).alias("rounds"))
+    med = exact_quantiles(dated, "raised_amount", [0.5], names=["median_raised_amount"], by=["funded_year"])
     return counts.join(med, "funded_year", "left").where(F.col("rounds") > min_rounds).select(
         F.col("funded_year").cast("int"), "median_raised_amount", "rounds")
 
@@ -175,17 +177,14 @@ def category_price_leaders(companies: DataFrame, acquisitions: DataFrame, k: int
     """Top ``k`` categories by median deal price and by price deviation (millions), prices strictly inside p1..p99.
 
     The per-category statistics are computed once; both rankings run on
-    that table, which has one row per category.  Deal prices come from the
-    acquisitions, so the size checks before ranking read the scanned price
-    column instead of the join.
+    that table, which has one row per category.
     """
     price = (F.col("price_amount") / MILLION).alias("price")
     deals = funded_companies(companies).join(
         acquisitions.select(F.col("acquired_company_id").alias("company_id"), "price_amount"), "company_id", "inner"
     ).select("category_code", price)
-    prices = acquisitions.select(price)
-    trimmed = trim_by_quantile(deals, "price", 0.01, 0.99, inclusive=False, domain=prices)
-    med = exact_quantiles(trimmed, "price", [0.5], names=["median"], by=["category_code"], domain=prices)
+    trimmed = trim_by_quantile(deals, "price", 0.01, 0.99, inclusive=False)
+    med = exact_quantiles(trimmed, "price", [0.5], names=["median"], by=["category_code"])
     g = trimmed.groupBy("category_code").agg(F.stddev_samp("price").alias("std"), F.count(F.lit(1)).alias("deals"))
     stats = g.join(med, "category_code", "left").where(
         (F.col("deals") > min_deals) & F.col("category_code").isNotNull())
@@ -215,3 +214,66 @@ def username_overlap(companies: DataFrame, people: DataFrame, funds: DataFrame)
         "people": people.select("network_username"),
         "funds": funds.select("network_username"),
     })
+
+
+def scan_company_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """The wide export under ``root``: one row per funding round, or one for a company without rounds."""
+    return scan_table(spark, root, "company_rounds").withColumnRenamed("company_id_table_2", "round_company_id")
+
+
+def write_company_tables(wide: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Split the wide export and write the tables ``companies`` and ``rounds`` below ``out``; returns them as written."""
+    written = {}
+    for name, table in split_company_rounds(wide).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        written[name] = wide.sparkSession.read.parquet(f"{out}/{name}")
+    return written
+
+
+def _entity(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return split_company_rounds(scan_company_rounds(spark, root))[name]
+
+
+def run_company_rounds_split(spark: SparkSession, root: str) -> DataFrame:
+    """Write the company and funding-round tables to the shared folder and count their rows and keys."""
+    return entity_summary(write_company_tables(scan_company_rounds(spark, root), scratch_path(spark, "startups")))
+
+
+def run_funding_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Median amount raised and number of rounds per funding year."""
+    return funding_by_year(_entity(spark, root, "rounds"))
+
+
+def run_company_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number of companies at each headcount."""
+    return company_size_distribution(scan_table(spark, root, "people"))
+
+
+def run_education_gap_by_company_size(spark: SparkSession, root: str) -> DataFrame:
+    """Share of staff without an education record or institution per headcount band."""
+    return education_gap_by_company_size(scan_table(spark, root, "people"), scan_table(spark, root, "education"))
+
+
+def run_funded_company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of total funding of funded companies."""
+    return funded_company_profile(_entity(spark, root, "companies"))
+
+
+def run_token_price_acquisitions(spark: SparkSession, root: str) -> DataFrame:
+    """Deals at a price of 0 or 1 for companies with funding."""
+    return token_price_acquisitions(_entity(spark, root, "companies"), scan_table(spark, root, "acquisitions"))
+
+
+def run_token_price_funding_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Fences and statistics of the funding behind token-price deals."""
+    return token_price_funding_outliers(run_token_price_acquisitions(spark, root))
+
+
+def run_category_price_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Top categories by median and by deviation of the deal price."""
+    return category_price_leaders(_entity(spark, root, "companies"), scan_table(spark, root, "acquisitions"))
+
+
+def run_rounds_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Mean number of funding rounds per company status."""
+    return rounds_by_status(_entity(spark, root, "companies"))

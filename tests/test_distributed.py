@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from marketlens.operators.duplicates import keep_first
-from marketlens.operators.ranking import SINGLE_TASK_LIMIT, SINGLE_TASK_LIMIT_CONF, exact_quantiles, fits_one_task
-from marketlens.operators.stats import two_sample_rank_test
+from marketlens.operators.ranking import cumulative_counts, exact_quantiles
+from marketlens.operators.profiling import null_profile
+from marketlens.operators.stats import mann_whitney_u, two_proportion_z, two_sample_rank_test
 from marketlens.operators.windows import days_since_previous
 
 
@@ -32,10 +33,8 @@ def test_exact_quantiles_match_numpy_with_hot_group(spark):
     rows = _skewed_values()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.99, 1.0]
-    # A limit of 0 takes the bucketed path; the default ranks each small group in one task.
-    for method, limit in [(m, lim) for m in ("linear", "disc") for lim in (0, SINGLE_TASK_LIMIT)]:
-        got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by="g", method=method, count_name="n",
-                                                  buckets=5, single_task_limit=limit).collect()}
+    for method in ("linear", "disc"):
+        got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by="g", method=method, count_name="n").collect()}
         for g in {r[0] for r in rows}:
             vals = np.sort([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
             assert got[g]["n"] == len(vals)
@@ -50,7 +49,7 @@ def test_exact_quantiles_match_numpy_with_hot_group(spark):
 def test_quantiles_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame(_skewed_values(seed=3), "g string, v double")
     a = rows_of(exact_quantiles(df, "v", [0.5, 0.99], by="g"))
-    b = rows_of(exact_quantiles(df.repartition(13), "v", [0.5, 0.99], by="g", buckets=2, single_task_limit=0))
+    b = rows_of(exact_quantiles(df.repartition(13), "v", [0.5, 0.99], by="g"))
     assert a == b
 
 
@@ -59,8 +58,7 @@ def test_two_sample_rank_test_against_pandas(spark):
     rows = [("m", float(rnd.randint(0, 12))) for _ in range(700)]
     rows += [("d", float(rnd.randint(0, 10))) for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, v double")
-    r = two_sample_rank_test(df, "v", "g", "m", "d", buckets=4, single_task_limit=0).first()
-    assert r == two_sample_rank_test(df, "v", "g", "m", "d").first()
+    r = two_sample_rank_test(df, "v", "g", "m", "d").first()
     x = np.array([v for g, v in rows if g == "m"])
     y = np.array([v for g, v in rows if g == "d"])
     ranks = pd.Series(np.concatenate([x, y])).rank().to_numpy()
@@ -105,35 +103,37 @@ def test_keep_first_matches_lowest_order(spark):
     assert sorted(got, key=lambda t: t[0]) == [tuple(x) for x in exp]
 
 
-def test_single_task_check_follows_the_session_setting(spark):
-    df = spark.createDataFrame(_skewed_values(n=600, seed=9), "g string, v double")
-    assert fits_one_task(df, "v", "g") and not fits_one_task(df, "v", "g", limit=5)
-    small_path = rows_of(exact_quantiles(df, "v", [0.25, 0.5, 0.75], by="g"))
-    spark.conf.set(SINGLE_TASK_LIMIT_CONF, "0")
+def test_running_counts_over_extreme_values_and_many_groups(spark):
+    values = [float("-inf"), -1e308, -3.0, -1e-320, 0.0, 5e-324, 0.1, 0.1000001, 1.0, 2.0, 1e308, float("inf")]
+    rows = [(g, v, 1 + i % 3) for g in range(300) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g int, v double, w long").repartition(7)
+    below = {(r["g"], r["v"]): (r["w_below"], r["w_total"]) for r in cumulative_counts(df, "v", "w", "g").collect()}
+    assert all(below[g, v] == (sum(1 + k % 3 for k in range(i)), 24) for g in range(300) for i, v in enumerate(values))
+
+
+def test_a_hot_group_is_ranked_by_many_tasks(spark):
+    counts = spark.range(20_000).select((F.col("id") + 1).cast("double").alias("v"), F.lit(1).alias("w"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        assert not fits_one_task(df, "v", "g")
-        assert rows_of(exact_quantiles(df, "v", [0.25, 0.5, 0.75], by="g", buckets=3)) == small_path
+        ranked = cumulative_counts(counts, "v", "w").withColumn("task", F.spark_partition_id())
+        assert ranked.where(F.col("w_below") != F.col("v") - 1).count() == 0
+        per_task = [r["count"] for r in ranked.groupBy("task").count().collect()]
     finally:
-        spark.conf.unset(SINGLE_TASK_LIMIT_CONF)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(per_task) == 8 and max(per_task) < 2 * 20_000 / 8
 
 
-def test_domain_frame_only_steers_the_size_check(spark):
-    df = spark.createDataFrame(_skewed_values(n=600, seed=4), "g string, v double")
-    # A frame with many more distinct values per group than the input.
-    wide = spark.range(3000).select(F.lit("hot").alias("g"), F.col("id").cast("double").alias("v"))
-    assert not fits_one_task(wide, "v", "g", limit=1000) and fits_one_task(df, "v", "g", limit=1000)
-    a = rows_of(exact_quantiles(df, "v", [0.1, 0.5, 0.9], by="g", single_task_limit=1000))
-    b = rows_of(exact_quantiles(df, "v", [0.1, 0.5, 0.9], by="g", single_task_limit=1000, buckets=4, domain=wide))
-    assert a == b
-    samples = df.where(F.col("g").isin("hot", "a"))
-    r = two_sample_rank_test(samples, "v", "g", "hot", "a", single_task_limit=1000)
-    assert r.first() == two_sample_rank_test(samples, "v", "g", "hot", "a", single_task_limit=1000,
-                                             domain=wide).first()
+def test_rank_tests_without_enough_values_give_nulls(spark):
+    for rows in ([], [("m", None)], [("m", 1.0)], [("d", 1.0)], [("m", 2.0), ("m", 3.0)]):
+        df = spark.createDataFrame(rows, "g string, v double")
+        n = sum(v is not None for g, v in rows if g == "m"), sum(v is not None for g, v in rows if g == "d")
+        both, test = two_sample_rank_test(df, "v", "g", "m", "d").first(), mann_whitney_u(df, "v", "g", "m", "d").first()
+        assert (both["n_x"], both["n_y"]) == (test["n1"], test["n2"]) == n
+        assert both["u"] is both["p_value"] is test["u"] is test["z"] is test["reject"] is None
 
 
-def test_domain_without_group_columns_bounds_every_group(spark):
-    df = spark.createDataFrame(_skewed_values(n=600, seed=6), "g string, v double")
-    wide = spark.range(3000).select(F.col("id").cast("double").alias("v"))
-    a = rows_of(exact_quantiles(df, "v", [0.5, 0.99], by="g", single_task_limit=1000))
-    b = rows_of(exact_quantiles(df, "v", [0.5, 0.99], by="g", single_task_limit=1000, buckets=3, domain=wide))
-    assert a == b
+def test_proportion_test_and_null_profile_without_rows(spark):
+    z, p = two_proportion_z(F.lit(0), F.lit(0), F.lit(0), F.lit(0))
+    assert tuple(spark.range(1).select(z, p).first()) == (None, None)
+    profile = null_profile(spark.createDataFrame([], "a int")).first()
+    assert profile["nulls"] == 0 and profile["null_share"] is None

@@ -39,7 +39,7 @@ def test_rank_sum_known_answer(spark):
     y = [0, 1, 1, 2, 3, 3, 4, 5, 6, 6]
     df = spark.createDataFrame([("x", float(v)) for v in x] + [("y", float(v)) for v in y] + [("x", None)],
                                "g string, v double")
-    r = mann_whitney_u(df, "v", "g", "x", "y", "greater", buckets=3, single_task_limit=0).first()
+    r = mann_whitney_u(df, "v", "g", "x", "y", "greater").first()
     assert r == mann_whitney_u(df, "v", "g", "x", "y", "greater").first()
     assert (r["n1"], r["n2"], r["u"]) == (9, 10, 59.0)
     assert round(r["z"], 6) == 1.110582

@@ -47,7 +47,7 @@ def test_bucketed_quantiles_scan_their_input_once(spark, data_root):
     from marketlens.sources.tables import scan_table
 
     orders = scan_table(spark, os.path.join(data_root, "sf0.001"), "ticket_orders")
-    q = exact_quantiles(orders, "revenue", [0.5, 0.99], by="currency_code", single_task_limit=0)
+    q = exact_quantiles(orders, "revenue", [0.5, 0.99], by="currency_code")
     q.collect()
     final = _plan(q).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final

@@ -22,8 +22,8 @@ samples = st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), values), min_size
 @given(rows=samples)
 def test_rank_sum_statistics_are_complementary(spark, rows):
     df = spark.createDataFrame(rows, "g string, v double")
-    a = mann_whitney_u(df, "v", "g", "x", "y", buckets=3, single_task_limit=0).first()
-    b = mann_whitney_u(df, "v", "g", "y", "x", buckets=3, single_task_limit=0).first()
+    a = mann_whitney_u(df, "v", "g", "x", "y").first()
+    b = mann_whitney_u(df, "v", "g", "y", "x").first()
     if a["u"] is not None:
         assert math.isclose(a["u"] + b["u"], a["n1"] * a["n2"], abs_tol=1e-9)
     else:
@@ -64,6 +64,5 @@ def test_keep_first_is_idempotent(spark, rows):
 def test_quantiles_ignore_partitioning(spark, rows, parts):
     df = spark.createDataFrame(rows, "g string, v double")
     a = rows_of(exact_quantiles(df, "v", [0.1, 0.5, 0.99], by="g", method="disc"))
-    b = rows_of(exact_quantiles(df.repartition(parts), "v", [0.1, 0.5, 0.99], by="g", method="disc",
-                                buckets=2, single_task_limit=0))
+    b = rows_of(exact_quantiles(df.repartition(parts), "v", [0.1, 0.5, 0.99], by="g", method="disc"))
     assert a == b
