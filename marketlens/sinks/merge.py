@@ -1,159 +1,145 @@
-"""Keyed merge of batches into a Parquet table, safe to replay and to restart.
-
-The target is a Parquet folder partitioned by a column ``part``.  A key keeps
-the partition it was first inserted into, so replacing a row always rewrites
-the partition that holds the old row, and only the partitions that a batch
-touches are rewritten (with Spark's dynamic partition overwrite).  A fresh
-daily batch therefore costs about its own size plus one scan of the target's
-key column, not a rewrite of the table.
-
-Each batch goes through two idempotent steps, tracked under a work folder:
-
-1. *stage*: the complete new content of every partition the batch touches is
-   written to ``work/staging/<batch>`` (from the target as it was);
-2. *publish*: those partitions of the target are overwritten from the staging
-   copy, then the batch id is appended to ``work/log``.
-
-A stop at any point is recovered by running the batch again: a logged batch is
-skipped, a finished staging copy is published as is, and an unfinished one is
-rebuilt.  Replaying a batch under another id changes nothing, because a
-merge of rows already present replaces them with themselves.
+"""Keyed merge of batches into a Parquet table, safe to replay and to stop at any point.
+
+A key keeps the partition it was first inserted into, so replacing a row
+rewrites the partition that holds the old row, and only partitions that a
+batch touches are rewritten.  The table has two folders:
+
+* ``data/version=<id>/part=<value>``: the full content of the partitions that
+  one step has rewritten, in a new folder each time;
+* ``log``: one small file per step, with its number, its version, the batches
+  it merged and the partitions it replaced.
+
+A reader takes every partition from its latest logged version.  A step is
+published by its log file alone.  If it stops before that, readers still see
+the table as it was, its data folder is never read, and running the batch
+again starts from that table; if it stops after, the batch is skipped.
+Earlier versions are not removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-PART = "part"
+PART, VERSION = "part", "version"
+_LOG = "step bigint, version string, batches array<string>, parts array<string>"
 
 
-def _with_part(schema: StructType) -> StructType:
-    """The table schema: the batch columns plus the text partition column (never type-inferred)."""
-    return StructType([f for f in schema.fields if f.name != PART] + [StructField(PART, StringType(), True)])
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def _log(spark: SparkSession, target: str) -> DataFrame:
+    """The table's log; empty if nothing was merged yet."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return spark.read.schema(_LOG).parquet(f"{target}/log")
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], _LOG)
 
 
-def staged_batches(spark: SparkSession, work: str) -> set[str]:
-    """Ids of batches whose staging copy finished (its ``_SUCCESS`` marker exists); one listing job."""
-    try:
-        markers = (spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
-                   .option("recursiveFileLookup", "true").load(f"{work}/staging").select("path").collect())
-    except AnalysisException:
-        return set()
-    return {r["path"].rstrip("/").split("/")[-2] for r in markers}
+def _current(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+    """The table's rows with their partition: of each partition, the latest logged version."""
+    live = _log(spark, target).select("step", VERSION, F.explode("parts").alias(PART)).groupBy(PART).agg(
+        F.max_by(VERSION, "step").alias(VERSION))
+    if schema is None:
+        schema = StructType([f for f in spark.read.parquet(f"{target}/data").schema.fields if f.name not in (PART, VERSION)])
+    full = StructType([*schema.fields, StructField(VERSION, StringType()), StructField(PART, StringType())])
+    return spark.read.schema(full).parquet(f"{target}/data").join(live, [VERSION, PART], "left_semi").drop(VERSION)
+
 
+def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    """Equal keys, with NULL equal to NULL; ``right`` has its key columns prefixed."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"__{k}"]) for k in key])
 
-def committed_batches(spark: SparkSession, work: str) -> set[str]:
-    """Ids of the batches already merged (read from the work folder's log)."""
-    log = _read_or_none(spark, f"{work}/log")
-    if log is None:
-        return set()
-    return {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
 
+def _keys(df: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    return df.select(*[F.col(k).alias(f"__{k}") for k in key], *more)
 
-def stage_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str, key: Sequence[str],
-                first_part: str | Column, work: str) -> str:
-    """Write the new content of every partition the batch touches; returns the staging folder.
+
+def stage_batch(spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str], first_part: str | Column,
+                part_follows_key: bool = False) -> str:
+    """Write the new content of every partition the batch touches as a new version; returns the version.
 
     ``first_part`` (a column name or expression over the batch) gives the
     partition of a key seen for the first time; choose it so that a
     partition holds many keys (a day, a month).  The batch must hold one row
-    per key.
+    per key.  With ``part_follows_key`` a key always has the same partition,
+    and the table's keys need not be searched for it.
     """
-    key = list(key)
-    staging = f"{work}/staging/{batch_id}"
-    current = _read_or_none(spark, target, _with_part(batch.schema))
-    cols = list(batch.columns)
-    new_part = (F.col(first_part) if isinstance(first_part, str) else first_part).cast("string")
-    if current is None:
-        content = batch.withColumn(PART, new_part)
+    value = (F.col(first_part) if isinstance(first_part, str) else first_part).cast("string")
+    # A label that is never NULL, so that rows without a partition value have a partition too.
+    placed = batch.withColumn(PART, F.coalesce(F.concat(F.lit("="), value), F.lit("-")))
+    if not _log(spark, target).isEmpty():
+        current = _current(spark, target, batch.schema)
+        if not part_follows_key:
+            known = _keys(current, key, F.col(PART).alias("__part"))
+            placed = placed.join(known, _same_key(placed, known, key), "left").withColumn(
+                PART, F.coalesce("__part", PART)).select(*batch.columns, PART)
+        changed = _keys(batch, key)
+        touched = current.join(placed.select(PART).distinct(), PART, "left_semi")
+        content = touched.join(changed, _same_key(touched, changed, key), "left_anti").select(*batch.columns, PART).unionByName(placed)
     else:
-        existing = current.select(*key, F.col(PART).alias("__old_part"))
-        placed = batch.join(existing, key, "left").withColumn(
-            PART, F.coalesce(F.col("__old_part"), new_part)).drop("__old_part")
-        # Joining on the partition column lets dynamic partition pruning read
-        # only the partitions the batch touches.
-        touched = placed.select(PART).distinct()
-        kept = current.join(touched, PART, "left_semi").join(batch.select(*key), key, "left_anti")
-        content = kept.select(*cols, PART).unionByName(placed.select(*cols, PART))
-    # One task per partition value: each partition is written as one file set.
-    content.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(staging)
-    return staging
-
-
-def publish_batch(spark: SparkSession, target: str, staging: str, batch_id: str | Sequence[str], work: str,
-                  schema: StructType) -> None:
-    """Overwrite the touched partitions of the target from a finished staging copy, then log the batch(es)."""
-    staged = spark.read.schema(_with_part(schema)).parquet(staging).repartition(PART)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(target))
-    ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-    # One append logs every id of the step at once.
-    spark.createDataFrame([(i,) for i in ids], "batch_id string").coalesce(1).write.mode("append").parquet(
-        f"{work}/log")
+        content = placed
+    version = uuid.uuid4().hex
+    # Adaptive execution gives a large partition several tasks and packs small ones together.
+    content.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{target}/data/{VERSION}={version}")
+    return version
+
+
+def publish_batch(spark: SparkSession, target: str, version: str, batch_ids: Sequence[str]) -> None:
+    """Make a staged version the current one of its partitions, by one log file."""
+    try:
+        staged = spark.read.schema(f"{PART} string").parquet(f"{target}/data/{VERSION}={version}")
+        parts = [r[PART] for r in staged.select(PART).distinct().collect()]
+    except AnalysisException:  # an empty batch has written no partition
+        parts = []
+    last = _log(spark, target).agg(F.max("step")).first()[0]
+    entry = [((last or 0) + 1, version, list(batch_ids), parts)]
+    spark.createDataFrame(entry, _LOG).coalesce(1).write.mode("append").parquet(f"{target}/log")
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str, key: Sequence[str],
-                first_part: str | Column, work: str) -> bool:
+                first_part: str | Column, part_follows_key: bool = False) -> bool:
     """Merge one batch on ``key`` (insert new keys, replace existing ones); False if it was already merged."""
-    return merge_batches(spark, target, [(batch_id, batch)], key, first_part, work) == 1
+    return merge_batches(spark, target, [(batch_id, batch)], key, first_part, part_follows_key=part_follows_key) == 1
 
 
 def _latest_per_key(batches: Sequence[tuple[str, DataFrame]], key: Sequence[str]) -> DataFrame:
     """Union of consecutive batches keeping, per key, the row of the latest batch."""
-    tagged = None
-    for seq, (_, b) in enumerate(batches):
-        t = b.withColumn("__seq", F.lit(seq))
-        tagged = t if tagged is None else tagged.unionByName(t)
+    tagged = reduce(DataFrame.unionByName, [b.withColumn("__seq", F.lit(seq)) for seq, (_, b) in enumerate(batches)])
     cols = [c for c in batches[0][1].columns if c not in key]
     latest = tagged.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("__seq")).alias("__r"))
     return latest.select(*key, *[F.col(f"__r.{c}").alias(c) for c in cols]).select(*batches[0][1].columns)
 
 
 def merge_batches(spark: SparkSession, target: str, batches: Iterable[tuple[str, DataFrame]], key: Sequence[str],
-                  first_part: str | Column, work: str, group: int = 1) -> int:
+                  first_part: str | Column, group: int = 1, part_follows_key: bool = False) -> int:
     """Merge batches in delivery order; returns how many were applied (logged batches are skipped).
 
     With ``group > 1``, up to that many consecutive deliveries are merged in
     one step (the latest delivery wins for a key), which gives the same table
     with fewer jobs; their ids are logged together.
     """
-    done = committed_batches(spark, work)
-    staged = staged_batches(spark, work)
     applied = 0
-    pending: list[tuple[str, DataFrame]] = []
+    pending: dict[str, DataFrame] = {}
 
     def flush() -> None:
         nonlocal applied
-        if not pending:
-            return
-        ids = [i for i, _ in pending]
-        step_id = ids[0] if len(ids) == 1 else f"{ids[0]}--{ids[-1]}--{len(ids)}"
-        batch = pending[0][1] if len(pending) == 1 else _latest_per_key(pending, key)
-        staging = f"{work}/staging/{step_id}"
-        if step_id not in staged:
-            stage_batch(spark, target, batch, step_id, key, first_part, work)
-        publish_batch(spark, target, staging, ids, work, batch.schema)
-        done.update(ids)
-        applied += len(ids)
+        ids = F.array(*map(F.lit, pending))
+        logged = _log(spark, target).select(F.explode(F.array_intersect("batches", ids)).alias("id")).distinct().collect() if pending else []
+        for row in logged:
+            del pending[row["id"]]
+        if pending:
+            steps = list(pending.items())
+            batch = steps[0][1] if len(steps) == 1 else _latest_per_key(steps, key)
+            publish_batch(spark, target, stage_batch(spark, target, batch, key, first_part, part_follows_key), list(pending))
+            applied += len(steps)
         pending.clear()
 
     for batch_id, batch in batches:
-        if batch_id in done or any(batch_id == i for i, _ in pending):
-            continue
-        pending.append((batch_id, batch))
+        pending.setdefault(batch_id, batch)
         if len(pending) >= group:
             flush()
     flush()
@@ -162,5 +148,5 @@ def merge_batches(spark: SparkSession, target: str, batches: Iterable[tuple[str,
 
 def read_merged(spark: SparkSession, target: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The merged table without its partition column."""
-    t = spark.read.parquet(target)
+    t = _current(spark, target)
     return t.select(*columns) if columns else t.drop(PART)

@@ -69,12 +69,12 @@ def partial_totals_stream(
         partial = rows.groupBy(day.alias("day"), *groups, entity).agg(
             F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("amount"))
 
-    target, work = f"{out}/partials", f"{out}/merge"
+    target = f"{out}/partials"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         # Partials are filed by month: a micro-batch touches few partitions.
         merge_batch(batch.sparkSession, target, batch.select(*keys, "rows", "amount"), f"epoch-{epoch_id}",
-                    keys, F.date_format("day", "yyyy-MM"), work)
+                    keys, F.date_format("day", "yyyy-MM"), part_follows_key=True)
 
     return (partial.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -95,7 +95,7 @@ PURCHASE_LATENESS = "21 days"
 
 
 def start_purchases_daily_stream(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream purchase files into per-(day, player) partials, accepting rows up to 21 days late."""
     return partial_totals_stream(spark, source, schema, "purchased_at", [], "id", "amount", out, checkpoint,
                                  watermark=PURCHASE_LATENESS, max_files_per_trigger=max_files_per_trigger)
@@ -109,7 +109,7 @@ def purchases_daily_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_ticket_orders_daily_stream(spark: SparkSession, source: str, schema: StructType, out: str,
-                                     checkpoint: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                                     checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream order files into per-(day, currency, user) partials (no lateness limit)."""
     return partial_totals_stream(spark, source, schema, "created_ts_msk", ["currency_code"], "user_id", "revenue",
                                  out, checkpoint, day_col="created_dt_msk",

@@ -8,9 +8,11 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+
 from marketlens.sinks.merge import merge_batches, read_merged, stage_batch
 from marketlens.sources.csv import ingest_csv
 from marketlens.sources.zipped import read_zipped_csv
@@ -73,7 +75,7 @@ def test_zipped_csv_every_archive_and_member(spark):
 
 def test_merge_replay_and_restart(spark):
     folder = _scratch()
-    target, work = f"{folder}/target", f"{folder}/work"
+    target = f"{folder}/target"
     rows = [(i, f"u{i % 3}", dt.date(2024, 7, 1 + i % 4), float(i)) for i in range(40)]
     df = spark.createDataFrame(rows, SCHEMA)
 
@@ -81,17 +83,41 @@ def test_merge_replay_and_restart(spark):
         return df.where(F.col("day") == F.lit(d))
 
     days = sorted({r[2] for r in rows})
-    merge_batches(spark, target, [(f"d{d}", batch(d)) for d in days[:2]], ["order_id"], "day", work)
-    stage_batch(spark, target, batch(days[2]), f"d{days[2]}", ["order_id"], "day", work)  # a stop mid-load
-    applied = merge_batches(spark, target, [(f"d{d}", batch(d)) for d in days], ["order_id"], "day", work, group=2)
+    merge_batches(spark, target, [(f"d{d}", batch(d)) for d in days[:2]], ["order_id"], "day")
+    stage_batch(spark, target, batch(days[2]), ["order_id"], "day")  # a stop mid-load
+    applied = merge_batches(spark, target, [(f"d{d}", batch(d)) for d in days], ["order_id"], "day", group=2)
     assert applied == 2
     # Replays under new ids, and an update that moves a key to another day.
     update = spark.createDataFrame([(5, "new", dt.date(2024, 7, 3), -1.0)], SCHEMA)
-    merge_batches(spark, target, [("again", batch(days[0])), ("upd", update)], ["order_id"], "day", work, group=2)
+    merge_batches(spark, target, [("again", batch(days[0])), ("upd", update)], ["order_id"], "day", group=2)
     expected = sorted([r for r in rows if r[0] != 5] + [(5, "new", dt.date(2024, 7, 3), -1.0)])
     assert rows_of(read_merged(spark, target, df.columns)) == expected
 
 
+def test_merge_survives_a_stop_before_and_during_publishing(spark, monkeypatch):
+    from marketlens.sinks import merge
+
+    target = f"{_scratch()}/target"
+    make = lambda rows: spark.createDataFrame(rows, SCHEMA)
+    day = dt.date(2024, 7, 1)
+    old = [(1, "a", day, 1.0), (2, "b", None, 2.0), (None, "c", day, 3.0)]
+    new = [(9, "d", day, 9.0), (None, "e", day, 5.0), (3, "f", None, 6.0)]
+    after = sorted([old[0], old[1], *new], key=str)
+    merge_batches(spark, target, [("one", make(old))], ["order_id"], "day")
+
+    stage_batch(spark, target, make(new), ["order_id"], "day")  # staged, and stopped before its log entry
+    assert sorted(map(tuple, read_merged(spark, target).collect()), key=str) == sorted(old, key=str)
+    with monkeypatch.context() as m:
+        m.setattr(merge, "publish_batch", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            merge_batches(spark, target, [("two", make(new))], ["order_id"], "day")
+    assert merge_batches(spark, target, [("one", make(old)), ("two", make(new))], ["order_id"], "day") == 1
+    assert sorted(map(tuple, read_merged(spark, target).collect()), key=str) == after
+    # After publishing, another delivery changes nothing; an empty batch is logged too.
+    assert merge_batches(spark, target, [("two", make(new)), ("none", make([])), ("none", make(old))], ["order_id"], "day") == 1
+    assert sorted(map(tuple, read_merged(spark, target).collect()), key=str) == after
+
+
 def test_purchase_stream_late_rows_and_restart(spark):
     folder = _scratch()
     schema = spark.createDataFrame(
