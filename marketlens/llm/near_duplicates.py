@@ -6,10 +6,12 @@
 2. The set is sketched in 128 buckets.  Each keeps its smallest hash as a
    count of leading zeros and ten mantissa bits, which is 16 bits in all.
 3. Bands of four registers put similar documents into common groups.  In each
-   round the members of a group are compared with one of them, the pivot, so
-   that a group of any size gives no more pairs than it has members.  Members
-   already connected with the pivot are left out, and later rounds choose
-   other pivots, until a round finds no new link.
+   round every group has one pivot, and a document is compared with the pivot
+   that it shares most groups with.  So a round has no more pairs than
+   documents, however large the groups are.  The first pivots are the documents
+   with the most company, which are the centres of their groups; later rounds
+   choose others at random.  Documents already connected with a pivot are left
+   out, and rounds go on until one finds no new link.
 4. A pair is first judged by its registers, corrected for registers that agree
    by chance, and then confirmed on the full shingle sets.
 5. Confirmed links are joined into components by repeated star contraction.
@@ -41,7 +43,7 @@ BAND_ROWS = 4
 #: Standard errors by which an estimate may fall short before a pair is ruled out without its sets.
 MARGIN = 5
 #: Rounds of pivots that always run; more follow while they find links.
-LEAST_ROUNDS = 2
+LEAST_ROUNDS = 3
 
 BUCKETS = 1 << BUCKET_BITS
 _HASH_BITS = 64 - BUCKET_BITS
@@ -180,8 +182,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         lambda i: F.struct(i.alias("i"), F.substring("registers", i * width + 1, F.lit(width)).alias("rows")))
     members = classes.select("node", F.explode(F.filter(bands, lambda b: b["rows"] != F.lit(bytes(width)))).alias("band")).select(
         F.xxhash64("band.i", "band.rows").alias("group"), "node")
-    shared = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1").select("group")
-    members = tables.keep(members.join(shared, "group"), "members")
+    shared = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(shared, "group")
+    company = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    members = tables.keep(members.select("group", "node").join(company, "node"), "members")
     in_groups = members.select(F.col("node").alias("id")).distinct()
     compared = tables.keep(
         sets.select("id", "registers", "shingles").join(in_groups, "id").dropDuplicates(["id"]), "compared")
@@ -190,12 +194,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     labels = None
     for round_ in range(10_000):
-        order = F.col("node") if round_ == 0 else F.xxhash64(F.lit(round_), "node")
+        order = F.col("rank") if round_ == 0 else F.xxhash64(F.lit(round_), "node")
         named = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
         pivots = named.groupBy("group").agg(F.min(F.struct(order.alias("o"), "node", "label")).alias("pivot"))
-        pairs = named.join(pivots, "group").where(F.col("label") != F.col("pivot.label")).select(
-            F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b")).distinct()
+        met = named.join(pivots, "group").where(F.col("label") != F.col("pivot.label")).groupBy("node", "pivot.node").agg(F.count("*").alias("times"))
+        pairs = met.toDF("a", "b", "times").groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
         side = lambda s: compared.select(F.col("id").alias(s), F.col("registers").alias(f"{s}_registers"), F.col("shingles").alias(f"{s}_shingles"))
         links = tables.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")
         found = not links.isEmpty()
