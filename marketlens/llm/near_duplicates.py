@@ -3,21 +3,26 @@
 1. A document becomes the set of its distinct five-word shingles.  Documents
    with equal sets form a class, and only one document of each class is
    looked at further.
-2. The set is sketched in 128 buckets.  Each keeps its smallest hash as a
-   count of leading zeros and ten mantissa bits, which is 16 bits in all.
-3. Bands of four registers put similar documents into common groups.  In each
-   round every group has one pivot, and a document is compared with the pivot
-   that it shares most groups with.  So a round has no more pairs than
-   documents, however large the groups are.  The first pivots are the documents
-   with the most company, which are the centres of their groups; later rounds
-   choose others at random.  Documents already connected with a pivot are left
-   out, and rounds go on until one finds no new link.
-4. A pair is first judged by its registers, corrected for registers that agree
-   by chance, and then confirmed on the full shingle sets.
+2. The set is sketched in 512 buckets.  Each keeps its smallest hash as a
+   count of leading zeros and ten mantissa bits, which is 16 bits in all.  A
+   bucket without a hash takes the smallest of all hashes after a shuffle of
+   its own, so that short texts agree no more often than long ones.
+3. Bands of seven registers put similar documents into common groups.  Only the
+   shingle sets of documents that share a group are kept for comparison.  In each
+   round every group has one pivot, and its members are compared with it by the
+   lowest bit of each register, which is 64 bytes a document.  A document goes on
+   with the pivot that it resembles most.  So a round confirms no more pairs than
+   there are documents, however large the groups are.  The first pivots are the
+   documents with the most company, which are the centres of their groups; later
+   rounds choose others at random, for each group its own.  Documents already
+   connected with a pivot are left out, and rounds go on until one finds no new link.
+4. A pair is then judged by its registers, corrected for registers that agree
+   by chance, and confirmed on the full shingle sets.
 5. Confirmed links are joined into components by repeated star contraction.
 
 At a similarity of 0.75, two documents share at least one band with a
-probability above 0.99999, and ten bands on average.
+probability above 0.9999, and ten bands on average; at 0.3, one pair in sixty
+shares a band.
 """
 
 from __future__ import annotations
@@ -37,16 +42,21 @@ from marketlens.sources.tables import scan_table
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, as a percentage.
 MIN_PERCENT = 75
-BUCKET_BITS = 7
+BUCKET_BITS = 9
+BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BAND_ROWS = 4
+BAND_ROWS = 7
 #: Standard errors by which an estimate may fall short before a pair is ruled out without its sets.
-MARGIN = 5
+MARGIN = 4
+#: Most of the lowest register bits in which linked documents differ: half of the registers that disagree, and a margin.
+MOST_BITS = math.ceil(BUCKETS * (1 - MIN_PERCENT / 100) / 2 + MARGIN * math.sqrt(BUCKETS * (1 - (MIN_PERCENT / 100) ** 2) / 4))
 #: Rounds of pivots that always run; more follow while they find links.
 LEAST_ROUNDS = 3
 
-BUCKETS = 1 << BUCKET_BITS
 _HASH_BITS = 64 - BUCKET_BITS
+_LEAST_ESTIMATE = MIN_PERCENT / 100 - MARGIN * math.sqrt(MIN_PERCENT / 100 * (1 - MIN_PERCENT / 100) / BUCKETS)
+#: Odd factors that shuffle the hashes for buckets that have none.
+_FACTORS = np.random.default_rng(1).integers(0, 1 << 63, BUCKETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STARTS = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(_HASH_BITS)
 #: Letters A-Z in lower case, all other bytes as they are.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -66,28 +76,26 @@ def shingle_hashes(text: bytes | None) -> np.ndarray:
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The HyperMinHash sketch: 0 for an empty bucket, else leading zeros and mantissa of its smallest hash."""
+    """The HyperMinHash sketch of a set: leading zeros and mantissa of the smallest hash in each bucket; 0 for no hashes."""
+    if not len(hashes):
+        return np.zeros(BUCKETS, np.uint16)
     first = np.searchsorted(hashes, _STARTS)
-    last = np.append(first[1:], len(hashes))
-    out = np.zeros(BUCKETS, np.uint16)
-    used = first < last
-    smallest = hashes[first[used]] & np.uint64((1 << _HASH_BITS) - 1)
+    empty = first == np.append(first[1:], len(hashes))
+    smallest = hashes[np.minimum(first, len(hashes) - 1)] & np.uint64((1 << _HASH_BITS) - 1)
+    smallest[empty] = np.multiply.outer(_FACTORS[empty], hashes).min(axis=1) >> np.uint64(BUCKET_BITS)
     mantissa, exponent = np.frexp(smallest.astype(np.float64) + 1)
     zeros = np.clip(_HASH_BITS + 1 - exponent, 0, _HASH_BITS)
-    out[used] = (zeros << MANTISSA_BITS) + ((mantissa * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64) + 1
-    return out
+    return ((zeros << MANTISSA_BITS) + ((mantissa * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64) + 1).astype(np.uint16)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> tuple[float, int]:
-    """Jaccard similarity by two sketches of sets of known size, and the number of buckets it rests on.
+def estimate(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> float:
+    """Jaccard similarity by two sketches of sets of known size.
 
     Different minima fall into one register with a probability that follows
     from the register's width relative to its value; that share is taken off.
     """
-    used = int(np.count_nonzero(a | b))
-    same = int(np.count_nonzero((a == b) & (a > 0)))
     chance = n_a * n_b / (n_a + n_b) ** 2 / (2 * math.log(2) * (1 << MANTISSA_BITS))
-    return (same / used - chance) / (1 - chance), used
+    return (np.count_nonzero(a == b) / BUCKETS - chance) / (1 - chance)
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -110,8 +118,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.array([r.tobytes() for r in sketches], pa.binary()),
+            pa.array([np.packbits(r & 1).view(np.int64) for r in sketches], pa.list_(pa.int64())),
+        ], ["id", "n", "set_id", "registers", "bits"])
+
+
+def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingle_hashes(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0),
+            pa.array([registers(s).tobytes() for s in sets], pa.binary()),
             pa.array([_pack(s) for s in sets], pa.binary()),
-        ], ["id", "n", "set_id", "registers", "shingles"])
+        ], ["id", "registers", "shingles"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +141,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_a, n_b = len(sa) // 6, len(sb) // 6
             close = 100 * min(n_a, n_b) >= MIN_PERCENT * max(n_a, n_b)
             if close:
-                j, used = estimate(np.frombuffer(ra, np.uint16), np.frombuffer(rb, np.uint16), n_a, n_b)
-                p = MIN_PERCENT / 100
-                close = j + MARGIN * math.sqrt(p * (1 - p) / used) >= p
+                close = estimate(np.frombuffer(ra, np.uint16), np.frombuffer(rb, np.uint16), n_a, n_b) >= _LEAST_ESTIMATE
             if close:
                 common = len(np.intersect1d(_unpack(sa), _unpack(sb), assume_unique=True))
                 close = 100 * common >= MIN_PERCENT * (n_a + n_b - common)
@@ -173,35 +189,38 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``component_id`` is NULL and it is kept.  An empty table gives none.
     """
     tables = Interim(docs.sparkSession, "near")
-    sets = tables.keep(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _sketch, "id long, n long, set_id binary, registers binary, shingles binary"), "sets")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    documents = tables.keep(texts.mapInArrow(_sketch, "id long, n long, set_id binary, registers binary, bits array<long>"), "documents")
 
-    classes = sets.where("n > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"), F.first("registers").alias("registers"))
+    classes = documents.where("n > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"), F.first("registers").alias("registers"), F.first("bits").alias("bits"))
     width = 2 * BAND_ROWS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS // BAND_ROWS - 1)),
                         lambda i: F.struct(i.alias("i"), F.substring("registers", i * width + 1, F.lit(width)).alias("rows")))
-    members = classes.select("node", F.explode(F.filter(bands, lambda b: b["rows"] != F.lit(bytes(width)))).alias("band")).select(
-        F.xxhash64("band.i", "band.rows").alias("group"), "node")
+    members = classes.select("node", F.explode(bands).alias("band")).select(F.xxhash64("band.i", "band.rows").alias("group"), "node")
     shared = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(shared, "group")
     company = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
-    members = tables.keep(members.select("group", "node").join(company, "node"), "members")
-    in_groups = members.select(F.col("node").alias("id")).distinct()
+    members = tables.keep(members.select("group", "node").join(company, "node").join(classes.select("node", "bits"), "node"), "members")
+    # Written first, so that its size is known and a small one is broadcast instead of moving all texts.
+    in_groups = tables.keep(members.select(F.col("node").alias("id")).distinct(), "in_groups")
     compared = tables.keep(
-        sets.select("id", "registers", "shingles").join(in_groups, "id").dropDuplicates(["id"]), "compared")
-    documents = tables.keep(sets.select("id", "n", "set_id"), "documents")
-    tables.drop("sets")
+        texts.join(in_groups, "id").mapInArrow(_keep_sets, "id long, registers binary, shingles binary").dropDuplicates(["id"]), "compared")
 
     labels = None
     for round_ in range(10_000):
-        order = F.col("rank") if round_ == 0 else F.xxhash64(F.lit(round_), "node")
+        order = F.col("rank") if round_ == 0 else F.xxhash64(F.lit(round_), "group", "node")
         named = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
-        pivots = named.groupBy("group").agg(F.min(F.struct(order.alias("o"), "node", "label")).alias("pivot"))
-        met = named.join(pivots, "group").where(F.col("label") != F.col("pivot.label")).groupBy("node", "pivot.node").agg(F.count("*").alias("times"))
-        pairs = met.toDF("a", "b", "times").groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+        pivots = named.groupBy("group").agg(F.min(F.struct(order.alias("o"), "node", "label", "bits")).alias("pivot"))
+        apart = F.aggregate(F.zip_with("bits", "pivot.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+        met = named.join(pivots, "group").where(F.col("label") != F.col("pivot.label")).select(
+            F.col("node").alias("a"), F.struct(apart.alias("apart"), F.col("pivot.node").alias("b")).alias("best"))
+        pairs = tables.keep(
+            met.where(F.col("best.apart") <= MOST_BITS).groupBy("a").agg(F.min("best").alias("best")).select("a", F.col("best.b").alias("b")),
+            f"pairs{round_}")
+        pivots = tables.keep(pairs.select("b").distinct(), f"pivots{round_}")
         side = lambda s: compared.select(F.col("id").alias(s), F.col("registers").alias(f"{s}_registers"), F.col("shingles").alias(f"{s}_shingles"))
-        links = tables.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")
+        links = tables.keep(pairs.join(side("a"), "a").join(side("b").join(pivots, "b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")
         found = not links.isEmpty()
         if found:
             edges = links if labels is None else links.unionByName(labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
@@ -210,6 +229,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             break
     tables.drop("compared", "members")
 
+    documents = documents.drop("registers", "bits")
     out = documents.join(classes_of(documents), "set_id", "left")
     out = out.withColumn("label", F.lit(None).cast("long")) if labels is None else out.join(labels, "node", "left")
     component = F.coalesce("label", "node", "id")

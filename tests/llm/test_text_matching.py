@@ -72,7 +72,7 @@ def test_sketch_estimates_similarity():
     a, b = prose(1, 4000), prose(2, 4000)
     x, y = (shingle_hashes(" ".join(w).encode()) for w in (a, a[:3000] + b[:1000]))
     true = len(np.intersect1d(x, y)) / len(np.union1d(x, y))
-    assert estimate(registers(x), registers(y), len(x), len(y))[0] == pytest.approx(true, abs=0.15)
+    assert estimate(registers(x), registers(y), len(x), len(y)) == pytest.approx(true, abs=0.15)
 
 
 def test_licenses_are_found_whole_and_slightly_changed(spark):
