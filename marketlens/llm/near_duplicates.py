@@ -8,14 +8,15 @@
    bucket without a hash takes the smallest of all hashes after a shuffle of
    its own, so that short texts agree no more often than long ones.
 3. Bands of seven registers put similar documents into common groups.  Only the
-   shingle sets of documents that share a group are kept for comparison.  In each
-   round every group has one pivot, and its members are compared with it by the
-   lowest bit of each register, which is 64 bytes a document.  A document goes on
-   with the pivot that it resembles most.  So a round confirms no more pairs than
-   there are documents, however large the groups are.  The first pivots are the
-   documents with the most company, which are the centres of their groups; later
-   rounds choose others at random, for each group its own.  Documents already
-   connected with a pivot are left out, and rounds go on until one finds no new link.
+   shingle sets of documents that share a group are kept for comparison.  Members
+   are first compared by the lowest bit of each register, which is 64 bytes a
+   document, and go on with those that they resemble most.  In the first round
+   every group has one pivot for all members, the document with the most company,
+   which is the centre of the group.  In later rounds members are sorted by part of
+   their bits, each time another part, and compared with their neighbours in that
+   order.  So a round takes time in proportion to the documents, however large the
+   groups are.  Documents already connected are not compared again, and rounds go
+   on until one finds no new link.
 4. A pair is then judged by its registers, corrected for registers that agree
    by chance, and confirmed on the full shingle sets.
 5. Confirmed links are joined into components by repeated star contraction.
@@ -50,8 +51,11 @@ BAND_ROWS = 7
 MARGIN = 4
 #: Most of the lowest register bits in which linked documents differ: half of the registers that disagree, and a margin.
 MOST_BITS = math.ceil(BUCKETS * (1 - MIN_PERCENT / 100) / 2 + MARGIN * math.sqrt(BUCKETS * (1 - (MIN_PERCENT / 100) ** 2) / 4))
-#: Rounds of pivots that always run; more follow while they find links.
+#: Rounds that always run; more follow while they find links.
 LEAST_ROUNDS = 3
+#: Members of a group that each one is compared with in a round of neighbours, and the best of them that are confirmed.
+NEIGHBOURS = 64
+CONFIRMED = 2
 
 _HASH_BITS = 64 - BUCKET_BITS
 _LEAST_ESTIMATE = MIN_PERCENT / 100 - MARGIN * math.sqrt(MIN_PERCENT / 100 * (1 - MIN_PERCENT / 100) / BUCKETS)
@@ -132,6 +136,31 @@ def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["id", "registers", "shingles"])
 
 
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For sorted group members, the most similar of those before them that they are not connected with yet."""
+    last = None
+    for batch in batches:
+        group, node, label = (batch.column(c).to_numpy() for c in ("group", "node", "label"))
+        bits = batch.column("bits").flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        rows = (group, node, label, bits)
+        group, node, label, bits = rows if last is None else (np.concatenate(pair) for pair in zip(last, rows))
+        new = len(node) - batch.num_rows
+        least, best = np.full(len(node), MOST_BITS + 1), np.zeros(len(node), np.int64)
+        for lag in range(1, NEIGHBOURS + 1):
+            at = np.arange(max(new, lag), len(node))
+            at = at[group[at] == group[at - lag]]
+            if not len(at):
+                break
+            at = at[label[at] != label[at - lag]]
+            apart = np.bitwise_count(bits[at] ^ bits[at - lag]).sum(axis=1, dtype=np.int64)
+            closer = apart < least[at]
+            at = at[closer]
+            least[at], best[at] = apart[closer], node[at - lag]
+        found = least <= MOST_BITS
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (node, least, best)], ["a", "apart", "b"])
+        last = tuple(x[-NEIGHBOURS:] for x in (group, node, label, bits))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pairs with both sketches and sets, those that are similar enough."""
     for batch in batches:
@@ -208,16 +237,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     labels = None
     for round_ in range(10_000):
-        order = F.col("rank") if round_ == 0 else F.xxhash64(F.lit(round_), "group", "node")
-        named = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
-            "label", F.coalesce("label", "node"))
-        pivots = named.groupBy("group").agg(F.min(F.struct(order.alias("o"), "node", "label", "bits")).alias("pivot"))
-        apart = F.aggregate(F.zip_with("bits", "pivot.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-        met = named.join(pivots, "group").where(F.col("label") != F.col("pivot.label")).select(
-            F.col("node").alias("a"), F.struct(apart.alias("apart"), F.col("pivot.node").alias("b")).alias("best"))
-        pairs = tables.keep(
-            met.where(F.col("best.apart") <= MOST_BITS).groupBy("a").agg(F.min("best").alias("best")).select("a", F.col("best.b").alias("b")),
-            f"pairs{round_}")
+        if round_ == 0:
+            pivots = members.groupBy("group").agg(F.min(F.struct("rank", "node", "bits")).alias("pivot"))
+            apart = F.aggregate(F.zip_with("bits", "pivot.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+            met = members.join(pivots, "group").where(F.col("node") != F.col("pivot.node")).select(
+                F.col("node").alias("a"), apart.cast("long").alias("apart"), F.col("pivot.node").alias("b")).where(F.col("apart") <= MOST_BITS)
+        else:
+            named = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
+                "label", F.coalesce("label", "node"))
+            open_ = named.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("group")
+            order = F.get("bits", F.pmod(F.col("group") + round_, F.lit(BUCKETS // 64)).cast("int"))
+            ranked = named.join(open_, "group").select("group", order.alias("order"), "node", "label", "bits")
+            met = ranked.repartitionByRange("group", "order").sortWithinPartitions("group", "order", "node").mapInArrow(
+                _nearest, "a long, apart long, b long")
+        best = met.groupBy("a").agg(F.array_sort(F.collect_set(F.struct("apart", "b"))).alias("best"))
+        pairs = tables.keep(best.select("a", F.explode(F.slice("best", 1, CONFIRMED)).alias("best")).select("a", "best.b"), f"pairs{round_}")
         pivots = tables.keep(pairs.select("b").distinct(), f"pivots{round_}")
         side = lambda s: compared.select(F.col("id").alias(s), F.col("registers").alias(f"{s}_registers"), F.col("shingles").alias(f"{s}_shingles"))
         links = tables.keep(pairs.join(side("a"), "a").join(side("b").join(pivots, "b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")

@@ -68,6 +68,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_close_pairs_are_found_among_many_loosely_similar_copies(spark):
+    template, texts = prose(7, 80), []
+    for g in range(100):
+        places = random.Random(g).sample(range(80), 4)
+        for twin in range(2):
+            copy = list(template)
+            for at in places[:3]:
+                copy[at] = f"edit{g}at{at}"
+            copy[places[3]] = f"twin{twin}of{g}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(shingle_hashes(t.encode()).tolist()) for t in texts]
+    links = [(a, b) for a in range(200) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    label = list(range(200))
+    for _ in label:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert len(set(label)) > 50
+    assert {r.id: r.component_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(label))
+
+
 def test_sketch_estimates_similarity():
     a, b = prose(1, 4000), prose(2, 4000)
     x, y = (shingle_hashes(" ".join(w).encode()) for w in (a, a[:3000] + b[:1000]))
