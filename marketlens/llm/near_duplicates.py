@@ -61,6 +61,8 @@ _HASH_BITS = 64 - BUCKET_BITS
 _LEAST_ESTIMATE = MIN_PERCENT / 100 - MARGIN * math.sqrt(MIN_PERCENT / 100 * (1 - MIN_PERCENT / 100) / BUCKETS)
 #: Odd factors that shuffle the hashes for buckets that have none.
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, BUCKETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Factors of the registers of each band in the number of its group.
+_BANDS = np.random.default_rng(2).integers(0, 1 << 63, (BUCKETS // BAND_ROWS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STARTS = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(_HASH_BITS)
 #: Letters A-Z in lower case, all other bytes as they are.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -92,6 +94,11 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return ((zeros << MANTISSA_BITS) + ((mantissa * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64) + 1).astype(np.uint16)
 
 
+def band_groups(sketch: np.ndarray) -> np.ndarray:
+    """One group number for each band; sketches that agree in all registers of a band have the same."""
+    return (sketch[:_BANDS.size].reshape(_BANDS.shape) * _BANDS).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def estimate(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> float:
     """Jaccard similarity by two sketches of sets of known size.
 
@@ -121,9 +128,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column(0),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.array([r.tobytes() for r in sketches], pa.binary()),
+            pa.array([band_groups(r) for r in sketches], pa.list_(pa.int64())),
             pa.array([np.packbits(r & 1).view(np.int64) for r in sketches], pa.list_(pa.int64())),
-        ], ["id", "n", "set_id", "registers", "bits"])
+        ], ["id", "n", "set_id", "groups", "bits"])
 
 
 def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,14 +226,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     tables = Interim(docs.sparkSession, "near")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    documents = tables.keep(texts.mapInArrow(_sketch, "id long, n long, set_id binary, registers binary, bits array<long>"), "documents")
-
-    classes = documents.where("n > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"), F.first("registers").alias("registers"), F.first("bits").alias("bits"))
-    width = 2 * BAND_ROWS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS // BAND_ROWS - 1)),
-                        lambda i: F.struct(i.alias("i"), F.substring("registers", i * width + 1, F.lit(width)).alias("rows")))
-    members = classes.select("node", F.explode(bands).alias("band")).select(F.xxhash64("band.i", "band.rows").alias("group"), "node")
-    shared = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    documents = tables.keep(texts.mapInArrow(_sketch, "id long, n long, set_id binary, groups array<long>, bits array<long>"), "documents")
+
+    classes = documents.where("n > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"), F.first("groups").alias("groups"), F.first("bits").alias("bits"))
+    members = classes.select("node", F.explode("groups").alias("group"))
+    # Counts nodes, not rows, so that both uses of the members read the same columns and share one shuffle.
+    shared = members.groupBy("group").agg(F.count("node").alias("size")).where("size > 1")
     members = members.join(shared, "group")
     company = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
     members = tables.keep(members.select("group", "node").join(company, "node").join(classes.select("node", "bits"), "node"), "members")
@@ -263,7 +268,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             break
     tables.drop("compared", "members")
 
-    documents = documents.drop("registers", "bits")
+    documents = documents.drop("groups", "bits")
     out = documents.join(classes_of(documents), "set_id", "left")
     out = out.withColumn("label", F.lit(None).cast("long")) if labels is None else out.join(labels, "node", "left")
     component = F.coalesce("label", "node", "id")
