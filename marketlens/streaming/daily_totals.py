@@ -9,9 +9,9 @@ and the daily totals are one ordinary aggregation over that table
 
 Restart safety: the stream's offsets and aggregation state live in its
 checkpoint folder; a micro-batch that is replayed after a stop re-merges the
-same cumulative partials, which replaces rows with themselves.  With a
-watermark, rows up to that delay behind the latest event time still count;
-state older than the watermark is dropped.
+same cumulative partials, which replaces rows with themselves.  There is no
+watermark: every row counts, however late it arrives, so the state keeps one
+partial per key for good.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ def partial_totals_stream(
     measure: str,
     out: str,
     checkpoint: str,
-    watermark: str | None = None,
     day_col: str | None = None,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
@@ -52,22 +51,9 @@ def partial_totals_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.load(source)
     keys = ["day", *groups, entity]
-    if watermark:
-        # Watermarks need an instant; read the zone-less wall clock as UTC so
-        # that one-day windows line up with calendar days in any session zone.
-        t = F.col(ts)
-        instant = F.make_timestamp_ltz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
-                                       F.date_part(F.lit("SECOND"), t), F.lit("UTC"))
-        rows = rows.withColumn("__event_time", instant).withWatermark("__event_time", watermark)
-        # The window on the event time lets the watermark retire old state.
-        grouped = rows.groupBy(F.window("__event_time", "1 day").alias("__w"), *groups, entity)
-        window_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("__w.start")) / 86_400).cast("int"))
-        partial = grouped.agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("amount")).select(
-            window_day.alias("day"), *groups, entity, "rows", "amount")
-    else:
-        day = F.col(day_col) if day_col else F.to_date(F.col(ts))
-        partial = rows.groupBy(day.alias("day"), *groups, entity).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("amount"))
+    day = F.col(day_col) if day_col else F.to_date(F.col(ts))
+    partial = rows.groupBy(day.alias("day"), *groups, entity).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("amount"))
 
     target = f"{out}/partials"
 
@@ -90,15 +76,11 @@ def daily_totals(spark: SparkSession, out: str, groups: Sequence[str] = ()) -> D
     )
 
 
-# Purchases may arrive up to 20 days after later-stamped rows; one more day of slack.
-PURCHASE_LATENESS = "21 days"
-
-
 def start_purchases_daily_stream(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream purchase files into per-(day, player) partials, accepting rows up to 21 days late."""
+    """Stream purchase files into per-(day, player) partials (no lateness limit)."""
     return partial_totals_stream(spark, source, schema, "purchased_at", [], "id", "amount", out, checkpoint,
-                                 watermark=PURCHASE_LATENESS, max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger)
 
 
 def purchases_daily_totals(spark: SparkSession, out: str) -> DataFrame:

@@ -129,6 +129,7 @@ def test_purchase_stream_late_rows_and_restart(spark):
         [(3, 1, 1, 2.0, None, base + dt.timedelta(days=19))],
         [(4, 3, 1, 7.0, None, base + dt.timedelta(days=6)), (5, 1, 1, None, None, base)],  # 19 days late
         [(6, 2, 1, 4.0, None, base + dt.timedelta(days=19, hours=3))],
+        [(7, 4, 1, 3.0, None, base - dt.timedelta(days=300))],
     ]
     out, ckpt, src = f"{folder}/out", f"{folder}/ckpt", f"{folder}/src"
     for i, rows in enumerate(files[:2]):
@@ -139,6 +140,7 @@ def test_purchase_stream_late_rows_and_restart(spark):
     start_purchases_daily_stream(spark, src, schema, out, ckpt).awaitTermination()
     got = rows_of(purchases_daily_totals(spark, out))
     assert got == [
+        (dt.date(2023, 5, 6), 1, 1, 3.0),
         (dt.date(2024, 3, 1), 3, 2, 6.0),
         (dt.date(2024, 3, 7), 1, 1, 7.0),
         (dt.date(2024, 3, 20), 2, 2, 6.0),
