@@ -15,8 +15,10 @@
    which is the centre of the group.  In later rounds members are sorted by part of
    their bits, each time another part, and compared with their neighbours in that
    order.  So a round takes time in proportion to the documents, however large the
-   groups are.  Documents already connected are not compared again, and rounds go
-   on until one finds no new link.
+   groups are.  Documents already connected are not compared again.  When a round
+   finds no new link, a last one compares all members of a group that are still in
+   different components, and confirms every pair that their bits do not rule out.
+   Groups are cut into slices for this, so that no task holds a large one.
 4. A pair is then judged by its registers, corrected for registers that agree
    by chance, and confirmed on the full shingle sets.
 5. Confirmed links are joined into components by repeated star contraction.
@@ -30,6 +32,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +54,12 @@ BAND_ROWS = 7
 MARGIN = 4
 #: Most of the lowest register bits in which linked documents differ: half of the registers that disagree, and a margin.
 MOST_BITS = math.ceil(BUCKETS * (1 - MIN_PERCENT / 100) / 2 + MARGIN * math.sqrt(BUCKETS * (1 - (MIN_PERCENT / 100) ** 2) / 4))
-#: Rounds that always run; more follow while they find links.
-LEAST_ROUNDS = 3
 #: Members of a group that each one is compared with in a round of neighbours, and the best of them that are confirmed.
+#: Both only decide how soon links are found: the last round misses none.
 NEIGHBOURS = 64
 CONFIRMED = 2
+#: Members in a slice of a group in the last round.
+SLICE = 256
 
 _HASH_BITS = 64 - BUCKET_BITS
 _LEAST_ESTIMATE = MIN_PERCENT / 100 - MARGIN * math.sqrt(MIN_PERCENT / 100 * (1 - MIN_PERCENT / 100) / BUCKETS)
@@ -168,6 +172,54 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = tuple(x[-NEIGHBOURS:] for x in (group, node, label, bits))
 
 
+def _sliced(named: DataFrame) -> DataFrame:
+    """Group members dealt into cells, so that any two of different components meet in one.
+
+    A cell holds a slice of the whole group and, marked as ``other``, a slice of
+    the members outside the group's largest component.  A group that is connected but
+    for a few members thus takes rows in proportion to its size.
+    """
+    parts = named.groupBy("group", "label").agg(F.count("node").alias("n"))
+    sizes = parts.groupBy("group").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("top")).where("top.n < size")
+    slices = lambda n: F.ceil(n / SLICE).cast("long")
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    own = lambda n: F.pmod(F.xxhash64("node"), n)
+    all_, others = slices(F.col("size")), slices(F.col("size") - F.col("top.n"))
+    cell = lambda i, j, other: F.struct(F.xxhash64("group", i, j).alias("cell"), F.lit(other).alias("other"))
+    as_any = F.transform(numbers(others), lambda j: cell(own(all_), j, 0))
+    as_other = F.transform(numbers(all_), lambda i: cell(i, own(others), 1))
+    cells = F.when(F.col("label") == F.col("top.label"), as_any).otherwise(F.concat(as_any, as_other))
+    return named.join(sizes, "group").select(F.explode(cells).alias("at"), "node", "label", "bits").select("at.*", "node", "label", "bits")
+
+
+def _all_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by cell, all pairs of different components that their bits do not rule out."""
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = [batch.column(c).to_numpy() for c in ("cell", "other", "node", "label")]
+            rows.append(batch.column("bits").flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1))
+            held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
+        if held is None or not len(held[0]):
+            continue
+        # The last cell may go on in the next batch.
+        whole = len(held[0]) if batch is None else np.searchsorted(held[0], held[0][-1])
+        cell, other, node, label, bits = (x[:whole] for x in held)
+        held = [x[whole:] for x in held]
+        at, pairs = np.arange(whole), []
+        for lag in range(1, whole):
+            at = at[at >= lag]
+            at = at[cell[at] == cell[at - lag]]
+            if not len(at):
+                break
+            met = at[(other[at] != other[at - lag]) & (label[at] != label[at - lag])]
+            met = met[np.bitwise_count(bits[met] ^ bits[met - lag]).sum(axis=1, dtype=np.int64) <= MOST_BITS]
+            pairs.append((node[met], node[met - lag]))
+        if pairs:
+            a, b = (np.concatenate(side) for side in zip(*pairs))
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pairs with both sketches and sets, those that are similar enough."""
     for batch in batches:
@@ -240,8 +292,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     compared = tables.keep(
         texts.join(in_groups, "id").mapInArrow(_keep_sets, "id long, registers binary, shingles binary").dropDuplicates(["id"]), "compared")
 
-    labels = None
+    labels, found = None, True
     for round_ in range(10_000):
+        last = not found
         if round_ == 0:
             pivots = members.groupBy("group").agg(F.min(F.struct("rank", "node", "bits")).alias("pivot"))
             apart = F.aggregate(F.zip_with("bits", "pivot.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
@@ -250,13 +303,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         else:
             named = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
                 "label", F.coalesce("label", "node"))
+        if last:
+            pairs = _sliced(named).repartition("cell").sortWithinPartitions("cell").mapInArrow(_all_near, "a long, b long").distinct()
+        elif round_ > 0:
             open_ = named.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("group")
             order = F.get("bits", F.pmod(F.col("group") + round_, F.lit(BUCKETS // 64)).cast("int"))
             ranked = named.join(open_, "group").select("group", order.alias("order"), "node", "label", "bits")
             met = ranked.repartitionByRange("group", "order").sortWithinPartitions("group", "order", "node").mapInArrow(
                 _nearest, "a long, apart long, b long")
-        best = met.groupBy("a").agg(F.array_sort(F.collect_set(F.struct("apart", "b"))).alias("best"))
-        pairs = tables.keep(best.select("a", F.explode(F.slice("best", 1, CONFIRMED)).alias("best")).select("a", "best.b"), f"pairs{round_}")
+        if not last:
+            best = met.groupBy("a").agg(F.array_sort(F.collect_set(F.struct("apart", "b"))).alias("best"))
+            pairs = best.select("a", F.explode(F.slice("best", 1, CONFIRMED)).alias("best")).select("a", "best.b")
+        pairs = tables.keep(pairs, f"pairs{round_}")
         pivots = tables.keep(pairs.select("b").distinct(), f"pivots{round_}")
         side = lambda s: compared.select(F.col("id").alias(s), F.col("registers").alias(f"{s}_registers"), F.col("shingles").alias(f"{s}_shingles"))
         links = tables.keep(pairs.join(side("a"), "a").join(side("b").join(pivots, "b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")
@@ -264,7 +322,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if found:
             edges = links if labels is None else links.unionByName(labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
             labels = connected_components(edges, tables, f"stars{round_}_")
-        if not found and round_ + 1 >= LEAST_ROUNDS:
+        if last:
             break
     tables.drop("compared", "members")
 

@@ -89,6 +89,24 @@ def test_close_pairs_are_found_among_many_loosely_similar_copies(spark):
     assert {r.id: r.component_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(label))
 
 
+def test_links_are_found_among_many_pairs_just_below_the_limit(spark):
+    template, texts = prose(8, 400), []
+    for k in range(40):
+        copy = list(template)
+        for at in random.Random(k).sample(range(400), 7):
+            copy[at] = f"edit{k}at{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(shingle_hashes(t.encode()).tolist()) for t in texts]
+    links = [(a, b) for a in range(40) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    label = list(range(40))
+    for _ in label:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert 1 < len(set(label)) < 40
+    assert {r.id: r.component_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(label))
+
+
 def test_sketch_estimates_similarity():
     a, b = prose(1, 4000), prose(2, 4000)
     x, y = (shingle_hashes(" ".join(w).encode()) for w in (a, a[:3000] + b[:1000]))
