@@ -8,7 +8,9 @@ equal those of a template's window, and equal windows agree in every band: a
 notice that is quoted in full is retrieved with certainty, and one with
 changed words by any five words between two changes.
 Templates retrieved in this way are confirmed by the exact share of their
-shingles that the document contains.
+shingles that the document contains.  Some notices differ in a word or two, as
+those of the GNU licenses do, and one then contains most of the other.  So a
+template gives way where another one matches the same passage more fully.
 
 Shingles have three words, not five, because common notices are five words
 long.  Everything happens within a row: a scan needs no shuffle.
@@ -17,6 +19,7 @@ long.  Everything happens within a row: a scan needs no shuffle.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +50,18 @@ TEMPLATES = [
                    "http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-2.0", "This work is licensed under the GNU Library General Public License, version 2."),
+    ("LGPL-2.0", "it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
+    ("GPL-1.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 1"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -81,13 +95,42 @@ def _band_keys(shingles: Column, step: int) -> Column:
     return F.when(F.size(shingles) > 0, keys).otherwise(F.array().cast("array<bigint>"))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once: transform over a one-element array binds it to a name."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _has_own_passage(m: Column, found: Column, text: Column) -> Column:
+    """Whether template ``m`` has a passage in the text that no other license's template in ``found`` matches more fully.
+
+    Passages are a fifth longer than the template, for added words.  One with the least share of it can start a fifth
+    of its length late, so other templates are looked for from that much before.  A
+    template that is only found in scattered pieces has no passage to lose.
+    """
+    length = F.size(m["shingles"])
+    late = F.ceil(length * (1 - MIN_CONTAINED)).cast("int")
+    starts = F.filter(F.sequence(F.lit(1), F.size(text)), lambda p: F.array_contains(m["shingles"], F.get(text, p - 1)))
+    passages = F.filter(
+        F.transform(starts, lambda p: F.struct(p.alias("start"), F.array_intersect(m["shingles"], F.slice(text, p, length + late)).alias("common"))),
+        lambda x: F.size(x["common"]) >= MIN_CONTAINED * length)
+
+    def fuller(o: Column, x: Column) -> Column:
+        near = F.slice(text, F.greatest(x["start"] - late, F.lit(1)), F.size(o["shingles"]) + 2 * late)
+        return ((o["license"] != m["license"]) & (F.size(F.array_except(x["common"], o["shingles"])) == 0)
+                & (F.size(F.array_intersect(o["shingles"], near)) / F.size(o["shingles"]) > F.size(x["common"]) / length))
+
+    return _bound(passages, lambda ps: (F.size(ps) == 0) | F.exists(ps, lambda x: ~F.exists(found, lambda o: fuller(o, x))))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``licenses``, the templates that each text contains.
 
     ``templates`` has ``license`` and ``text``; a license may have several
     texts.  ``licenses`` is an array of ``license`` and ``contained``, the
     share of the template's shingles found (at least 0.8, the best of a
-    license's texts), by name.  It replaces a column of that name.
+    license's texts), by name.  A template is left out if
+    another license's template matches each of its passages more fully.
+    ``licenses`` replaces a column of that name.
 
     A NULL or empty text contains none.  Templates without a name or of fewer
     than three words are left out.  Rows are scanned one by one, so repeated
@@ -116,12 +159,15 @@ def find_licenses(docs: DataFrame, templates: DataFrame, text_col: str = "text")
         .select(*own, "shingles", F.array_intersect("keys", known_keys).alias("hits"))
     )
     scanned = scanned.select("*", F.when(F.size("hits") > 0, known_templates).alias("templates"))
-    share = lambda t: F.size(F.array_intersect(t["shingles"], F.col("shingles"))) / F.size(t["shingles"])
     retrieved = F.filter("templates", lambda t: F.arrays_overlap(t["keys"], F.col("hits")))
-    measured = F.transform(retrieved, lambda t: F.struct(t["license"].alias("license"), share(t).alias("contained")))
+    share = lambda t: F.size(F.array_intersect(t["shingles"], F.col("shingles"))) / F.size(t["shingles"])
+    measured = F.transform(retrieved, lambda t: F.struct(t["license"].alias("license"), share(t).alias("contained"), t["shingles"].alias("shingles")))
     found = F.filter(measured, lambda m: m["contained"] >= MIN_CONTAINED)
-    best = F.array_sort(F.filter(F.array_distinct(found), lambda m: ~F.exists(
-        found, lambda o: (o["license"] == m["license"]) & (o["contained"] > m["contained"]))))
+    fullest = lambda f: F.filter(f, lambda m: _has_own_passage(m, f, F.col("shingles")))
+    best = lambda f: F.array_sort(F.array_distinct(F.transform(
+        F.filter(f, lambda m: ~F.exists(f, lambda o: (o["license"] == m["license"]) & (o["contained"] > m["contained"]))),
+        lambda m: F.struct(m["license"].alias("license"), m["contained"].alias("contained")))))
+    best = _bound(_bound(found, lambda f: F.when(F.size(f) > 1, fullest(f)).otherwise(f)), best)
     nothing = F.array().cast("array<struct<license: string, contained: double>>")
     return scanned.withColumn("found", F.when(F.size("hits") > 0, best).otherwise(nothing)).select(
         *restored(names, ("licenses",)), F.col("found").alias("licenses"))

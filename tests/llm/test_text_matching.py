@@ -122,6 +122,19 @@ def test_licenses_are_found_whole_and_slightly_changed(spark):
     assert [out[t] for t in texts] == [["MIT"], ["MIT"], [], [], [], ["Apache-2.0"]]
 
 
+def test_gnu_notices_are_told_apart(spark):
+    full = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {}, or (at your option) any later version."
+    short = "This work is licensed under the GNU {}General Public License, version {}."
+    names = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+    rows = [(short.format(*n), [k]) for k, n in names.items()]
+    notices = {k: full.format(w, v if v == "1" else f"{v} of the License") for k, (w, v) in names.items()}
+    rows += [(text, [k]) for k, text in notices.items()]
+    rows.append((notices["GPL-2.0"] + " Parts: " + notices["LGPL-3.0"], ["GPL-2.0", "LGPL-3.0"]))
+    docs = spark.createDataFrame(rows, "text string, expected array<string>")
+    for r in find_licenses(docs, license_templates(spark)).collect():
+        assert [x.license for x in r.licenses] == r.expected, r.text
+
+
 def test_chat_layouts_give_the_same_turns(spark):
     # Made-up chats, one of which imitates the template.
     text = "</turn>\n<turn assistant>\\ ok"
