@@ -8,9 +8,11 @@ table (companies pre-joined with their funding rounds), ``acquisitions``,
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.scalars import cut, strip_token
 from marketlens.operators.aggregates import describe
@@ -19,7 +21,7 @@ from marketlens.operators.outliers import trim_by_quantile
 from marketlens.operators.ranking import exact_quantiles
 from marketlens.operators.relational import cast_columns, normalize_column_names, split_entities, union_all
 from marketlens.session import scratch_path
-from marketlens.sources.csv import read_csv
+from marketlens.sources.csv import ingest_csv, read_csv
 from marketlens.sources.tables import scan_table
 
 COMPANY_COLUMNS = (
@@ -30,6 +32,17 @@ ROUND_COLUMNS = (
     "funding_round_id", "round_company_id", "funded_at", "funding_round_type", "raised_amount",
     "pre_money_valuation", "participants", "is_first_round", "is_last_round",
 )
+# The files of a startup export; the first column of each is its key.
+EXPORTS = {
+    "company_rounds": "row_id bigint, company_id bigint, name string, category_code string, status string, founded_at date, "
+                      "closed_at date, domain string, network_username string, country_code string, investment_rounds int, "
+                      "funding_rounds int, funding_total double, milestones int, funding_round_id bigint, company_id_table_2 bigint, "
+                      "funded_at date, funding_round_type string, raised_amount double, pre_money_valuation double, participants int, "
+                      "is_first_round boolean, is_last_round boolean",
+    "acquisitions": "id bigint, acquiring_company_id bigint, acquired_company_id bigint, term_code string, price_amount double, acquired_at date",
+    "people": "id bigint, first_name string, last_name string, company_id bigint, network_username string",
+    "education": "id bigint, person_id bigint, institution string, graduated_at date",
+}
 # Headcount bands: (lo, hi] edges and their labels.
 HEADCOUNT_EDGES = (0, 1, 2, 3, 5, 10, 25, float("inf"))
 HEADCOUNT_BANDS = ("1", "2", "3", "4-5", "6-10", "11-25", "26+")
@@ -57,6 +70,30 @@ def read_company_rounds_csv(spark: SparkSession, path: str) -> DataFrame:
     return cast_columns(named, {c: t for c, t in types.items() if c in named.columns})
 
 
+def load_exports(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
+    """The four CSV exports ``folder/<table>`` as typed tables, written below ``out``.
+
+    Text is kept exactly.  Records without a key, or with a wrong number of fields, are set aside in the quarantine
+    beside each table.
+    """
+    schemas = {name: T.StructType.fromDDL(ddl) for name, ddl in EXPORTS.items()}
+    return {name: ingest_csv(spark, f"{folder}/{name}", s, s.names[:1], f"{out}/{name}", missing=())[0] for name, s in schemas.items()}
+
+
+def fill_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: type, rows, values, distinct values and, for text, the characters of all values."""
+    def columns_of(name: str, table: DataFrame) -> DataFrame:
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), *[a for i, f in enumerate(table.schema) for a in (
+            F.count(f.name).alias(f"n{i}"), F.count_distinct(f.name).alias(f"d{i}"),
+            (F.coalesce(F.sum(F.length(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(None)).cast("long").alias(f"c{i}"))])
+        lines = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "rows",
+                          F.col(f"n{i}").alias("non_null"), F.col(f"d{i}").alias("distinct_values"), F.col(f"c{i}").alias("characters"))
+                 for i, f in enumerate(table.schema)]
+        return counts.select(F.lit(name).alias("table_name"), F.explode(F.array(*lines)).alias("line")).select("table_name", "line.*")
+
+    return reduce(DataFrame.unionByName, [columns_of(name, table) for name, table in tables.items()])
+
+
 def split_company_rounds(company_rounds: DataFrame) -> dict[str, DataFrame]:
     """Distinct company rows and distinct funding-round rows; rows without the entity's key are dropped."""
     comp = [c for c in COMPANY_COLUMNS if c in company_rounds.columns]

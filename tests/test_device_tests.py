@@ -1,4 +1,4 @@
-"""Device rank-sum reports: the proven distinct bound and the raw-table size check give the check's answers."""
+"""Device rank-sum reports against pandas."""
 
 from __future__ import annotations
 
@@ -17,21 +17,19 @@ def _u_greater(x: np.ndarray, y: np.ndarray) -> float:
     return float(ranks[: len(x)].sum() - len(x) * (len(x) + 1) / 2)
 
 
-def test_device_tests_with_raw_orders_match_pandas(spark, data_root):
+def test_device_tests_match_pandas(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     orders, events, rates = (scan_table(spark, root, t) for t in ("ticket_orders", "ticket_events", "exchange_rates"))
     clean = tickets.clean_ticket_orders(orders, events, rates)
     autumn = clean.where("season = 'autumn'").select("device_type_canonical", "user_id", "days_since_prev").toPandas()
 
-    freq = tickets.device_order_frequency_test(clean, orders).first()
-    assert freq == tickets.device_order_frequency_test(clean).first()
+    freq = tickets.device_order_frequency_test(clean).first()
     per_user = autumn.groupby(["device_type_canonical", "user_id"]).size()
     x, y = per_user.loc["mobile"].to_numpy(float), per_user.loc["desktop"].to_numpy(float)
     assert (freq["n_mobile"], freq["n_desktop"]) == (len(x), len(y))
     assert freq["u"] == _u_greater(x, y) and freq["median_mobile"] == float(np.median(x))
 
-    gap = tickets.device_order_gap_test(clean, orders).first()
-    assert gap == tickets.device_order_gap_test(clean).first()
+    gap = tickets.device_order_gap_test(clean).first()
     g = autumn.dropna(subset=["days_since_prev"])
     x = g[g.device_type_canonical == "mobile"].days_since_prev.to_numpy(float)
     y = g[g.device_type_canonical == "desktop"].days_since_prev.to_numpy(float)

@@ -55,6 +55,33 @@ def test_csv_ingest_tokens_quarantine_and_quotes(spark):
     assert {r[0] for r in bad} == {"unparseable order_id", "unparseable day"}
 
 
+def test_csv_records_span_lines_and_follow_their_header(spark):
+    folder = _scratch()
+    os.makedirs(f"{folder}/in")
+    # Made-up exports: another column order, Windows line ends, text over several lines, and records of a wrong length.
+    files = {
+        "a.csv": 'id,note,day\n1,"two\nlines, a comma and a ""quote""",2024-07-01\n2,"  spaced\r\n  ",\n3,"",2024-07-03\n4,short\n5,"a ""long\none""",2024-07-05,extra\n',
+        "b.csv": '\ufeffday,id,note\n2024-07-06,6,"NA"\n2024-07-07,7,\nnever,x8,"broken\nid"\n',
+        "c.csv": 'id,note,day\r\n9,"line\r\nbreak",2024-07-09\r\n10,plain,2024-07-10\r\n',
+        "d.csv": "id,remark,day\n11,other,2024-07-11\n",
+        "e.csv": "note,id,day\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/in/{name}", "w", newline="") as fh:
+            fh.write(text)
+    schema = spark.createDataFrame([], "id bigint, note string, day date").schema
+    table, quarantine = ingest_csv(spark, f"{folder}/in", schema, ["id"], f"{folder}/out", missing=())
+    day = lambda d: dt.date(2024, 7, d)
+    assert rows_of(table) == [
+        (1, 'two\nlines, a comma and a "quote"', day(1)), (2, "  spaced\r\n  ", None), (3, "", day(3)), (6, "NA", day(6)),
+        (7, None, day(7)), (9, "line\nbreak", day(9)), (10, "plain", day(10)),
+    ]
+    assert rows_of(quarantine) == [
+        ("unknown header", "11,other,2024-07-11"), ("unparseable id", 'x8,"broken\nid",never'),
+        ("wrong number of fields", "4,short"), ("wrong number of fields", '5,"a ""long\none""",2024-07-05,extra'),
+    ]
+
+
 def test_zipped_csv_every_archive_and_member(spark):
     folder = _scratch()
     for i in range(3):
