@@ -10,7 +10,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalars import normal_sf, round_half_even
@@ -28,6 +28,8 @@ from marketlens.operators.experiments import (
 )
 from marketlens.operators.outliers import trim_by_quantile
 from marketlens.operators.profiling import duplicate_profile
+from marketlens.operators.relational import union_all
+from marketlens.operators.resampling import bootstrap_mean_difference
 from marketlens.operators.stats import mann_whitney_u, required_sample_size, two_proportion_z
 from marketlens.sources.tables import scan_table
 
@@ -262,3 +264,64 @@ FROM ab_participants p JOIN (
   SELECT user_id, ab_test, count(*) AS n FROM ab_participants GROUP BY user_id, ab_test HAVING count(*) > 1) k
 ON p.user_id IS NOT DISTINCT FROM k.user_id AND p.ab_test IS NOT DISTINCT FROM k.ab_test
 """
+
+
+def ab_cleaning_attrition(participants: DataFrame, events: DataFrame, test_name: str = MAIN_TEST, horizon_days: int = 7) -> DataFrame:
+    """Rows and users of participants and events at each cleaning step of the readout, and what each step removes."""
+    of_test = participants.where(F.col("ab_test") == test_name)
+    eligible = exclude_cross_test_users(participants, test_name, TREATMENT)
+    distinct = events.distinct()
+    of_eligible = distinct.join(eligible.select("user_id").distinct(), "user_id", "left_semi")
+    stages = {
+        "ab_participants": [("raw", of_test), ("distinct", of_test.distinct()), ("eligible", eligible)],
+        "ab_events": [("raw", events), ("distinct", distinct), ("eligible", of_eligible), ("horizon", events_within_horizon(of_eligible, horizon_days))],
+    }
+    figures = [df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")).select(
+        F.lit(table).alias("table_name"), F.lit(stage).alias("stage"), F.lit(order).alias("stage_order"), "rows", "users")
+        for table, steps in stages.items() for order, (stage, df) in enumerate(steps, 1)]
+    before = lambda c: F.lag(c).over(Window.partitionBy("table_name").orderBy("stage_order"))  # seven rows in all
+    removed = lambda c: F.coalesce(before(c) - F.col(c), F.lit(0))
+    share = F.when(F.col("stage_order") == 1, 0.0).otherwise(F.try_divide(100.0 * removed("rows"), before("rows")))
+    return union_all(figures).select("*", removed("rows").alias("removed_rows"), removed("users").alias("removed_users"), share.alias("removed_pct"))
+
+
+def ab_spend_lift(participants: DataFrame, events: DataFrame, test_name: str = MAIN_TEST, horizon_days: int = 7) -> DataFrame:
+    """Difference in mean spend per visitor between the arms, with a 95% interval from resampled visitors.
+
+    Visitors and their events are those of the cleaned readout.  Prices that are no numbers count as zero.
+    """
+    members = exclude_cross_test_users(participants, test_name, TREATMENT).select("arm", "user_id").distinct()
+    price = F.when(F.col("event_name") == "purchase", F.col("details").try_cast("double"))
+    spend = events_within_horizon(events.distinct(), horizon_days).groupBy("user_id").agg(F.coalesce(F.sum(price), F.lit(0.0)).alias("spend"))
+    visitors = members.join(spend, "user_id")
+    own = lambda arm: F.when(F.col("arm") == arm, F.col("spend"))
+    means = visitors.agg(F.count(own(CONTROL)).alias("visitors_a"), F.avg(own(CONTROL)).alias("mean_a"), F.count(own(TREATMENT)).alias("visitors_b"), F.avg(own(TREATMENT)).alias("mean_b"))
+    return means.crossJoin(bootstrap_mean_difference(visitors, "spend", "arm", CONTROL, TREATMENT, "user_id")).select(
+        "visitors_a", "mean_a", "visitors_b", "mean_b", (F.col("mean_b") - F.col("mean_a")).alias("diff"), "lower", "upper")
+
+
+def run_ab_cleaning_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """What each cleaning step of the main test's readout keeps and removes."""
+    return ab_cleaning_attrition(*_ab(spark, root))
+
+
+def run_ab_spend_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per visitor in the arms of the main test."""
+    return ab_spend_lift(*_ab(spark, root))
+
+
+AB_CLEANING_ATTRITION_SQL = f"""
+WITH p AS (SELECT * FROM ab_participants WHERE ab_test = 'new_checkout_test'), el AS ({AB_EXCLUDE_CROSS_TEST_USERS_SQL}),
+e AS (SELECT DISTINCT * FROM ab_events), ee AS (SELECT * FROM e WHERE user_id IN (SELECT user_id FROM el)),
+a AS (SELECT user_id, min(event_dt) AS start FROM ee WHERE event_name = 'registration' GROUP BY 1),
+h AS (SELECT ee.user_id FROM ee JOIN a USING (user_id) WHERE floor((epoch_us(event_dt) - epoch_us(start)) / 86400000000) <= 6),
+s AS (SELECT 'ab_participants' AS t, 'raw' AS stage, 1 AS n, count(*) AS r, count(DISTINCT user_id) AS u FROM p
+  UNION ALL SELECT 'ab_participants', 'distinct', 2, count(*), count(DISTINCT user_id) FROM (SELECT DISTINCT * FROM p)
+  UNION ALL SELECT 'ab_participants', 'eligible', 3, count(*), count(DISTINCT user_id) FROM el
+  UNION ALL SELECT 'ab_events', 'raw', 1, count(*), count(DISTINCT user_id) FROM ab_events
+  UNION ALL SELECT 'ab_events', 'distinct', 2, count(*), count(DISTINCT user_id) FROM e
+  UNION ALL SELECT 'ab_events', 'eligible', 3, count(*), count(DISTINCT user_id) FROM ee
+  UNION ALL SELECT 'ab_events', 'horizon', 4, count(*), count(DISTINCT user_id) FROM h),
+l AS (SELECT *, lag(r) OVER w AS pr, lag(u) OVER w AS pu FROM s WINDOW w AS (PARTITION BY t ORDER BY n))
+SELECT t, stage, n, r, u, coalesce(pr - r, 0), coalesce(pu - u, 0), CASE WHEN n = 1 THEN 0.0 WHEN pr > 0 THEN 100.0 * (pr - r) / pr END::DOUBLE FROM l
+"""

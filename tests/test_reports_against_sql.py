@@ -7,10 +7,10 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows, rows_of
-from marketlens.plans import experiments, game, listings, tickets
+from marketlens.plans import company_network, experiments, game, item_sales, listing_prices, listings, ticket_buyers, tickets
 
 TABLES = ["races", "game_items", "players", "purchases", "ticket_events", "exchange_rates", "ticket_orders",
-          "ab_participants", "ab_events", "localities", "flats", "adverts"]
+          "ab_participants", "ab_events", "localities", "flats", "adverts", "company_rounds", "acquisitions", "people", "education"]
 
 REPORTS = {
     "listing_inliers": (listings.run_listing_inliers, listings.LISTING_INLIERS_SQL),
@@ -61,6 +61,15 @@ REPORTS = {
                                     experiments.AB_EVENTS_DUPLICATE_PROFILE_SQL),
     "ab_participant_duplicate_rows": (experiments.run_ab_participant_duplicate_rows,
                                       experiments.AB_PARTICIPANT_DUPLICATE_ROWS_SQL),
+    "ab_cleaning_attrition": (experiments.run_ab_cleaning_attrition, experiments.AB_CLEANING_ATTRITION_SQL),
+    "ticket_cohort_retention": (ticket_buyers.run_ticket_cohort_retention, ticket_buyers.TICKET_COHORT_RETENTION_SQL),
+    "device_sample_summary": (ticket_buyers.run_device_sample_summary, ticket_buyers.DEVICE_SAMPLE_SUMMARY_SQL),
+    "operator_revenue_statement": (ticket_buyers.run_operator_revenue_statement, ticket_buyers.OPERATOR_REVENUE_STATEMENT_SQL),
+    "company_dossier": (company_network.run_company_dossier, company_network.COMPANY_DOSSIER_SQL),
+    "company_ultimate_owners": (company_network.run_company_ultimate_owners, company_network.COMPANY_ULTIMATE_OWNERS_SQL),
+    "items_bought_together": (item_sales.run_items_bought_together, item_sales.ITEMS_BOUGHT_TOGETHER_SQL),
+    "player_segments": (item_sales.run_player_segments, item_sales.PLAYER_SEGMENTS_SQL),
+    "listing_survival": (listing_prices.run_listing_survival, listing_prices.LISTING_SURVIVAL_SQL),
 }
 
 
