@@ -54,6 +54,21 @@ def ultimate_owners(acquisitions: DataFrame) -> DataFrame:
         "company_id", "owner_id", F.col("end").alias("ultimate_owner_id"), F.col("steps").cast("int").alias("links"), "circular")
 
 
+def fund_outcomes(funds: DataFrame, investments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per fund: rounds and companies it invested in, and how many of those companies were sold or went public.
+
+    ``funds`` has ``fund_id`` and ``name``, ``investments`` ``fund_id``, ``round`` and ``company_id``, and ``companies``
+    ``company_id`` and ``status``.  Repeated investments count once, and funds without any have zeros.
+    """
+    rounds = investments.groupBy("fund_id").agg(F.count_distinct("round").alias("rounds"))
+    exited = companies.where(F.col("status").isin("acquired", "ipo")).select("company_id", F.lit(1).alias("exit"))
+    held = investments.where("company_id IS NOT NULL").select("fund_id", "company_id").distinct().join(exited, "company_id", "left").groupBy("fund_id").agg(
+        F.count(F.lit(1)).alias("companies"), F.count("exit").alias("exits"))
+    number = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return funds.join(rounds, "fund_id", "left").join(held, "fund_id", "left").select(
+        "fund_id", "name", number("rounds"), number("companies"), number("exits"), F.try_divide("exits", "companies").alias("exit_share"))
+
+
 def run_company_dossier(spark: SparkSession, root: str) -> DataFrame:
     """The company dossier of the startup tables under ``root``."""
     return company_dossier(*(scan_table(spark, root, t) for t in ("company_rounds", "acquisitions", "people", "education")))

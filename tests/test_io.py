@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import random
 import tempfile
 import zipfile
 
@@ -100,6 +101,44 @@ def test_zipped_csv_every_archive_and_member(spark):
     assert (3, "u3", dt.date(2024, 7, 4), None) in got
 
 
+def test_zipped_csv_round_trip(spark):
+    from marketlens.sinks.zipped import write_zipped_csv
+
+    folder = f"{_scratch()}/zips"
+    rows = [(i, None if i % 7 == 0 else f'text {i}, "quoted"\nand broken', dt.date(2024, 7, 1) if i % 3 else None, i / 3) for i in range(100)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    archives = write_zipped_csv(df.repartition(3), folder, archive_rows=20).collect()
+    assert sum(r.rows for r in archives) == 100 and max(r.rows for r in archives) == 20
+    assert sorted(os.path.basename(r.path) for r in archives) == sorted(os.listdir(folder))
+    with zipfile.ZipFile(archives[0].path) as z:
+        assert z.testzip() is None and z.read(z.namelist()[0]).startswith(b"order_id,user_id,day,amount\n")
+    assert rows_of(read_zipped_csv(spark, folder, df.schema)) == rows_of(df)
+    assert write_zipped_csv(df.limit(0), f"{folder}-none").isEmpty()
+
+
+def test_buyer_rhythm_stream_late_orders_and_restart(spark, monkeypatch):
+    from marketlens.plans.tickets import days_since_previous_order
+    from marketlens.streaming import buyer_rhythm
+
+    folder, r = _scratch(), random.Random(3)
+    at = lambda: dt.datetime(2024, r.randint(1, 12), r.randint(1, 28), r.randint(0, 23))
+    orders = spark.createDataFrame([(i, r.choice("abcdefAB"), at()) for i in range(60)] + [(99, "once", at())], "order_id long, user_id string, created_ts_msk timestamp_ntz")
+    run = lambda: buyer_rhythm.run_buyer_rhythm_stream(spark, f"{folder}/in", orders.schema, f"{folder}/out", f"{folder}/state")
+    orders.where("order_id % 3 = 0").write.parquet(f"{folder}/in/1")
+    run()
+    orders.where("order_id % 3 = 1").write.parquet(f"{folder}/in/2")
+    with monkeypatch.context() as m:  # stopped after the state was updated and before the table was
+        m.setattr(buyer_rhythm, "merge_batch", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    orders.where("order_id % 3 = 2").write.parquet(f"{folder}/in/3")
+    gaps = orders.join(days_since_previous_order(orders).drop("user_id"), "order_id").groupBy("user_id").agg(
+        F.count("*").alias("orders"), F.min("created_ts_msk"), F.max("created_ts_msk"), F.max("days_since_prev_calc").cast("int"),
+        F.max_by("days_since_prev_calc", F.struct("created_ts_msk", "order_id")).cast("int"))
+    assert rows_of(run()) == rows_of(gaps)
+    assert rows_of(run()) == rows_of(gaps)
+
+
 def test_merge_replay_and_restart(spark):
     folder = _scratch()
     target = f"{folder}/target"
