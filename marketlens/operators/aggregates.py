@@ -103,6 +103,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -
     """
     by = list(by)
     vals = df.select(*by, F.col(col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    vals = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__n"))
     rng = vals.groupBy(*by).agg(F.min("__v").alias("__min"), F.max("__v").alias("__max"))
     width = (F.col("__max") - F.col("__min")) / F.lit(float(bins))
     edges = rng.select(
@@ -114,7 +115,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: Sequence[str] = ()) -
     tagged = _null_safe_join(vals, edges, by)
     above = F.size(F.filter("__inner", lambda e: e <= F.col("__v")))
     tagged = tagged.withColumn("__bin", F.when(F.col("__max") == F.col("__min"), F.lit(1)).otherwise(F.lit(1) + above))
-    counts = tagged.groupBy(*by, "__bin").agg(F.count(F.lit(1)).alias("rows"))
+    counts = tagged.groupBy(*by, "__bin").agg(F.sum("__n").alias("rows"))
     grid = edges.select(
         *by,
         "__min",
@@ -149,7 +150,8 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5)
     by = list(by)
     vals = df.select(*by, F.col(col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     fences = iqr_fences(vals, "__v", by, k)
-    tagged = _null_safe_join(vals, fences, by)
+    # Values are counted first, so that a large group is joined as its distinct values and not as its rows.
+    tagged = _null_safe_join(vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__n")), fences, by)
     inside = (F.col("__v") >= F.col("lower_fence")) & (F.col("__v") <= F.col("upper_fence"))
     stats = tagged.groupBy(*by).agg(
         F.first("q1").alias("q1"),
@@ -159,8 +161,8 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5)
         F.first("upper_fence").alias("upper_fence"),
         F.min(F.when(inside, F.col("__v"))).alias("low_whisker"),
         F.max(F.when(inside, F.col("__v"))).alias("high_whisker"),
-        F.count_if(~inside).alias("outliers"),
-        (F.lit(100.0) * F.count_if(F.col("__v") < F.col("upper_fence")) / F.count(F.lit(1))).alias("pct_below_upper"),
+        F.coalesce(F.sum(F.when(~inside, F.col("__n"))), F.lit(0)).alias("outliers"),
+        (F.lit(100.0) * F.coalesce(F.sum(F.when(F.col("__v") < F.col("upper_fence"), F.col("__n"))), F.lit(0)) / F.sum("__n")).alias("pct_below_upper"),
     )
     return stats
 

@@ -117,15 +117,15 @@ def listing_seasonality(flats: DataFrame, adverts: DataFrame, localities: DataFr
         (safe_ratio("last_price", "total_area")).alias("price_sqm"),
         "total_area",
     )
-    pubs = t.groupBy(F.col("pub_month").alias("month")).agg(
-        F.count(F.lit(1)).alias("publications"),
-        F.avg("price_sqm").alias("mean_price_sqm"),
-        F.avg("total_area").alias("mean_area"),
-    )
-    pubs = rank_groups(pubs, "publications", "pub_rank")
-    rems = t.groupBy(F.col("rem_month").alias("month")).agg(F.count(F.lit(1)).alias("removals"))
-    rems = rank_groups(rems, "removals", "rem_rank")
-    j = pubs.join(rems, "month", "inner")
+    # One pass over the listings; both sides of the report follow from at most 156 pairs of months.
+    pairs = t.groupBy("pub_month", "rem_month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price_sqm").alias("price"), F.count("price_sqm").alias("prices"), F.sum("total_area").alias("area"))
+    figures = lambda month, pubs, rems: F.struct(F.col(month).alias("month"), *[(F.col(c) if on else F.lit(None)).alias(a) for c, a, on in (
+        ("n", "publications", pubs), ("n", "removals", rems), ("price", "price", pubs), ("prices", "prices", pubs), ("area", "area", pubs))])
+    sides = pairs.select(F.explode(F.array(figures("pub_month", True, False), figures("rem_month", False, True))).alias("f")).select("f.*")
+    j = sides.groupBy("month").agg(*[F.sum(c).alias(c) for c in ("publications", "removals", "price", "prices", "area")])
+    j = rank_groups(rank_groups(j, "publications", "pub_rank"), "removals", "rem_rank").where("month IS NOT NULL AND publications > 0 AND removals > 0")
+    j = j.withColumns({"mean_price_sqm": safe_ratio("price", "prices"), "mean_area": safe_ratio("area", "publications")})
     return j.select(
         F.col("month").cast("int"),
         F.col("publications").cast("bigint"),

@@ -21,6 +21,7 @@ from marketlens.operators.outliers import trim_by_quantile
 from marketlens.operators.ranking import exact_quantiles
 from marketlens.operators.relational import cast_columns, normalize_column_names, split_entities, union_all
 from marketlens.session import scratch_path
+from marketlens.sinks.interim import written
 from marketlens.sources.csv import ingest_csv, read_csv
 from marketlens.sources.tables import scan_table
 
@@ -220,7 +221,9 @@ def category_price_leaders(companies: DataFrame, acquisitions: DataFrame, k: int
     deals = funded_companies(companies).join(
         acquisitions.select(F.col("acquired_company_id").alias("company_id"), "price_amount"), "company_id", "inner"
     ).select("category_code", price)
-    trimmed = trim_by_quantile(deals, "price", 0.01, 0.99, inclusive=False)
+    # Written once, so that the cut-offs, medians and deviations do not join the tables again.
+    folder = scratch_path(companies.sparkSession, "category-prices")
+    trimmed = written(trim_by_quantile(written(deals, f"{folder}/deals"), "price", 0.01, 0.99, inclusive=False), f"{folder}/trimmed")
     med = exact_quantiles(trimmed, "price", [0.5], names=["median"], by=["category_code"])
     g = trimmed.groupBy("category_code").agg(F.stddev_samp("price").alias("std"), F.count(F.lit(1)).alias("deals"))
     stats = g.join(med, "category_code", "left").where(

@@ -77,7 +77,8 @@ def revenue_cutoffs(complete: DataFrame) -> DataFrame:
 def trim_revenue(complete: DataFrame, cuts: DataFrame) -> DataFrame:
     """Listed-currency orders with revenue at or below their currency's cut-off."""
     listed = complete.where(F.col("currency_code").isin(*CURRENCIES))
-    return apply_group_cutoffs(listed, cuts, "revenue", ["currency_code"])
+    # One row per listed currency, so the orders are compared where they are.
+    return apply_group_cutoffs(listed, F.broadcast(cuts), "revenue", ["currency_code"])
 
 
 def deduplicate_orders(trimmed: DataFrame) -> DataFrame:
@@ -130,19 +131,21 @@ def write_clean_ticket_orders(orders: DataFrame, events: DataFrame, rates: DataF
     The joined orders (``out/complete``) and the per-currency revenue
     cut-offs (``out/revenue_cuts``) are written first and read back, so the
     joins and the exact percentile run once: the trim, the de-duplication
-    and the stage counts all start from the written tables, and a lost
+    and the stage counts all start from the written tables, the events'
+    columns are attached to the orders that are left, and a lost
     executor costs a re-read, not a re-run of the joins.  Overwriting makes
     a restarted job leave one copy of each table.  Returns the cleaned
     table read back.
     """
     spark = orders.sparkSession
     raw = orders.select(*ORDER_COLUMNS)
-    complete_orders(orders, events, rates).write.mode("overwrite").parquet(f"{out}/complete")
+    complete_orders(orders, events, rates).drop(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/complete")
     complete = spark.read.parquet(f"{out}/complete")
     revenue_cutoffs(complete).write.mode("overwrite").parquet(f"{out}/revenue_cuts")
     cuts = spark.read.parquet(f"{out}/revenue_cuts")
     trimmed = trim_revenue(complete, cuts)
-    enrich_clean_orders(deduplicate_orders(trimmed)).write.mode("overwrite").parquet(f"{out}/orders")
+    described = deduplicate_orders(trimmed).join(events.select("event_id", *EVENT_COLUMNS), "event_id")
+    enrich_clean_orders(described).write.mode("overwrite").parquet(f"{out}/orders")
     written = spark.read.parquet(f"{out}/orders")
     stages = [("raw", raw), ("complete", complete), ("trimmed", trimmed), ("deduplicated", written)]
     row_attrition(stages).write.mode("overwrite").parquet(f"{out}/attrition")
@@ -347,7 +350,9 @@ def run_clean_ticket_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ticket_cleaning_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Stage-by-stage row counts of the cleaning of the orders under ``root``."""
-    return ticket_cleaning_attrition(*_tables(spark, root))
+    out = scratch_path(spark, "ticket-orders-clean")
+    write_clean_ticket_orders(*_tables(spark, root), out)
+    return spark.read.parquet(f"{out}/attrition")
 
 
 def run_days_since_previous_order(spark: SparkSession, root: str) -> DataFrame:
