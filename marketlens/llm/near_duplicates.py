@@ -12,13 +12,12 @@
    are first compared by the lowest bit of each register, which is 64 bytes a
    document, and go on with those that they resemble most.  In the first round
    every group has one pivot for all members, the document with the most company,
-   which is the centre of the group.  In later rounds members are sorted by part of
-   their bits, each time another part, and compared with their neighbours in that
-   order.  So a round takes time in proportion to the documents, however large the
-   groups are.  Documents already connected are not compared again.  When a round
-   finds no new link, a last one compares all members of a group that are still in
-   different components, and confirms every pair that their bits do not rule out.
-   Groups are cut into slices for this, so that no task holds a large one.
+   which is the centre of the group.  In the second, members are sorted by part of
+   their bits and compared with their neighbours in that order.  These two take time in
+   proportion to the documents, however large the groups are, and find most links.  The
+   third brings the full sets of a group's members together, compares all that are still
+   in different components, and passes on only the links that join them.  Groups are cut
+   into slices for this, so that no task holds a large one.
 4. A pair is then judged by its registers, corrected for registers that agree
    by chance, and confirmed on the full shingle sets.
 5. Confirmed links are joined into components by repeated star contraction.
@@ -41,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import Interim, positional, restored
+from marketlens.operators.skew import spread_join
 from marketlens.sources.tables import scan_table
 
 SHINGLE_WORDS = 5
@@ -55,11 +55,12 @@ MARGIN = 4
 #: Most of the lowest register bits in which linked documents differ: half of the registers that disagree, and a margin.
 MOST_BITS = math.ceil(BUCKETS * (1 - MIN_PERCENT / 100) / 2 + MARGIN * math.sqrt(BUCKETS * (1 - (MIN_PERCENT / 100) ** 2) / 4))
 #: Members of a group that each one is compared with in a round of neighbours, and the best of them that are confirmed.
-#: Both only decide how soon links are found: the last round misses none.
+#: Both only decide how soon links are found: the third round misses none.
 NEIGHBOURS = 64
 CONFIRMED = 2
-#: Members in a slice of a group in the last round.
+#: Members in a slice of a group in the third round, and shingles that they are compared by at once.
 SLICE = 256
+COLUMNS = 4096
 
 _HASH_BITS = 64 - BUCKET_BITS
 _LEAST_ESTIMATE = MIN_PERCENT / 100 - MARGIN * math.sqrt(MIN_PERCENT / 100 * (1 - MIN_PERCENT / 100) / BUCKETS)
@@ -175,8 +176,8 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sliced(named: DataFrame) -> DataFrame:
     """Group members dealt into cells, so that any two of different components meet in one.
 
-    A cell holds a slice of the whole group and, marked as ``other``, a slice of
-    the members outside the group's largest component.  A group that is connected but
+    A cell holds a slice of the whole group and a slice of the members outside the
+    group's largest component.  A group that is connected but
     for a few members thus takes rows in proportion to its size.
     """
     parts = named.groupBy("group", "label").agg(F.count("node").alias("n"))
@@ -185,39 +186,54 @@ def _sliced(named: DataFrame) -> DataFrame:
     numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
     own = lambda n: F.pmod(F.xxhash64("node"), n)
     all_, others = slices(F.col("size")), slices(F.col("size") - F.col("top.n"))
-    cell = lambda i, j, other: F.struct(F.xxhash64("group", i, j).alias("cell"), F.lit(other).alias("other"))
-    as_any = F.transform(numbers(others), lambda j: cell(own(all_), j, 0))
-    as_other = F.transform(numbers(all_), lambda i: cell(i, own(others), 1))
-    cells = F.when(F.col("label") == F.col("top.label"), as_any).otherwise(F.concat(as_any, as_other))
-    return named.join(sizes, "group").select(F.explode(cells).alias("at"), "node", "label", "bits").select("at.*", "node", "label", "bits")
-
-
-def _all_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by cell, all pairs of different components that their bits do not rule out."""
-    held = None
+    as_any = F.transform(numbers(others), lambda j: F.xxhash64("group", own(all_), j))
+    as_other = F.transform(numbers(all_), lambda i: F.xxhash64("group", i, own(others)))
+    cells = F.when(F.col("label") == F.col("top.label"), as_any).otherwise(F.array_union(as_any, as_other))
+    return named.select("group", "node", "label").join(sizes, "group").select(F.explode(cells).alias("cell"), "node", "label")
+
+
+def _connected(node: np.ndarray, label: np.ndarray, sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Of the members of a cell, each with the smallest that links lead to, for links between different components."""
+    n = np.array([len(s) // 6 for s in sets])
+    shingles, columns, counts = np.unique(_unpack(b"".join(sets)), return_inverse=True, return_counts=True)
+    # A shingle of one member is in no intersection.
+    numbers = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[columns]
+    order = np.argsort(numbers, kind="stable")[np.count_nonzero(numbers < 0):]
+    numbers, owners = numbers[order], np.repeat(np.arange(len(n)), n)[order]
+    common = np.zeros((len(n), len(n)), np.float32)
+    for start in range(0, numbers[-1] + 1 if len(numbers) else 0, COLUMNS):
+        at = slice(*np.searchsorted(numbers, [start, start + COLUMNS]))
+        held = np.zeros((len(n), min(COLUMNS, numbers[-1] + 1 - start)), np.float32)
+        held[owners[at], numbers[at] - start] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    linked = (100 * common >= MIN_PERCENT * (n[:, None] + n - common)) & (label[:, None] != label)
+    least, before = np.arange(len(n)), None
+    while before is None or (least != before).any():
+        before = least
+        least = np.minimum(least, np.where(linked, least, len(n)).min(axis=1))
+    found = least < np.arange(len(n))
+    return node[found], node[least[found]]
+
+
+def _all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by cell, links that join all components that belong together; no more rows than it is given."""
+    held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
-        if batch is not None:
-            rows = [batch.column(c).to_numpy() for c in ("cell", "other", "node", "label")]
-            rows.append(batch.column("bits").flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1))
-            held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
-        if held is None or not len(held[0]):
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+            if held[0].column("cell")[0] == batch.column("cell")[-1]:
+                continue  # the cell may go on in the next batch
+        elif batch is not None or not held:
             continue
-        # The last cell may go on in the next batch.
-        whole = len(held[0]) if batch is None else np.searchsorted(held[0], held[0][-1])
-        cell, other, node, label, bits = (x[:whole] for x in held)
-        held = [x[whole:] for x in held]
-        at, pairs = np.arange(whole), []
-        for lag in range(1, whole):
-            at = at[at >= lag]
-            at = at[cell[at] == cell[at - lag]]
-            if not len(at):
-                break
-            met = at[(other[at] != other[at - lag]) & (label[at] != label[at - lag])]
-            met = met[np.bitwise_count(bits[met] ^ bits[met - lag]).sum(axis=1, dtype=np.int64) <= MOST_BITS]
-            pairs.append((node[met], node[met - lag]))
-        if pairs:
-            a, b = (np.concatenate(side) for side in zip(*pairs))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+        rows = pa.Table.from_batches(held)
+        cell = rows["cell"].to_numpy()
+        whole = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
+        held = rows.slice(whole).combine_chunks().to_batches()
+        starts = np.flatnonzero(np.append(True, cell[1:whole] != cell[:whole - 1]))
+        node, label, sets = rows["node"].to_numpy(), rows["label"].to_numpy(), rows["shingles"]
+        pairs = [_connected(node[i:j], label[i:j], sets.slice(i, j - i).to_pylist()) for i, j in zip(starts, [*starts[1:], whole])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*pairs)], ["a", "b"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,19 +298,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     classes = documents.where("n > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"), F.first("groups").alias("groups"), F.first("bits").alias("bits"))
     members = classes.select("node", F.explode("groups").alias("group"))
-    # Counts nodes, not rows, so that both uses of the members read the same columns and share one shuffle.
-    shared = members.groupBy("group").agg(F.count("node").alias("size")).where("size > 1")
+    # Both uses of the members read the same columns and share one shuffle.
+    shared = members.groupBy("group").agg(F.count("node").alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("size > 1")
+    # Similar documents share several bands; of groups with the same members, one is enough.
+    shared = shared.groupBy("size", "mark").agg(F.min("group").alias("group"), F.sum("size").alias("weight")).select("group", "weight")
     members = members.join(shared, "group")
-    company = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    company = members.groupBy("node").agg((-F.sum("weight")).alias("rank"))
     members = tables.keep(members.select("group", "node").join(company, "node").join(classes.select("node", "bits"), "node"), "members")
     # Written first, so that its size is known and a small one is broadcast instead of moving all texts.
     in_groups = tables.keep(members.select(F.col("node").alias("id")).distinct(), "in_groups")
     compared = tables.keep(
         texts.join(in_groups, "id").mapInArrow(_keep_sets, "id long, registers binary, shingles binary").dropDuplicates(["id"]), "compared")
 
-    labels, found = None, True
-    for round_ in range(10_000):
-        last = not found
+    labels = None
+    for round_ in range(3):
+        last = round_ == 2
         if round_ == 0:
             pivots = members.groupBy("group").agg(F.min(F.struct("rank", "node", "bits")).alias("pivot"))
             apart = F.aggregate(F.zip_with("bits", "pivot.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
@@ -304,30 +322,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             named = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn(
                 "label", F.coalesce("label", "node"))
         if last:
-            pairs = _sliced(named).repartition("cell").sortWithinPartitions("cell").mapInArrow(_all_near, "a long, b long").distinct()
-        elif round_ > 0:
-            open_ = named.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("group")
-            order = F.get("bits", F.pmod(F.col("group") + round_, F.lit(BUCKETS // 64)).cast("int"))
-            ranked = named.join(open_, "group").select("group", order.alias("order"), "node", "label", "bits")
-            met = ranked.repartitionByRange("group", "order").sortWithinPartitions("group", "order", "node").mapInArrow(
-                _nearest, "a long, apart long, b long")
-        if not last:
+            cells = _sliced(named).join(compared.select(F.col("id").alias("node"), "shingles"), "node")
+            links = tables.keep(cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_all_links, "a long, b long"), f"links{round_}")
+        else:
+            if round_ > 0:
+                open_ = named.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("group")
+                order = F.get("bits", F.pmod(F.col("group") + round_, F.lit(BUCKETS // 64)).cast("int"))
+                ranked = named.join(open_, "group").select("group", order.alias("order"), "node", "label", "bits")
+                met = ranked.repartitionByRange("group", "order").sortWithinPartitions("group", "order", "node").mapInArrow(
+                    _nearest, "a long, apart long, b long")
             best = met.groupBy("a").agg(F.array_sort(F.collect_set(F.struct("apart", "b"))).alias("best"))
-            pairs = best.select("a", F.explode(F.slice("best", 1, CONFIRMED)).alias("best")).select("a", "best.b")
-        pairs = tables.keep(pairs, f"pairs{round_}")
-        pivots = tables.keep(pairs.select("b").distinct(), f"pivots{round_}")
-        side = lambda s: compared.select(F.col("id").alias(s), F.col("registers").alias(f"{s}_registers"), F.col("shingles").alias(f"{s}_shingles"))
-        links = tables.keep(pairs.join(side("a"), "a").join(side("b").join(pivots, "b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")
-        found = not links.isEmpty()
-        if found:
+            pairs = tables.keep(best.select("a", F.explode(F.slice("best", 1, CONFIRMED)).alias("best")).select("a", "best.b"), "pairs")
+            pivots = tables.keep(pairs.select("b").distinct(), "pivots")
+            side = lambda s: compared.select(F.col("id").alias(s), F.col("registers").alias(f"{s}_registers"), F.col("shingles").alias(f"{s}_shingles"))
+            links = tables.keep(pairs.join(side("a"), "a").join(side("b").join(pivots, "b"), "b").mapInArrow(_confirm, "a long, b long"), f"links{round_}")
+            tables.drop("pairs", "pivots")
+        if not links.isEmpty():
             edges = links if labels is None else links.unionByName(labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
             labels = connected_components(edges, tables, f"stars{round_}_")
-        if last:
-            break
     tables.drop("compared", "members")
 
     documents = documents.drop("groups", "bits")
-    out = documents.join(classes_of(documents), "set_id", "left")
+    out = spread_join(documents, classes_of(documents), "set_id", "left")
     out = out.withColumn("label", F.lit(None).cast("long")) if labels is None else out.join(labels, "node", "left")
     component = F.coalesce("label", "node", "id")
     return out.select("id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
