@@ -18,9 +18,6 @@ from marketlens.sources.tables import scan_table
 MAX_RATIO = 0.02
 #: and at least so many pages do, which protects sites with few pages.
 MIN_PAGES = 5
-#: A page that would lose more than this share of its characters is a copy of other
-#: pages, not a page with boilerplate.  It stays whole, for near-duplicate removal to judge.
-MAX_LOSS = 0.5
 
 
 def _line_key(line: Column) -> Column:
@@ -56,13 +53,15 @@ def boilerplate_lines(docs: DataFrame, text_col: str = "text", site_col: str = "
 
 def drop_boilerplate_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source",
                            max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES,
-                           max_loss: float = MAX_LOSS) -> DataFrame:
+                           max_loss: float = 1) -> DataFrame:
     """``docs`` with boilerplate lines removed from the text, plus ``dropped_lines``, their number.
 
     Lines are compared without outer spaces; lines without words are kept.
-    A NULL text stays NULL and a text without boilerplate stays as it is, and
-    so does one that is boilerplate for the most part (more than ``max_loss``
-    of its characters; 1 drops the lines of such pages too).  Pages without a
+    A NULL text stays NULL and a text without boilerplate stays as it is.
+    Texts that are nearly copies of each other can make their own lines
+    frequent.  Where such copies are removed later, pass a ``max_loss`` below 1:
+    a page that would lose a larger share of its characters then stays whole.
+    Pages without a
     site form one site.  Repeated rows are cleaned one by one.  An existing column
     ``dropped_lines`` is replaced.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -55,11 +56,30 @@ def test_frequent_lines_go_from_their_site_only(spark):
     assert out.columns == ["site", "text", "dropped_lines"]
     texts = Counter(r.text for r in out.collect())
     assert all(texts[f"Story number {i} is long enough to stay"] == 1 for i in range(10))
-    # A text made of boilerplate alone is a copy, which stays for near-duplicate removal.
-    assert texts["Follow us\nAnother site"] == texts["Follow us"] == texts[None] == texts[""] == 1
+    assert texts["Follow us\nAnother site"] == texts[None] == 1 and not texts["Follow us"]
+    # With a bound on the loss, a text made of boilerplate alone stays whole.
+    bounded = Counter(r.text for r in drop_boilerplate_lines(docs, site_col="site", max_ratio=0.3, min_pages=3, max_loss=0.5).collect())
+    assert bounded["Follow us"] == 1
     assert drop_boilerplate_lines(docs.limit(0), site_col="site").count() == 0
 
 
+def test_no_page_keeps_a_line_above_the_ratio(spark):
+    r = random.Random(8)
+    lines = [f"Made-up line {i}" for i in range(12)] + ["", "  ", " Made-up line 0 "]
+    pages = [(i, r.choice([None, "a", "b"]), "\n".join(r.choices(lines, [12, 6] + [1] * 13, k=r.randint(0, 5)))) for i in range(300)]
+    pages += pages[:20] + [(999, "a", None)]  # repeated rows
+
+    def keys(text):
+        return {x.strip(" ") for x in (text or "").split("\n") if x.strip()}
+
+    distinct = {(site, text) for _, site, text in pages}
+    total, having = Counter(site for site, _ in distinct), Counter((site, k) for site, text in distinct for k in keys(text))
+    frequent = {k for k, n in having.items() if n >= 5 and n > 0.2 * total[k[0]]}
+    expected = Counter((i, site, text and "\n".join(x for x in text.split("\n") if not x.strip() or (site, x.strip(" ")) not in frequent)) for i, site, text in pages)
+    docs = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    assert frequent and Counter(tuple(r)[:3] for r in drop_boilerplate_lines(docs, max_ratio=0.2).collect()) == expected
+
+
 def test_exact_copies_do_not_make_boilerplate(spark):
     docs = spark.createDataFrame([(i, "a", "One text\nwith copies") for i in range(50)] + [(99, "a", "Other")], "id long, source string, text string")
     assert drop_boilerplate_lines(docs).agg({"dropped_lines": "sum"}).first()[0] == 0
