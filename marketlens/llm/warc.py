@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ from marketlens.sources.tables import scan_table
 #: Record bytes after which a frame is closed, and compressed bytes after which a new file begins.
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 1 << 29
+#: Compressed bytes that a task reads back.
+READ_BYTES = 1 << 23
 #: Duplicates of smaller payloads are stored again instead of referring to the first.
 MIN_REVISIT_BYTES = 0
 
@@ -168,8 +171,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
 def read_records(index: DataFrame) -> DataFrame:
     """The records that index rows point to; any part of an index will do.
 
-    Frames are spread over tasks, and each is read and decompressed once.  A
-    revisit has no ``payload``, but the size and digest of the full one.
+    Frames are spread over tasks, as many as the size of the archives asks for,
+    and each is read and decompressed once.  A revisit has no ``payload``, but the size and digest of the full one.
     """
     schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string())
                         for n in ("record_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload")])
@@ -185,7 +188,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 found = [parse_record(frame[at:at + n]) for *_, at, n in records]
                 yield _batches([tuple(r.values()) for r in found], schema)
 
-    by_frame = index.repartition("path", "frame_start").sortWithinPartitions("path", "frame_start", "offset")
+    # The index is small even where the archives are not, so its own size would put all frames into few tasks.
+    size = index.select("path", "frame_start", "frame_bytes").distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    by_frame = index.repartition(math.ceil(size / READ_BYTES) or 1, "path", "frame_start").sortWithinPartitions("path", "frame_start", "offset")
     return by_frame.mapInArrow(read, _RECORDS)
 
 

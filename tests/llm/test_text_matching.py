@@ -6,9 +6,11 @@ import json
 import os
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
+import zstandard
 
 from marketlens.llm import chat, warc
 from marketlens.llm.decontamination import contamination_report, remove_contaminated
@@ -181,3 +183,21 @@ def test_archives_round_trip(spark):
         assert r.payload == (None if r.refers_to else payload)
     one = warc.read_records(index.where("record_id = 'urn:page:4'")).collect()
     assert len(one) == 1 and one[0].payload_bytes == 1_500_000
+    assert warc.read_records(warc.write_archives(table.limit(0), folder)).isEmpty()
+
+
+def test_archives_can_be_read_by_their_seek_table_alone(spark):
+    folder = scratch_path(spark, "archives")
+    os.makedirs(re.sub("^file:/*", "/", folder))
+    table = spark.createDataFrame([(i, None, f"<p>{i}</p>" * 9000) for i in range(40)], "page_id long, url string, html string")
+    frames = {(r.path, r.frame_start, r.frame_bytes) for r in warc.write_archives(table.coalesce(1), folder).collect()}
+    (path,) = {f[0] for f in frames}
+    with open(re.sub("^file:/*", "/", path), "rb") as f:
+        data = f.read()
+    count, _, magic = struct.unpack("<IBI", data[-9:])
+    sizes = [struct.unpack_from("<II", data, len(data) - 9 - 8 * (count - i)) for i in range(count)]
+    starts = [sum(s for s, _ in sizes[:i]) for i in range(count)]
+    assert magic == warc.SEEKABLE_MAGIC and count > 2 and frames == {(path, at, size) for at, (size, _) in zip(starts, sizes)}
+    whole = [zstandard.ZstdDecompressor().decompress(data[at:at + size]) for at, (size, _) in zip(starts, sizes)]
+    assert [len(f) for f in whole] == [n for _, n in sizes] and b"".join(whole).count(b"WARC/1.1\r\n") == 40
+    assert struct.unpack_from("<II", data, sum(s for s, _ in sizes)) == (warc.SKIPPABLE_MAGIC, len(data) - sum(s for s, _ in sizes) - 8)
