@@ -19,6 +19,10 @@ from marketlens.llm.quality import judge_documents
 from marketlens.sources.tables import scan_table
 
 
+#: A document that would lose more than this share of its text to frequent lines is a copy of others.
+MOST_LINES = 0.5
+
+
 def _with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
     """The given columns with ``text`` as the text, and its length where documents carry one."""
     new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
@@ -31,8 +35,8 @@ def quality_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Removes lines that a source repeats on many of its documents."""
-    return _with_text(drop_boilerplate_lines(docs), docs.columns, "text")
+    """Removes lines that a source repeats on many of its documents; copies of documents stay for the next stage."""
+    return _with_text(drop_boilerplate_lines(docs, max_loss=MOST_LINES), docs.columns, "text")
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
