@@ -222,3 +222,10 @@ def test_read_csv_infers_types_after_missing_tokens(spark):
     df = read_csv(spark, folder, infer=True)
     assert dict(df.dtypes) == {"id": "bigint", "amount": "double", "label": "string", "mixed": "string"}
     assert rows_of(df) == [(1, 2.5, "x", "7"), (2, None, "y, z", None), (3, None, None, "q")]
+    with open(f"{folder}/b.csv", "w") as fh:
+        fh.write('mixed,label,amount,id\nz,"two\nlines",1.5,4\n')
+    assert rows_of(read_csv(spark, folder, infer=True))[3] == (4, 1.5, "two\nlines", "z")
+    with open(f"{folder}/c.csv", "w") as fh:
+        fh.write("id,amount,label,other\n5,1,a,b\n")
+    with pytest.raises(Exception, match="different columns"):
+        read_csv(spark, folder).collect()
