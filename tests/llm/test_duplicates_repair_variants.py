@@ -6,7 +6,6 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import product
 
 import pytest
 
