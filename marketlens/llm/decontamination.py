@@ -2,15 +2,16 @@
 
 Questions and answers are normalised to lower-case words and cut into windows
 of 13 words.  All windows form one Aho-Corasick automaton over word numbers,
-so each document is scanned once, whatever the number of items, and a match
-position is a word position.  Matched words are mapped back to character
+so each document is scanned once, however many items share it, and a match
+position is a word position.  Item sets too large for one automaton are taken
+in blocks, with one pass over the documents for each.  Matched words are mapped back to character
 offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import ahocorasick
@@ -19,15 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.common import with_fields
+from marketlens.llm.common import Interim, positional, with_fields
 from marketlens.sources.tables import scan_table
 
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many lies inside a benchmark window.
 ONE_WORD_IN = 20
-#: Characters of items accepted in one call: what every task holds as text.
-MAX_ITEM_CHARS = 64_000_000
-#: Item words in one automaton (about 100 MB); larger sets are scanned for block by block.
+#: Item words in one automaton (about 100 MB in each task); documents are scanned once for every so many.
 BLOCK_WORDS = 200_000
 
 #: Letters A-Z in lower case, digits and non-ASCII bytes as they are, every other byte a space.
@@ -47,26 +46,33 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
-def _blocks(items: list[tuple[str | None, bytes]]) -> list[list[tuple[str | None, bytes]]]:
-    blocks, size = [[]], 0
-    for item_id, text in items:
-        n = len(normal_words(text))
-        if blocks[-1] and size + n > BLOCK_WORDS:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item_id, text))
-        size += n
-    return blocks
-
+def _blocks(items: Iterator[tuple[str | None, bytes]]) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """The words of the items in blocks of at most ``BLOCK_WORDS``, at least one block.
 
-def _automaton(items: list[tuple[str | None, bytes]]) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
+    A long item continues in the next block, which repeats the words of its last windows.
+    """
+    block, room = [], BLOCK_WORDS
+    for item_id, text in items:
+        words = normal_words(text)
+        while words:
+            if room < min(len(words), WINDOW_WORDS):
+                yield block
+                block, room = [], BLOCK_WORDS
+            part = words[:room]
+            block.append((item_id, part))
+            room -= len(part)
+            words = words[len(part) - WINDOW_WORDS + 1:] if len(part) < len(words) else []
+    yield block
+
+
+def _automaton(items: list[tuple[str | None, list[bytes]]]) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
     """Word numbers (from 1) and the automaton; a match yields the window's length and its items."""
     numbers: dict[bytes, int] = {}
-    windows: dict[tuple[int, ...], set[str | None]] = {}
-    for item_id, text in items:
-        seq = [numbers.setdefault(w, len(numbers) + 1) for w in normal_words(text)]
-        for i in range(max(len(seq) - WINDOW_WORDS, 0) + 1 if seq else 0):
-            windows.setdefault(tuple(seq[i:i + WINDOW_WORDS]), set()).add(item_id)
+    windows: dict[tuple[int, ...], set[str]] = {}
+    for item_id, words in items:
+        seq = [numbers.setdefault(w, len(numbers) + 1) for w in words]
+        for i in range(max(len(seq) - WINDOW_WORDS, 0) + 1):
+            windows.setdefault(tuple(seq[i:i + WINDOW_WORDS]), set()).update([] if item_id is None else [item_id])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for window, ids in windows.items():
         automaton.add_word(window, (len(window), ids))
@@ -97,44 +103,68 @@ def _spans(text: bytes, hit: bytearray) -> list[dict]:
     return spans
 
 
+def _marked(batch: pa.RecordBatch, text: str, numbers: dict[bytes, int], automaton) -> tuple[list[bytes], list[bytearray], list[set]]:
+    """Texts of a batch, their hit words and items found, those of earlier blocks included."""
+    texts = batch.column(text).cast(pa.binary()).to_pylist()
+    hits, found = [], []
+    for t, hit, ids in zip(texts, batch.column("hit").to_pylist(), batch.column("found").to_pylist()):
+        words = normal_words(t)
+        hits.append(bytearray(hit or len(words)))
+        found.append(set(ids or ()))
+        _mark(words, numbers, automaton, hits[-1], found[-1])
+    return texts, hits, found
+
+
 def _scan(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, item_text_col: str, clean_only: bool) -> DataFrame:
+    """One pass over the documents for each block of items; all but the last write down what they have marked."""
     spark = docs.sparkSession
-    chars = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
-    if chars > MAX_ITEM_CHARS:
-        raise ValueError(f"the benchmark has {chars} characters; pass it in parts of at most {MAX_ITEM_CHARS}")
-    rows = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col)).collect()
-    blocks = spark.sparkContext.broadcast(_blocks([(i, t.encode("utf-8")) for i, t in rows if t]))
+    rows, names = positional(docs)
+    text = names[text_col]
+    items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col)).toLocalIterator()
+    blocks = _blocks((i, (t or "").encode("utf-8")) for i, t in items)
+    marked = rows.select("*", F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("found"))
+    state = marked.schema
+    tables, block = Interim(spark, "contamination"), next(blocks)
+
+    def mark(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = _automaton(shared.value)
+            for batch in batches:
+                _, hits, found = _marked(batch, text, *automaton)
+                yield pa.RecordBatch.from_arrays(
+                    batch.columns[:-2] + [pa.array(map(bytes, hits), pa.binary()), pa.array(map(list, found), pa.list_(pa.string()))], state.names)
+        return run
+
+    for number, following in enumerate(blocks):
+        marked = tables.keep(marked.mapInArrow(mark(spark.sparkContext.broadcast(block)), state), f"block{number}")
+        if number:
+            tables.drop(f"block{number - 1}")
+        block = following
+
+    last = spark.sparkContext.broadcast(block)
     schema = docs.schema if clean_only else with_fields(
         T.StructType([f for f in docs.schema.fields if f.name != text_col]), _REPORT)
     report_type = [pa.int64(), pa.int64(), pa.list_(pa.string()),
                    pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.bool_()]
-    kept = [f.name for f in schema.fields if clean_only or f.name not in {r.name for r in _REPORT}]
+    kept = [names[f.name] for f in schema.fields if clean_only or f.name not in {r.name for r in _REPORT}]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = _automaton(blocks.value[0]) if len(blocks.value) == 1 else None
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(last.value)
         for batch in batches:
-            texts = batch.column(text_col).cast(pa.binary()).to_pylist()
-            words = [normal_words(t) for t in texts]
-            hits = [bytearray(len(w)) for w in words]
-            found: list[set] = [set() for _ in words]
-            for block in blocks.value:
-                numbers, automaton = only or _automaton(block)
-                for w, h, f in zip(words, hits, found):
-                    _mark(w, numbers, automaton, h, f)
+            texts, hits, found = _marked(batch, text, *automaton)
             n_hit = [sum(h) for h in hits]
             bad = [n > 0 and ONE_WORD_IN * n >= len(h) for n, h in zip(n_hit, hits)]
+            own = [batch.column(n) for n in kept]
             if clean_only:
-                yield batch.filter(pa.array([not b for b in bad], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(own, schema.names).filter(pa.array([not b for b in bad], pa.bool_()))
                 continue
             columns = [
-                [len(w) for w in words], n_hit,
-                [sorted(i for i in f if i is not None) for f in found],
+                [len(h) for h in hits], n_hit, [sorted(f) for f in found],
                 [_spans(t, h) if n else [] for t, h, n in zip(texts, hits, n_hit)], bad,
             ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(n) for n in kept] + [pa.array(c, t) for c, t in zip(columns, report_type)], schema.names)
+            yield pa.RecordBatch.from_arrays(own + [pa.array(c, t) for c, t in zip(columns, report_type)], schema.names)
 
-    return docs.mapInArrow(scan, schema)
+    return marked.mapInArrow(report, schema)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",

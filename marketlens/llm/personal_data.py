@@ -37,11 +37,22 @@ STRICT = [
     ("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(F.regexp_replace(v, _DIGITS, "")).between(9, 15)),
 ]
 
+#: Secrets known by their own form: cloud, code host, chat and payment keys, signed tokens, private keys, logins in addresses.
+KNOWN_SECRET = (
+    r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|github_pat_[A-Za-z0-9_]{22,}+|glpat-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+"
+    r"|[sr]k_live_[A-Za-z0-9]{16,}+|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"
+    r"|-----BEGIN (?:[A-Z]{2,9} ){0,2}PRIVATE KEY-----|(?:https?|ftp|postgres|mysql|mongodb|redis)://[^\s/:@]{1,64}:[^\s/:@]{1,128}@"
+)
+#: ... or by the word that they are assigned to.
+SECRET = (
+    r"(?<![A-Za-z0-9])(?:(?i:api[_-]?key|access[_-]?key|secret[_-]?key|private[_-]?key|client[_-]?secret|auth[_-]?token|password|passwd|pwd|secret|token)"
+    r"[ \"']{0,2}[:=][ \"']{0,2}[A-Za-z0-9+/_.-]{8,}+|" + KNOWN_SECRET + ")"
+)
 #: Loose patterns of the same form; their matches count only if the classifier accepts them.
 LOOSE = [
     ("email", "", r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[(\[]at[)\]] ?[a-z0-9-]++(?: ?(?:[(\[]dot[)\]]|\.) ?[a-z0-9-]++)++", lambda v: F.lit(True)),
     ("phone", "", r"(?<![0-9+.-])(?<!\+[0-9]{1,3} )\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{3,5}(?![0-9.-])", lambda v: F.lit(True)),
-    ("secret", "", r"(?i)(?<![a-z0-9])(?:api[_-]?key|access[_-]?key|password|passwd|secret|token)[ \"']{0,2}[:=][ \"']{0,2}[a-z0-9+/_.-]{8,}+", lambda v: F.lit(True)),
+    ("secret", "", SECRET, lambda v: F.lit(True)),
 ]
 
 #: Word lists of the labelers, by kind: endings or beginnings that real data have ...
@@ -50,7 +61,7 @@ GAZETTEER = {
     "ip": r"^(?!0|10\.|127\.|192\.168\.|255\.)",
     "card": r"^[3-6]",
     "phone": r"^(?:\+(?:1|7|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?0)",
-    "secret": r"(?i)^(?:api[_-]?key|access[_-]?key|password|passwd|secret|token)",
+    "secret": r"^(?i:api|access|secret|private|client|auth|password|passwd|pwd|token)|^(?:" + KNOWN_SECRET + ")",
 }
 #: ... and cues in the words before a span.
 CUES = {
@@ -66,7 +77,7 @@ FORM = {
     "ip": r"^[1-9][0-9]{0,2}(?:\.[0-9]{1,3}){3}$",
     "card": r"^(?:[0-9]{13,16}|[0-9]{4}(?:[ -][0-9]{4}){3})$",
     "phone": r"^\+?[0-9 ]*\(?[0-9]{2,5}\)?(?:[ .-]?[0-9]{2,5}){2,4}$",
-    "secret": r"(?=[^:=]*[:=].*[0-9])(?=[^:=]*[:=].*[A-Za-z]).{16,}",
+    "secret": r"^(?=.{16})(?:[^:=]*+[:=])?+(?=.*[0-9])(?=.*[A-Za-z])|^-----BEGIN|^[a-z]+://",
 }
 #: Words that announce a number of another sort, and marks of placeholders.
 OTHER_NUMBER = r"(?i)\b(?:version|isbn|issn|section|figure|page|article|chapter|release)\W{0,3}$"
@@ -158,7 +169,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A span has ``start`` and ``end`` (characters, end exclusive), ``kind`` and
     ``strict``, and spans are in the order of start, then of ``KINDS``.  All
     matches of the strict patterns are there; loose ones if the classifier
-    accepts them and they overlap no strict one.
+    accepts them and they overlap no strict one.  So the password in
+    ``ftp://user:password@host.example`` is reported as part of an email.
 
     A NULL or empty text has no spans.  Without any span nothing is trained.
     Repeated rows are searched one by one and count as often in training.
@@ -187,9 +199,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """One row per document: strict spans counted by kind, and all spans as kind:start:end."""
+    """One row per document: strict spans counted by kind, all spans as kind:start:end, and how many spans and secrets they are."""
     found = find_personal_data(scan_table(spark, root, "documents").select("doc_id", "text"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     strict = F.filter("spans", lambda s: s["strict"])
     number = lambda kind: F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(number, ["email", "ip", "card", "phone"]), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number, ["email", "ip", "card", "phone"]), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"), F.size(F.filter("spans", lambda s: s["kind"] == "secret")).cast("long").alias("n_secret"))

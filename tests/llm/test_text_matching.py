@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import zstandard
 
-from marketlens.llm import chat, warc
+from marketlens.llm import chat, decontamination, warc
 from marketlens.llm.decontamination import contamination_report, remove_contaminated
 from marketlens.llm.licenses import find_licenses, license_templates
 from marketlens.llm.near_duplicates import drop_near_duplicates, estimate, near_duplicate_groups, registers, shingle_hashes
@@ -39,6 +39,41 @@ def test_contaminated_words_are_those_inside_windows(spark):
     assert remove_contaminated(docs, bench.limit(0)).count() == 6 and contamination_report(docs.limit(0), bench).count() == 0
 
 
+@pytest.mark.parametrize(("block_words", "items", "length"), [(decontamination.BLOCK_WORDS, 3600, 101), (40, 30, 101)])
+def test_items_of_several_blocks_match_brute_force(spark, monkeypatch, block_words, items, length):
+    """More item words than one automaton takes; with the small block, single items span several, too."""
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    r = random.Random(5)
+    bench = {i: prose(i, r.choice([3, 12, 13, length, 2 * length - 15])) for i in range(items)}
+    texts = []
+    for n in range(60):
+        words = prose(-n - 1, r.choice([0, 5, 300]))
+        for item in r.sample(sorted(bench), 3):
+            start = r.randrange(len(bench[item]))
+            at = r.randint(0, len(words))
+            words[at:at] = bench[item][start if n % 2 else 0:start + r.choice([12, 13, 40, 500])]
+        texts.append(words)
+    texts += [texts[0], []]  # a repeated row and an empty one
+    docs = spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {x.doc_id: x for x in contamination_report(docs, spark.createDataFrame([(i, " ".join(w)) for i, w in bench.items()], "item_id long, text string")).collect()}
+
+    windows: dict = {}
+    for i, words in bench.items():
+        for k in range(max(len(words) - 12, 1)):
+            windows.setdefault(tuple(words[k:k + 13]), set()).add(str(i))
+    lengths = {len(w) for w in windows}
+    for n, words in enumerate(texts):
+        hit, ids = set(), set()
+        for size in lengths:
+            for k in range(len(words) - size + 1):
+                if own := windows.get(tuple(words[k:k + size])):
+                    ids |= own
+                    hit |= set(range(k, k + size))
+        x = found[n]
+        assert (x.n_words, x.n_hit, x["items"], x.contaminated) == (len(words), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(words))
+    assert sum(len(w) for w in bench.values()) > block_words and any(x.contaminated for x in found.values())
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts: list[str | None] = []
     for g in range(6):

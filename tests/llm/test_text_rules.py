@@ -144,6 +144,27 @@ def test_personal_data_strict_spans(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_secrets_of_every_form_are_found(spark):
+    """Recall by form of a secret; all of them are random strings made up for the test."""
+    r = random.Random(3)
+    code = lambda n, of="abcdefghijkmnpqrstuvwyzABCDEFGHJKLMNPQRSTUVWYZ23456789": "".join(r.choices(of, k=n - 2)) + "a7"
+    forms = {
+        "assigned": lambda: f'{r.choice(["api_key", "password", "client-secret", "AUTH_TOKEN"])} = "{code(24)}"',
+        "cloud": lambda: "AKIA" + code(18, "ABCDEFGHJKLMNPQRSTUVW234567")[:16],
+        "host": lambda: "ghp_" + code(36),
+        "chat": lambda: "xoxb-" + code(24),
+        "signed": lambda: f"eyJ{code(20)}.eyJ{code(40)}.{code(43)}",
+        "key": lambda: f"-----BEGIN {r.choice(['RSA ', 'OPENSSH ', ''])}PRIVATE KEY-----",
+        "login": lambda: f"postgres://admin:{code(12)}@localhost/shop",  # with a dotted host, the password is part of a strict email span
+    }
+    texts = [(form, f"{PROSE} {make()} {PROSE}") for form, make in forms.items() for _ in range(20)]
+    texts += [("none", f"{PROSE} {t}") for t in ["password: xxxxxxxxxxxxxx", "token = your_token_here", "the secret: nobody knows", "see https://a.example:80/x"] * 5]
+    found = Counter(x.form for x in find_personal_data(spark.createDataFrame(texts, "form string, text string")).collect()
+                    if any(s.kind == "secret" for s in x.spans))
+    assert {form: found[form] >= 18 for form in forms} == dict.fromkeys(forms, True), found
+    assert found["none"] == 0
+
+
 def test_reliability_follows_the_agreeing_labelers():
     good, bad = estimate_reliability([(0, "++000", 80), (0, "--000", 80), (0, "+-000", 3)])[:2]
     assert good > 0.9 and bad < 0.1
