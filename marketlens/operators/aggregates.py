@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 from marketlens.operators.ranking import _by_list, _null_safe_join, exact_quantiles
 
 
-def global_aggregate(df: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
-    """Whole-table aggregates (NULLs skipped by each aggregate)."""
-    return df.agg(*[c.alias(n) for n, c in metrics.items()])
-
-
-def group_aggregate(df: DataFrame, by: Sequence[str | Column], metrics: Mapping[str, Column]) -> DataFrame:
-    """Named aggregates per group; ``F.count(col)`` counts non-NULLs."""
-    return df.groupBy(*by).agg(*[c.alias(n) for n, c in metrics.items()])
-
-
 def count_distinct(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "distinct") -> DataFrame:
     """Exact number of distinct non-NULL values, per group."""
     return df.groupBy(*by).agg(F.count_distinct(col).alias(name))

@@ -52,11 +52,6 @@ def normalize_column_names(df: DataFrame, overrides: Mapping[int, str] | None =
     return df.toDF(*names)
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows for which the predicate is true (NULL counts as false)."""
-    return df.where(predicate)
-
-
 def drop_incomplete_rows(df: DataFrame, ignore: Iterable[str] = ()) -> DataFrame:
     """Drop rows with a NULL in any column except the exempt ones."""
     ignore = set(ignore)
@@ -104,11 +99,6 @@ def split_entities(df: DataFrame, column_sets: Mapping[str, tuple[str, Sequence[
     return out
 
 
-def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Inner equi-join; NULL keys never match."""
-    return left.join(right, on, "inner")
-
-
 def left_join(
     left: DataFrame,
     right: DataFrame,
@@ -178,11 +168,6 @@ def align_aggregates(frames: Sequence[DataFrame], on: Sequence[str], how: str =
     return out
 
 
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Sort by ``(column, ascending)`` pairs with NULLs always last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys])
-
-
 def top_k(df: DataFrame, metric: str | Column, k: int, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """The ``k`` rows with the largest metric; ties broken by ``tiebreak`` ascending.
 
