@@ -1,8 +1,9 @@
 """A live table of buyers: their orders and the pauses between them, from orders read as a stream.
 
-The stream keeps a small state per buyer: how many orders there were on each day, and the first and last time.  That is
+The stream keeps a small state per buyer: the distinct days with orders, how many orders there were, the first and last
+time, and the first and last row of the latest day, which are the same row if that day has a single order.  That is
 enough to place an order that arrives late, however late, so there is no watermark.  A buyer with very many orders has a
-state no longer than the calendar, and each batch reduces orders to days before they are dealt out by buyer.
+state no longer than the calendar, and each task reduces its orders to such states before they are dealt out by buyer.
 
 State and offsets live in the checkpoint folder.  A batch replaces the rows of the buyers it has seen, by a keyed merge
 that skips a batch it already has, so a restart changes nothing.
@@ -10,48 +11,29 @@ that skips a batch it already has, so a restart changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from marketlens.sinks.interim import written_batch
 from marketlens.sinks.merge import merge_batch, read_merged
 
-_DAYS = "user_id string, day int, orders long, first timestamp_ntz, last timestamp_ntz"
-_STATE = "days array<int>, orders array<long>, first timestamp_ntz, last timestamp_ntz"
-_ROW = "user_id string, orders long, first_order_at timestamp_ntz, last_order_at timestamp_ntz, longest_gap_days int, last_gap_days int"
-#: Stands for NULL between Python and Spark.
-_NO_GAP = -1
 #: Files of the output table: a batch rewrites those that hold a buyer it has seen.
 PARTS = 64
 
 
-def _by_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Orders counted per buyer and day within each block of rows."""
-    for rows in batches:
-        if len(rows):
-            yield rows.groupby(["user_id", "day"], as_index=False).agg(orders=("at", "size"), first=("at", "min"), last=("at", "max"))
-
-
-def _update(key: tuple, blocks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    days, orders, first, last = state.get if state.exists else ([], [], None, None)
-    counts = dict(zip(days, orders))
-    for block in blocks:
-        for day, n in zip(block["day"].tolist(), block["orders"].tolist()):
-            counts[day] = counts.get(day, 0) + n
-        first = min(filter(None, (first, block["first"].min().to_pydatetime())))
-        last = max(filter(None, (last, block["last"].max().to_pydatetime())))
-    days = sorted(counts)
-    state.update((days, [counts[d] for d in days], first, last))
-    gaps = [b - a for a, b in zip(days, days[1:])]
-    if counts[days[-1]] > 1:
-        gaps.append(0)
-    yield pd.DataFrame({"user_id": [key[0]], "orders": [sum(counts.values())], "first_order_at": [first], "last_order_at": [last],
-                        "longest_gap_days": [max(gaps, default=_NO_GAP)], "last_gap_days": [gaps[-1] if gaps else _NO_GAP]})
+def _rhythm(orders: DataFrame) -> DataFrame:
+    """One row per buyer from ``user_id``, ``at``, ``day`` (a number) and ``row`` (different for each order)."""
+    states = orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("at").alias("first_order_at"), F.max("at").alias("last_order_at"), F.collect_set("day").alias("days"),
+        F.min(F.struct(-F.col("day"), "row"))["row"].alias("first_row"), F.max(F.struct("day", "row"))["row"].alias("last_row"))
+    days = F.col("days")
+    gaps = F.transform(F.slice(days, 2, F.size(days)), lambda day, i: day - F.get(days, i))
+    same_day = F.when(F.col("orders") > 1, 0)
+    return states.withColumn("days", F.sort_array("days")).select(
+        "user_id", "orders", "first_order_at", "last_order_at", F.coalesce(F.array_max(gaps), same_day).alias("longest_gap_days"),
+        F.when(F.col("first_row") != F.col("last_row"), 0).otherwise(F.try_element_at(gaps, F.lit(-1))).alias("last_gap_days"))
 
 
 def start_buyer_rhythm_stream(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -62,12 +44,12 @@ def start_buyer_rhythm_stream(spark: SparkSession, source: str, schema: StructTy
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source).select("user_id", F.unix_date(F.to_date("created_ts_msk")).alias("day"), F.col("created_ts_msk").alias("at"))
-    buyers = rows.mapInPandas(_by_day, _DAYS).groupBy("user_id").applyInPandasWithState(_update, _ROW, _STATE, "update", GroupStateTimeout.NoTimeout)
-    buyers = buyers.withColumns({c: F.nullif(F.col(c), F.lit(_NO_GAP)) for c in ("longest_gap_days", "last_gap_days")})
+    row = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+    orders = reader.parquet(source).select("user_id", F.unix_date(F.to_date("created_ts_msk")).alias("day"), F.col("created_ts_msk").alias("at"), row.alias("row"))
+    buyers = _rhythm(orders.where(F.col("user_id").isNotNull() & F.col("at").isNotNull()))
 
     def upsert(batch: DataFrame, number: int) -> None:
-        merge_batch(batch.sparkSession, out, batch, f"batch-{number}", ["user_id"], F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).cast("string"), part_follows_key=True)
+        merge_batch(spark, out, written_batch(spark, batch), f"batch-{number}", ["user_id"], F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).cast("string"), part_follows_key=True)
 
     return buyers.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlens.sinks.interim import written_batch
 from marketlens.sinks.merge import merge_batch, read_merged
 
 
@@ -59,7 +60,7 @@ def partial_totals_stream(
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         # Partials are filed by month: a micro-batch touches few partitions.
-        merge_batch(batch.sparkSession, target, batch.select(*keys, "rows", "amount"), f"epoch-{epoch_id}",
+        merge_batch(spark, target, written_batch(spark, batch.select(*keys, "rows", "amount")), f"epoch-{epoch_id}",
                     keys, F.date_format("day", "yyyy-MM"), part_follows_key=True)
 
     return (partial.writeStream.outputMode("update").foreachBatch(upsert)

@@ -139,6 +139,20 @@ def test_buyer_rhythm_stream_late_orders_and_restart(spark, monkeypatch):
     assert rows_of(run()) == rows_of(gaps)
 
 
+def test_buyer_rhythm_batch_is_read_once_and_leaves_one_file_per_part(spark):
+    from marketlens.streaming import buyer_rhythm
+
+    folder = _scratch()
+    orders = spark.range(2000).select(F.col("id").alias("order_id"), F.concat(F.lit("u"), F.col("id") % 500).alias("user_id"),
+                                      F.expr("timestamp_ntz '2024-07-01 12:00:00' + make_dt_interval(id DIV 500)").alias("created_ts_msk"))
+    for i in range(2):
+        orders.where(F.expr("order_id DIV 500 % 2") == i).write.parquet(f"{folder}/in/{i}")
+        table = buyer_rhythm.run_buyer_rhythm_stream(spark, f"{folder}/in", orders.schema, f"{folder}/out", f"{folder}/state")
+    assert table.groupBy("orders", "longest_gap_days", "last_gap_days").count().collect() == [(4, 1, 1, 500)]
+    parts = [names for _, _, files in os.walk(f"{folder}/out/data") if (names := [f for f in files if f.endswith(".parquet")])]
+    assert len(parts) >= buyer_rhythm.PARTS and all(len(names) == 1 for names in parts)
+
+
 def test_merge_replay_and_restart(spark):
     folder = _scratch()
     target = f"{folder}/target"
