@@ -31,6 +31,12 @@ def test_no_python_in_fact_plans(spark, data_root, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
+@pytest.mark.parametrize("report", [tickets.run_seasonal_mix_shift])
+def test_clean_orders_are_deduplicated_without_sorting_them(spark, data_root, report):
+    plan = _plan(report(spark, os.path.join(data_root, "sf0.001")))
+    assert set(re.findall(r"(\w+Aggregate)\(keys?=\[user_id#", plan)) == {"HashAggregate"}
+
+
 def test_purchase_scans_read_only_used_columns(spark, data_root):
     plan = _plan(game.run_purchase_amount_stats(spark, os.path.join(data_root, "sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^\]\n]*?>)", plan)
