@@ -31,7 +31,7 @@ def test_no_python_in_fact_plans(spark, data_root, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
-@pytest.mark.parametrize("report", [tickets.run_seasonal_mix_shift])
+@pytest.mark.parametrize("report", [tickets.run_seasonal_mix_shift, tickets.run_seasonal_ticket_revenue_change])
 def test_clean_orders_are_deduplicated_without_sorting_them(spark, data_root, report):
     plan = _plan(report(spark, os.path.join(data_root, "sf0.001")))
     assert set(re.findall(r"(\w+Aggregate)\(keys?=\[user_id#", plan)) == {"HashAggregate"}
