@@ -37,6 +37,13 @@ def test_clean_orders_are_deduplicated_without_sorting_them(spark, data_root, re
     assert set(re.findall(r"(\w+Aggregate)\(keys?=\[user_id#", plan)) == {"HashAggregate"}
 
 
+@pytest.mark.parametrize("report", [tickets.run_seasonal_mix_shift, tickets.run_seasonal_ticket_revenue_change])
+def test_orders_are_dealt_out_before_they_are_deduplicated(spark, data_root, report):
+    plan = _plan(report(spark, os.path.join(data_root, "sf0.001")))
+    below = re.findall(r"Exchange hashpartitioning\(user_id#.*\n\W*(\w+)", plan)
+    assert below and not [operator for operator in below if operator.endswith("Aggregate")]
+
+
 def test_purchase_scans_read_only_used_columns(spark, data_root):
     plan = _plan(game.run_purchase_amount_stats(spark, os.path.join(data_root, "sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^\]\n]*?>)", plan)
