@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,7 +79,8 @@ def stage_batch(spark: SparkSession, target: str, batch: DataFrame, key: Sequenc
             placed = placed.join(known, _same_key(placed, known, key), "left").withColumn(
                 PART, F.coalesce("__part", PART)).select(*batch.columns, PART)
         changed = _keys(batch, key)
-        touched = current.join(placed.select(PART).distinct(), PART, "left_semi")
+        # The partitions of a batch are few: sent to every task, they spare the table's rows a shuffle by partition.
+        touched = current.join(F.broadcast(placed.select(PART).distinct()), PART, "left_semi")
         content = touched.join(changed, _same_key(touched, changed, key), "left_anti").select(*batch.columns, PART).unionByName(placed)
     else:
         content = placed
@@ -88,15 +90,20 @@ def stage_batch(spark: SparkSession, target: str, batch: DataFrame, key: Sequenc
     return version
 
 
-def publish_batch(spark: SparkSession, target: str, version: str, batch_ids: Sequence[str]) -> None:
-    """Make a staged version the current one of its partitions, by one log file."""
+def _staged_parts(spark: SparkSession, target: str, version: str) -> list[str]:
+    """The partitions of a staged version, from the names of its folders; no row is read."""
     try:
-        staged = spark.read.schema(f"{PART} string").parquet(f"{target}/data/{VERSION}={version}")
-        parts = [r[PART] for r in staged.select(PART).distinct().collect()]
+        files = spark.read.schema(f"{PART} string").parquet(f"{target}/data/{VERSION}={version}").inputFiles()
     except AnalysisException:  # an empty batch has written no partition
-        parts = []
+        return []
+    # Spark escapes a value in the folder's name, and that name in the file's address.
+    return sorted({unquote(unquote(f.split("/")[-2])).removeprefix(f"{PART}=") for f in files})
+
+
+def publish_batch(spark: SparkSession, target: str, version: str, batch_ids: Sequence[str]) -> None:
+    """Make a staged version the current one of its partitions, by one log file."""
     last = _log(spark, target).agg(F.max("step")).first()[0]
-    entry = [((last or 0) + 1, version, list(batch_ids), parts)]
+    entry = [((last or 0) + 1, version, list(batch_ids), _staged_parts(spark, target, version))]
     spark.createDataFrame(entry, _LOG).coalesce(1).write.mode("append").parquet(f"{target}/log")
 
 

@@ -243,3 +243,35 @@ def test_read_csv_infers_types_after_missing_tokens(spark):
         fh.write("id,amount,label,other\n5,1,a,b\n")
     with pytest.raises(Exception, match="different columns"):
         read_csv(spark, folder).collect()
+
+
+def test_merge_finds_partitions_without_dealing_out_or_reading_rows(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from marketlens.sinks import merge
+
+    target = f"{_scratch()}/target"
+    users = ["a", "b/c=d", "100 %", "%3D", "é ü", "", None, "a"]
+    old = spark.createDataFrame([(i, u, None, float(i)) for i, u in enumerate(users)], SCHEMA)
+    new = old.where("order_id < 7").withColumn("amount", F.lit(0.5))
+    merge_batches(spark, target, [("one", old)], ["order_id"], "user_id")
+    plans, write = [], DataFrameWriter.parquet
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, *a, **k))[1])
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+        try:
+            version = stage_batch(spark, target, new, ["order_id"], "user_id")
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plans[0] and "SortMergeJoin [part#" not in plans[0]
+
+    spark.sparkContext.setJobGroup("parts", "names of partitions")
+    try:
+        parts = merge._staged_parts(spark, target, version)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("parts")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert parts == sorted({"-" if u is None else f"={u}" for u in users})
+    merge.publish_batch(spark, target, version, ["two"])
+    assert rows_of(read_merged(spark, target)) == rows_of(new.union(old.where("order_id = 7")))
