Rule texts out by rare characters before searching for personal data

Symptom: op7_personal_data spends nearly all of its CPU time on texts that hold no personal data.
Evidence: one stage took 241 of 244 CPU seconds over 0.51 GB. Of 51,282 documents, at most 1,303 match any one pattern, but five of the seven patterns had no usable quick test, and look behind or try many words at every character.
Fix: each pattern has a quick test that every match passes. It looks for a character that such data cannot lack, as a digit, a bracket or a colon, and only there at what surrounds it. The patterns are as they were, and so are the spans.
Effect: at 0.6 GB of input CPU 636 -> 418 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3810 -> 1236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 82 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 352 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,14 +27,16 @@ from marketlens.sources.tables import scan_table
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
-#: Strict patterns: (kind, a string that every match contains or "", pattern, test of a match).
+#: Strict patterns: (kind, quick test of a text, pattern, test of a match).
+#: A text with a match always passes the quick test.  That looks for a rare character first and only then around it, and
+#: so rules out most texts at a fraction of the pattern's cost.
 #: Possessive repeats and the looks behind keep the search linear in the length of a text.
 _DIGITS = r"[^0-9]"
 STRICT = [
-    ("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True)),
-    ("ip", ".", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda v: v.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")),
-    ("card", "", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", lambda v: _passes_luhn(F.regexp_replace(v, _DIGITS, ""))),
-    ("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(F.regexp_replace(v, _DIGITS, "")).between(9, 15)),
+    ("email", lambda t: t.contains("@"), r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True)),
+    ("ip", lambda t: t.rlike(r"[0-9]\.[0-9]++\.[0-9]"), r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda v: v.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")),
+    ("card", lambda t: t.rlike(r"[0-9](?:[ -]?[0-9]){11}"), r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", lambda v: _passes_luhn(F.regexp_replace(v, _DIGITS, ""))),
+    ("phone", lambda t: t.contains("+"), r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(F.regexp_replace(v, _DIGITS, "")).between(9, 15)),
 ]
 
 #: Secrets known by their own form: cloud, code host, chat and payment keys, signed tokens, private keys, logins in addresses.
@@ -48,11 +50,16 @@ SECRET = (
     r"(?<![A-Za-z0-9])(?:(?i:api[_-]?key|access[_-]?key|secret[_-]?key|private[_-]?key|client[_-]?secret|auth[_-]?token|password|passwd|pwd|secret|token)"
     r"[ \"']{0,2}[:=][ \"']{0,2}[A-Za-z0-9+/_.-]{8,}+|" + KNOWN_SECRET + ")"
 )
+#: Every secret has one of these characters right after one of these beginnings, or a login's two colons.
+SECRET_SIGN = (
+    r"[:=_KzJ-](?:(?<=(?i:key|secret|token|password|passwd|pwd)[ \"']{0,2}[:=]"
+    r"|AK|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|k_live_|AIz|eyJ|-----)|(?<=:)//[^\s/:@]{1,64}:)"
+)
 #: Loose patterns of the same form; their matches count only if the classifier accepts them.
 LOOSE = [
-    ("email", "", r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[(\[]at[)\]] ?[a-z0-9-]++(?: ?(?:[(\[]dot[)\]]|\.) ?[a-z0-9-]++)++", lambda v: F.lit(True)),
-    ("phone", "", r"(?<![0-9+.-])(?<!\+[0-9]{1,3} )\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{3,5}(?![0-9.-])", lambda v: F.lit(True)),
-    ("secret", "", SECRET, lambda v: F.lit(True)),
+    ("email", lambda t: t.rlike(r"[(\[](?i:at)[)\]]"), r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[(\[]at[)\]] ?[a-z0-9-]++(?: ?(?:[(\[]dot[)\]]|\.) ?[a-z0-9-]++)++", lambda v: F.lit(True)),
+    ("phone", lambda t: t.rlike(r"0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{3}"), r"(?<![0-9+.-])(?<!\+[0-9]{1,3} )\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -][0-9]{3,5}(?![0-9.-])", lambda v: F.lit(True)),
+    ("secret", lambda t: t.rlike(SECRET_SIGN), SECRET, lambda v: F.lit(True)),
 ]
 
 #: Word lists of the labelers, by kind: endings or beginnings that real data have ...
@@ -103,7 +110,7 @@ def _votes(kind: str, value: Column, before: Column) -> Column:
         vote(before.rlike(OTHER_NUMBER), "-", "0"), vote(value.rlike(PLACEHOLDER), "-", "0"))
 
 
-def _matches(text: Column, kind: str, hint: str, pattern: str, valid) -> Column:
+def _matches(text: Column, kind: str, may_match, pattern: str, valid) -> Column:
     """Spans of one pattern: start and end in characters, kind and votes.
 
     Starts are the running lengths of the pieces between matches.
@@ -122,7 +129,7 @@ def _matches(text: Column, kind: str, hint: str, pattern: str, valid) -> Column:
             F.when(valid(part["value"]), F.concat(state["found"], F.array(one.cast(span)))).otherwise(state["found"]).alias("found")))
 
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda s: s["found"])
-    return F.when(text.contains(hint) & text.rlike(pattern), found).otherwise(nothing)
+    return F.when(may_match(text) & text.rlike(pattern), found).otherwise(nothing)
 
 
 def estimate_reliability(patterns: list[tuple[int, str, int]], steps: int = EM_STEPS) -> list[float]:

@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm.line_frequency import drop_boilerplate_lines
 from marketlens.llm.mixing import mix_plan, mix_sources
-from marketlens.llm.personal_data import estimate_reliability, find_personal_data
+from marketlens.llm.personal_data import LOOSE, STRICT, estimate_reliability, find_personal_data
 from marketlens.llm.quality import judge_documents
 
 PROSE = "The river runs past the old mill and turns east below the bridge. Nobody knows who built the first weir there."
@@ -165,6 +166,23 @@ def test_secrets_of_every_form_are_found(spark):
     assert found["none"] == 0
 
 
+def test_quick_tests_pass_every_match_and_rule_out_plain_text(spark):
+    """Random mixtures of made-up pieces of addresses, numbers and secrets."""
+    r = random.Random(5)
+    pieces = [
+        "a", "x1", " ", "-", ".", ":", "=", "'", "/", "(", ")", "+", "@", "0", "12", "030", "(0301) ", "0301-", "555 ", "1234-", "5678", "4111 ", "1.2.3.4", " [At] ", "(at)", "(DOT)", ".de", "+49 ", "é",
+        "Api_Key", "PASSWORD", "pwd", "client-secret", "token", '" : "', "abcdEFGH", "AKIA", "ABCDEFGH12345678", "ghp_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "AIza", "eyJ", ".eyJ",
+        "abcdefghijklmnopqrstuvwxyz0123456789", "abcdefghijklmnopqrstuvwxyzabcdefghi", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "https://", "redis://", "user:", "pass@",
+    ]
+    texts = spark.createDataFrame([("".join(r.choices(pieces, k=r.randint(2, 7))),) for _ in range(60_000)], "text string")
+    plain = spark.createDataFrame([(f"{PROSE} It is 10:30 on 2024-05-01 (at noon): see https://a.example/x-y_z, pages 100-200.",)], "text string")
+    for kind, may_match, pattern, _ in STRICT + LOOSE:
+        text = F.col("text")
+        found, missed = texts.agg(F.count_if(text.rlike(pattern)), F.count_if(text.rlike(pattern) & ~may_match(text))).first()
+        assert found >= 10 and missed == 0, (kind, pattern, found, missed)
+        assert plain.where(may_match(text)).isEmpty(), (kind, pattern)
+
+
 def test_reliability_follows_the_agreeing_labelers():
     good, bad = estimate_reliability([(0, "++000", 80), (0, "--000", 80), (0, "+-000", 3)])[:2]
     assert good > 0.9 and bad < 0.1
