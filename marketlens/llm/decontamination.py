Let the automaton of benchmark windows find unknown and frequent words first

Symptom: op1_benchmark_decontamination spends most of its CPU time in the automaton, and more for each word of a text the more distinct words the benchmark has.
Evidence: 95 of 107 CPU seconds over 0.51 GB were Python's; of the steps timed alone on 10,000 documents, the automaton took about two thirds. It looks through a state's next words in order, and the first state has thousands, all of which are passed for each word that the benchmark lacks.
Fix: the number of unknown words is added to the automaton first, then windows in the order of how frequent their first word is. Windows, matches and memory are as before. The corpus pipeline uses the same code.
Effect: at 0.6 GB of input CPU 280 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2163 -> 730 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 60 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 244 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ offsets of the original text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import repeat
 
@@ -66,16 +67,23 @@ def _blocks(items: Iterator[tuple[str | None, bytes]]) -> Iterator[list[tuple[st
 
 
 def _automaton(items: list[tuple[str | None, list[bytes]]]) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
-    """Word numbers (from 1) and the automaton; a match yields the window's length and its items."""
-    numbers: dict[bytes, int] = {}
+    """Word numbers (from 1, frequent words first) and the automaton; a match yields the window's length and its items.
+
+    The automaton looks through a state's next words one by one, in the order in which they were added, and its first
+    state has thousands.  So the number of all unknown words, 0, is added first, and then windows by their first word.
+    """
+    counts = Counter(w for _, words in items for w in words)
+    numbers = {w: n for n, (w, _) in enumerate(counts.most_common(), 1)}
     windows: dict[tuple[int, ...], set[str]] = {}
     for item_id, words in items:
-        seq = [numbers.setdefault(w, len(numbers) + 1) for w in words]
+        seq = [numbers[w] for w in words]
         for i in range(max(len(seq) - WINDOW_WORDS, 0) + 1):
             windows.setdefault(tuple(seq[i:i + WINDOW_WORDS]), set()).update([] if item_id is None else [item_id])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for window, ids in windows.items():
-        automaton.add_word(window, (len(window), ids))
+    if windows:
+        automaton.add_word((0, len(numbers) + 1), None)  # never matches, as no word has the second number
+    for window in sorted(windows):
+        automaton.add_word(window, (len(window), windows[window]))
     automaton.make_automaton()
     return numbers, automaton
 

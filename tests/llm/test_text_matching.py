@@ -74,6 +74,17 @@ def test_items_of_several_blocks_match_brute_force(spark, monkeypatch, block_wor
     assert sum(len(w) for w in bench.values()) > block_words and any(x.contaminated for x in found.values())
 
 
+def test_unknown_and_frequent_words_come_first_in_the_automaton():
+    """A state's next words are looked through in order, so their order decides what each word of a text costs."""
+    numbers, automaton = decontamination._automaton([("1", [b"rare", b"often"]), ("2", [b"often", b"other"]), (None, [b"often", b"x"])])
+    assert numbers[b"often"] == 1 and sorted(numbers.values()) == [1, 2, 3, 4]
+    assert automaton.match((0,))  # a first step for unknown words, which leads to no match
+    text = [b"new", b"rare", b"often", b"new", b"new", b"often", b"x", b"new"]
+    hit, found = bytearray(len(text)), set()
+    decontamination._mark(text, numbers, automaton, hit, found)
+    assert (list(hit), found) == ([0, 1, 1, 0, 0, 1, 1, 0], {"1"})
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts: list[str | None] = []
     for g in range(6):
